@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from quarry.functions.timeparse import parse_est_period
 
 MEASURES = ("NG", "D")
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _one_hour() -> Column:
+    return F.make_dt_interval(hours=F.lit(1))
 
 
 def parse_readings(raw: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def upsert_cells(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _whole_hour_ceil(c: Column) -> Column:
     trunc = F.date_trunc("hour", c).cast("timestamp_ntz")
-    return F.when(trunc == c, trunc).otherwise(trunc + ONE_HOUR)
+    return F.when(trunc == c, trunc).otherwise(trunc + _one_hour())
 
 
 def cube_axis(cells: DataFrame, areas: DataFrame, measure_type: str = "NG",
@@ -96,12 +99,12 @@ def cube_axis(cells: DataFrame, areas: DataFrame, measure_type: str = "NG",
     if start is not None:
         lo = F.greatest(lo, F.lit(start).cast("timestamp_ntz"))
     if end is not None:
-        hi = F.least(hi, F.lit(end).cast("timestamp_ntz") - ONE_HOUR)
+        hi = F.least(hi, F.lit(end).cast("timestamp_ntz") - _one_hour())
     series = typed.select("respondent", "type", "eastern_offset_hours").distinct()
     bounds = span.select("type", lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
     return (series.join(F.broadcast(bounds), "type")
             .select("respondent", "eastern_offset_hours",
-                    F.explode(F.sequence("_lo", "_hi", ONE_HOUR)).alias("ts")))
+                    F.explode(F.sequence("_lo", "_hi", _one_hour())).alias("ts")))
 
 
 def hourly_cube(cells: DataFrame, areas: DataFrame, measure_type: str = "NG",
