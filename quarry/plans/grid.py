@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.timeparse import parse_est_period
 from quarry.operators import grid as ops
 from quarry.session import run_dir
 from quarry.sources.files import write_table
@@ -131,6 +132,22 @@ def _date_range(lo, hi):
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
 
 
+def load_wide_export(spark: SparkSession, path: str, period_col: str = "period",
+                     series: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Read a headed, tab-separated wide export and unpivot it to long readings.
+
+    Every column but ``period_col`` holds one series; by default its header is
+    ``"<area> <type>"``, or ``series`` maps each header to ``(area, type)``.
+    Returns ``(respondent, type, ts, value)`` with ``ts`` parsed from the hour
+    text; missing values stay null and unparsable hours get a null ``ts``.
+    """
+    wide = spark.read.option("header", True).option("sep", "\t").csv(path)
+    if series is None:
+        series = {c: tuple(c.split(" ", 1)) for c in wide.columns if c != period_col}
+    long = ops.unpivot_wide(wide, period_col, series)
+    return long.select("respondent", "type", parse_est_period("period").alias("ts"), "value")
+
+
 def grid_readings_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per respondent and type: rows, unparsed hours, nulls, revisions, late rows, missing hours."""
     parsed = ops.parse_readings(_raw(spark, folder, "grid_readings"))
