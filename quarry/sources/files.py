@@ -37,8 +37,9 @@ def read_table_if_exists(spark: SparkSession, path: str, schema: str | None = No
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write a headed text file set to a new ``path``."""
-    df.write.mode("errorifexists").option("header", True).option("sep", sep).csv(path)
+    """Write a headed text file set to a new ``path``; quotes inside values are doubled."""
+    (df.write.mode("errorifexists").option("header", True).option("sep", sep)
+     .option("escape", '"').csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | None = None,
