@@ -16,7 +16,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionT
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import key_bucket
@@ -53,15 +53,45 @@ def _tree(setting: float, max_depth: int, min_instances: int) -> DecisionTreeCla
                                   minInfoGain=setting, seed=0)
 
 
+def _tree_nodes(model: DecisionTreeClassificationModel):
+    """The fitted tree as nested tuples: ``("leaf", prediction)`` or
+    ``("split", feature, threshold, gain, prediction, left, right)``."""
+    def walk(node):
+        if node.getClass().getSimpleName() != "InternalNode":
+            return ("leaf", float(node.prediction()))
+        split = node.split()
+        return ("split", int(split.featureIndex()), float(split.threshold()), float(node.gain()),
+                float(node.prediction()), walk(node.leftChild()), walk(node.rightChild()))
+    return walk(model._java_obj.rootNode())
+
+
+def _predict_column(tree, min_gain: float, features: Column) -> Column:
+    """The tree's prediction as a column expression, with every split whose
+    gain is below ``min_gain`` turned into a leaf.
+
+    A tree grown with a minimum gain g is exactly the tree grown with a lower
+    minimum, cut back at the nodes whose best split gains less than g: the
+    setting only decides whether a node's best split is accepted, never which
+    split is best. So one fit per fold serves every setting of the grid.
+    """
+    if tree[0] == "leaf":
+        return F.lit(tree[1])
+    _, feature, threshold, gain, prediction, left, right = tree
+    if gain < min_gain:
+        return F.lit(prediction)
+    return (F.when(features[feature] <= threshold, _predict_column(left, min_gain, features))
+            .otherwise(_predict_column(right, min_gain, features)))
+
+
 def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[str, ...] = ("f", "m"),
                         grid=TREE_GRID, max_depth: int = 30, min_instances: int = 7,
                         parallelism: int = 16, rows_per_partition: int = 20000) -> TreeCV:
     """Repeated k-fold cross-validation of a Gini classification tree.
 
-    Every (repeat, fold, setting) trains on the other folds and predicts the
-    held-out fold; the setting with the best mean held-out accuracy (ties to
-    the simpler tree, i.e. the larger gain) is refitted on all rows. Only rows
-    whose label is one of ``classes`` take part.
+    Every (repeat, fold) trains on the other folds and predicts the held-out
+    fold for each complexity setting; the setting with the best mean held-out
+    accuracy (ties to the simpler tree, i.e. the larger gain) is refitted on
+    all rows. Only rows whose label is one of ``classes`` take part.
     """
     spark = features.sparkSession
     label_map = spark.createDataFrame([(c, float(i)) for i, c in enumerate(classes)], "label string, _y double")
@@ -69,28 +99,29 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
     # Each fit runs one Spark job per tree level; size the cached table's
     # partitions to its rows so small inputs do not pay for idle tasks.
     rows = data.count()
-    data = data.repartition(max(1, min(spark.sparkContext.defaultParallelism, rows // rows_per_partition)))
-    data = data.persist()
-    assigned = data.join(folds, "profile_id").repartition(max(1, min(spark.sparkContext.defaultParallelism,
-                                               rows * 3 // rows_per_partition))).persist()
-    plan = [(r, f, s) for r, f in assigned.select("repeat", "fold").distinct().orderBy("repeat", "fold").collect()
-            for s in grid]
+    cores = spark.sparkContext.defaultParallelism
+    data = data.repartition(max(1, min(cores, rows // rows_per_partition))).persist()
+    assigned = (data.join(folds, "profile_id")
+                .repartition(max(1, min(cores, rows * 3 // rows_per_partition))).persist())
+    plan = [tuple(r) for r in assigned.select("repeat", "fold").distinct().orderBy("repeat", "fold").collect()]
+    lowest = min(grid)
+    names = F.array(*[F.lit(c) for c in classes])
 
     def run(job):
-        r, f, s = job
+        r, f = job
         part = assigned.where(F.col("repeat") == r)
-        model = _tree(s, max_depth, min_instances).fit(part.where(F.col("fold") != f))
-        pred = model.transform(part.where(F.col("fold") == f))
-        return pred.select("profile_id", F.lit(r).alias("repeat"), F.lit(f).alias("fold"),
-                           F.lit(s).alias("setting"), "label", "_p")
+        tree = _tree_nodes(_tree(lowest, max_depth, min_instances).fit(part.where(F.col("fold") != f)))
+        held = part.where(F.col("fold") == f).withColumn("_x", vector_to_array(F.col("vec")))
+        return [held.select("profile_id", "repeat", "fold", F.lit(float(s)).alias("setting"), "label",
+                            F.element_at(names, _predict_column(tree, s, F.col("_x")).cast("int") + 1)
+                            .alias("predicted"))
+                for s in grid]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(run, plan))
+        parts = [p for group in pool.map(run, plan) for p in group]
     held = parts[0]
     for p in parts[1:]:
         held = held.unionByName(p)
-    names = F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("_p").cast("int") + 1)
-    held = held.select("profile_id", "repeat", "fold", "setting", "label", names.alias("predicted"))
     held = held.persist()
     acc = (held.groupBy("setting", "repeat", "fold")
            .agg(F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("a"))

@@ -75,3 +75,21 @@ def test_tree_finds_planted_term(spark):
     assert acc == 1.0
     conf = {(r.predicted, r.actual): r.share for r in learn.confusion_matrix(cv.held_out).collect()}
     assert sum(conf.values()) == pytest.approx(100.0) and conf[("f", "m")] == 0
+
+
+def test_cut_back_tree_equals_tree_grown_with_higher_gain(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(300):
+        x = rng.random(4)
+        label = "m" if (x[0] > 0.5) ^ (rng.random() < 0.2) or x[1] > 0.9 else "f"
+        rows.append((i, label, [float(v) for v in x]))
+    feats = spark.createDataFrame(rows, VEC)
+    data = learn.with_vector(feats).withColumn("_y", (F.col("label") == "m").cast("double"))
+    full = learn._tree_nodes(learn._tree(0.0, 30, 7).fit(data))
+    for gain in (0.005, 0.02, 0.1):
+        grown = learn._tree(gain, 30, 7).fit(data).transform(data).select("profile_id", "_p")
+        cut = data.select("profile_id", learn._predict_column(
+            full, gain, learn.vector_to_array(F.col("vec"))).alias("_q"))
+        joined = grown.join(cut, "profile_id")
+        assert joined.where(F.col("_p") != F.col("_q")).count() == 0
