@@ -65,22 +65,34 @@ def _tree_nodes(model: DecisionTreeClassificationModel):
     return walk(model._java_obj.rootNode())
 
 
-def _predict_column(tree, min_gain: float, features: Column) -> Column:
-    """The tree's prediction as a column expression, with every split whose
-    gain is below ``min_gain`` turned into a leaf.
+def leaf_predictions(tree, grid) -> list[tuple[int, float, float]]:
+    """``(leaf, setting, prediction)`` for every leaf of a fitted tree and setting.
+
+    Leaves are numbered left to right, the numbering of the model's leaf
+    column. Under setting g every split whose gain is below g becomes a leaf,
+    so a row that reaches ``leaf`` is predicted by the first node on its path
+    from the root that is cut off, or by the leaf itself.
 
     A tree grown with a minimum gain g is exactly the tree grown with a lower
     minimum, cut back at the nodes whose best split gains less than g: the
     setting only decides whether a node's best split is accepted, never which
-    split is best. So one fit per fold serves every setting of the grid.
+    split is best. So one fit per fold serves every setting of the grid, and
+    the table is as large as the model itself.
     """
-    if tree[0] == "leaf":
-        return F.lit(tree[1])
-    _, feature, threshold, gain, prediction, left, right = tree
-    if gain < min_gain:
-        return F.lit(prediction)
-    return (F.when(features[feature] <= threshold, _predict_column(left, min_gain, features))
-            .otherwise(_predict_column(right, min_gain, features)))
+    rows = []
+
+    def walk(node, cut):
+        if node[0] == "leaf":
+            leaf = len(rows) // len(grid)
+            rows.extend((leaf, float(g), cut[g] if cut[g] is not None else node[1]) for g in grid)
+            return
+        _, _, _, gain, prediction, left, right = node
+        below = {g: cut[g] if cut[g] is not None else (prediction if gain < g else None) for g in grid}
+        walk(left, below)
+        walk(right, below)
+
+    walk(tree, {g: None for g in grid})
+    return rows
 
 
 def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[str, ...] = ("f", "m"),
@@ -92,6 +104,10 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
     fold for each complexity setting; the setting with the best mean held-out
     accuracy (ties to the simpler tree, i.e. the larger gain) is refitted on
     all rows. Only rows whose label is one of ``classes`` take part.
+
+    Held-out rows are scored once per fold by the fitted model, which adds the
+    leaf each row reaches; a join with the fold's small ``(leaf, setting)``
+    table then gives the prediction under every setting.
     """
     spark = features.sparkSession
     label_map = spark.createDataFrame([(c, float(i)) for i, c in enumerate(classes)], "label string, _y double")
@@ -106,23 +122,29 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
     plan = [tuple(r) for r in assigned.select("repeat", "fold").distinct().orderBy("repeat", "fold").collect()]
     lowest = min(grid)
     names = F.array(*[F.lit(c) for c in classes])
+    leaf_schema = "repeat int, fold int, _leaf double, setting double, _pred double"
 
     def run(job):
         r, f = job
         part = assigned.where(F.col("repeat") == r)
-        tree = _tree_nodes(_tree(lowest, max_depth, min_instances).fit(part.where(F.col("fold") != f)))
-        held = part.where(F.col("fold") == f).withColumn("_x", vector_to_array(F.col("vec")))
-        return [held.select("profile_id", "repeat", "fold", F.lit(float(s)).alias("setting"), "label",
-                            F.element_at(names, _predict_column(tree, s, F.col("_x")).cast("int") + 1)
-                            .alias("predicted"))
-                for s in grid]
+        model = _tree(lowest, max_depth, min_instances).fit(part.where(F.col("fold") != f))
+        table = [(r, f, float(leaf), g, p) for leaf, g, p in leaf_predictions(_tree_nodes(model), grid)]
+        held = (model.setLeafCol("_leaf").transform(part.where(F.col("fold") == f))
+                .select("profile_id", "repeat", "fold", "label", "_leaf"))
+        return held, table
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = [p for group in pool.map(run, plan) for p in group]
-    held = parts[0]
-    for p in parts[1:]:
-        held = held.unionByName(p)
-    held = held.persist()
+        results = list(pool.map(run, plan))
+    scored = results[0][0]
+    for held, _ in results[1:]:
+        scored = scored.unionByName(held)
+    # One row per leaf, setting and fold: bounded by the fitted trees, which
+    # are already held whole on the driver.
+    leaves = spark.createDataFrame([row for _, table in results for row in table], leaf_schema)
+    held = (scored.join(F.broadcast(leaves), ["repeat", "fold", "_leaf"])
+            .select("profile_id", "repeat", "fold", "setting", "label",
+                    F.element_at(names, F.col("_pred").cast("int") + 1).alias("predicted"))
+            .persist())
     acc = (held.groupBy("setting", "repeat", "fold")
            .agg(F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("a"))
            .groupBy("setting").agg(F.avg("a").alias("acc")).collect())

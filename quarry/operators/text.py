@@ -13,7 +13,7 @@ applied once per distinct token (see :func:`stem_tokens`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -94,23 +94,49 @@ def blank_words(docs: DataFrame, words=BLANKED_WORDS) -> DataFrame:
     return docs.withColumn("text", F.regexp_replace("text", blank_pattern(words), " "))
 
 
+def _raw_tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+
+
+def _is_word(token: Column) -> Column:
+    return token.rlike(r"\p{L}")
+
+
+def _not_stop_word(token: Column, stop_words) -> Column:
+    # A long literal list is planned as a hash-set lookup (InSet), not a scan.
+    return ~token.isin(*sorted(set(stop_words)))
+
+
 def tokenize(docs: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
-    """``(profile_id, tokens)``: lower-case tokens with a letter, stop words removed."""
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    tokens = F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0)
-    tokens = F.filter(tokens, lambda t: t.rlike(r"\p{L}"))
-    tokens = F.transform(tokens, lambda t: F.lower(t))
-    tokens = F.filter(tokens, lambda t: ~F.array_contains(stops, t))
+    """``(profile_id, tokens)``: lower-case tokens with a letter, stop words removed, in text order."""
+    tokens = F.filter(_raw_tokens(F.col("text")), _is_word)
+    tokens = F.transform(tokens, F.lower)
+    tokens = F.filter(tokens, lambda t: _not_stop_word(t, stop_words))
     return docs.select("profile_id", tokens.alias("tokens"))
 
 
-# Vectorised Porter2 stemming of a batch of distinct tokens.
-stem_udf = pandas_udf(stemmer.stem_series, StringType())
+def token_rows(docs: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+    """``(profile_id, token)``, one row per kept token occurrence.
+
+    The same tokens as :func:`tokenize`, produced by exploding the raw matches
+    and filtering rows, which keeps the work in plain row expressions instead
+    of per-element array lambdas.
+    """
+    raw = docs.select("profile_id", F.explode(_raw_tokens(F.col("text"))).alias("token"))
+    lowered = raw.where(_is_word(F.col("token"))).select("profile_id", F.lower("token").alias("token"))
+    return lowered.where(_not_stop_word(F.col("token"), stop_words))
+
+
+# Vectorised Porter2 stemming of a batch of distinct tokens. Declared
+# nondeterministic only so the optimizer keeps it where it is written: a filter
+# on the stem would otherwise be pushed below the distinct-token aggregate and
+# run the Python stemmer on every token occurrence instead of once per token.
+stem_udf = pandas_udf(stemmer.stem_series, StringType()).asNondeterministic()
 
 
-def token_doc_counts(tokens: DataFrame) -> DataFrame:
-    """Occurrences of each token per document: ``(profile_id, token, n)``."""
-    return (tokens.select("profile_id", F.explode("tokens").alias("token"))
+def token_doc_counts(docs: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+    """Occurrences of each token per document: ``(profile_id, token, n)``, from cleaned text."""
+    return (token_rows(docs, stop_words)
             .groupBy("profile_id", "token").agg(F.count(F.lit(1)).alias("n")))
 
 

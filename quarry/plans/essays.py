@@ -10,8 +10,8 @@ PCA and k-means.
 
 ``EssayJob`` holds the chain for one run: steps are lazy DataFrames, and the
 steps reused by several later steps (term counts, vocabulary, features) are
-written to the run folder once and read back, so the stemmer and the joins
-run once per job rather than once per use.
+written to the run folder once and read back, so the tokenizer, the stemmer
+and the joins run once per job rather than once per use.
 """
 
 from __future__ import annotations
@@ -73,7 +73,9 @@ class EssayJob:
 
     @cached_property
     def token_counts(self) -> DataFrame:
-        return ops.token_doc_counts(self.tokens)
+        # Written once: the distinct-token stemming and the term counts both
+        # read it, so the text is tokenized a single time.
+        return self._keep("token_counts", ops.token_doc_counts(self.blanked))
 
     @cached_property
     def stems(self) -> DataFrame:

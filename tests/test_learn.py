@@ -86,10 +86,17 @@ def test_cut_back_tree_equals_tree_grown_with_higher_gain(spark):
         rows.append((i, label, [float(v) for v in x]))
     feats = spark.createDataFrame(rows, VEC)
     data = learn.with_vector(feats).withColumn("_y", (F.col("label") == "m").cast("double"))
-    full = learn._tree_nodes(learn._tree(0.0, 30, 7).fit(data))
-    for gain in (0.005, 0.02, 0.1):
+    model = learn._tree(0.0, 30, 7).fit(data)
+    gains = (0.0, 0.005, 0.02, 0.1)
+    table = spark.createDataFrame([(float(leaf), g, p) for leaf, g, p in
+                                   learn.leaf_predictions(learn._tree_nodes(model), gains)],
+                                  "_leaf double, setting double, _q double")
+    leaves = model.setLeafCol("_leaf").transform(data).select("profile_id", "_leaf", F.col("_p").alias("_own"))
+    cut = leaves.join(table, "_leaf")
+    # Leaf numbering agrees with the model: uncut, every row keeps the model's prediction.
+    assert cut.where((F.col("setting") == 0.0) & (F.col("_own") != F.col("_q"))).count() == 0
+    for gain in gains[1:]:
         grown = learn._tree(gain, 30, 7).fit(data).transform(data).select("profile_id", "_p")
-        cut = data.select("profile_id", learn._predict_column(
-            full, gain, learn.vector_to_array(F.col("vec"))).alias("_q"))
-        joined = grown.join(cut, "profile_id")
+        joined = grown.join(cut.where(F.col("setting") == gain), "profile_id")
+        assert joined.count() == 300
         assert joined.where(F.col("_p") != F.col("_q")).count() == 0
