@@ -15,7 +15,8 @@ a missing row, never a zero. With ``c(u, i) = rating(u, i) - mean(u)``:
 Similarities are ``(1 + cosine) / 2``. All pair work is an equi-join on the
 shared key followed by a grouped aggregate on the pair: there is no user-by-
 item or user-by-user cross product, and work grows with the sum of squared key
-degrees. Rankings round scores to 9 decimals and break ties by id, so results
+degrees. Item pairs come from users, whose ratings the cleaning job bounds;
+user pairs come from books, which it does not, so that join salts hot books. Rankings round scores to 9 decimals and break ties by id, so results
 do not depend on floating-point summation order.
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import key_bucket, key_hash
+from quarry.operators.skew import salted_join
 
 TRAIN, KNOWN, UNKNOWN = "train", "known", "unknown"
 
@@ -100,7 +102,9 @@ def user_similarity(query: DataFrame, train: DataFrame, exclude_self: bool = Fal
     """
     q = query.select("user_id", "isbn", F.col("centered").alias("cu"))
     t = train.select(F.col("user_id").alias("neighbor_id"), "isbn", F.col("centered").alias("cv"))
-    pairs = q.join(t, "isbn")
+    # A popular book pairs each of its test raters with each of its training
+    # raters; its training rows are spread over several tasks.
+    pairs = salted_join(t, q, "isbn", spread_by="neighbor_id")
     if exclude_self:
         pairs = pairs.where(F.col("user_id") != F.col("neighbor_id"))
     sums = pairs.groupBy("user_id", "neighbor_id").agg(

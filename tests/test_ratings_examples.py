@@ -154,3 +154,18 @@ def test_merge_matrix(spark):
     got = sorted(tuple(r) for r in ops.merge_matrix(stored, batch).collect())
     assert got == [(1, "a", 7, 2), (1, "b", 9, 2), (2, "a", 3, 1)]
     assert not math.isnan(got[0][2])
+
+
+def test_salted_join_equals_plain_join_on_a_hot_key(spark):
+    from quarry.operators.skew import hot_keys, salted_join
+    # One key holds most rows of both sides; a null key and a key on one side only are included.
+    big_rows = [(1, i, float(i)) for i in range(400)] + [(2, 1000 + i, 1.0) for i in range(5)] + [(None, 7, 0.5)]
+    small_rows = [(1, 10 + u, 2.0) for u in range(30)] + [(3, 99, 1.0), (None, 98, 1.0)]
+    big = spark.createDataFrame(big_rows, "k int, b_id int, bv double")
+    small = spark.createDataFrame(small_rows, "k int, s_id int, sv double")
+    assert [r.k for r in hot_keys(big, "k", max_keys=10, min_rows=50).collect()] == [1]
+    salted = salted_join(big, small, "k", spread_by="b_id", salts=7, max_keys=10, min_rows=50)
+    plain = big.join(small, "k")
+    assert salted.count() == plain.count() == 400 * 30
+    assert salted.select(*plain.columns).exceptAll(plain).count() == 0
+    assert plain.exceptAll(salted.select(*plain.columns)).count() == 0
