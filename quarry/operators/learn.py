@@ -202,12 +202,35 @@ def kmeans_assign(vectors: DataFrame, k: int, seed: int = 1, restarts: int = 2,
     ``restarts`` k-means|| initialisations by within-cluster sum of squares
     is kept.
     """
-    data = with_vector(vectors)
-    best = None
-    for r in range(restarts):
+    return kmeans_sweep(vectors, (k,), seed, restarts, max_iter)
+
+
+def kmeans_sweep(vectors: DataFrame, ks, seed: int = 1, restarts: int = 2, max_iter: int = 300,
+                 parallelism: int = 8) -> DataFrame:
+    """:func:`kmeans_assign` for every k in ``ks``, in one table.
+
+    The fits are independent Spark jobs over one cached vector table, so they
+    run concurrently; each k keeps its best restart.
+    """
+    data = with_vector(vectors).select("profile_id", "vec").persist()
+
+    def fit(job):
+        k, r = job
         model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0, featuresCol="vec",
                        predictionCol="cluster").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1].transform(data).select("profile_id", F.lit(k).alias("k"), F.col("cluster").cast("int"))
+        return k, r, model.summary.trainingCost, model
+
+    jobs = [(k, r) for k in ks for r in range(restarts)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fitted = list(pool.map(fit, jobs))
+    best = {}
+    for k, r, cost, model in fitted:
+        if k not in best or cost < best[k][0]:
+            best[k] = (cost, model)
+    parts = [best[k][1].transform(data).select("profile_id", F.lit(k).alias("k"),
+                                               F.col("cluster").cast("int"))
+             for k in ks]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -153,10 +153,7 @@ class EssayJob:
 
     @cached_property
     def clusters(self) -> DataFrame:
-        parts = [learn.kmeans_assign(self.reweighted_vectors, k) for k in KMEANS_KS]
-        assigned = parts[0]
-        for p in parts[1:]:
-            assigned = assigned.unionByName(p)
+        assigned = learn.kmeans_sweep(self.reweighted_vectors, KMEANS_KS)
         out = assigned.join(self.pca.select("profile_id", "pc1", "pc2"), "profile_id")
         return self._keep("clusters", out.select("profile_id", F.col("k").cast("int"), "cluster", "pc1", "pc2"))
 
