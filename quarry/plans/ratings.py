@@ -543,6 +543,27 @@ FROM unknown AS u LEFT JOIN {model} AS p ON p.user_id = u.user_id AND p.isbn = u
 
 
 RATING_SPLIT_SQL = "WITH " + _SPLIT + "\nSELECT user_id, isbn, rating, role FROM split"
+UBCF_MEMBER_PREDICTIONS_SQL = "WITH " + _SPLIT + """,
+msim AS (
+  SELECT user_id, neighbor_id, (1 + cosine) / 2 AS sim FROM (
+    SELECT q.user_id, t.user_id AS neighbor_id,
+           CASE WHEN sqrt(sum(q.centered * q.centered) * sum(t.centered * t.centered)) > 0
+                THEN sum(q.centered * t.centered) / sqrt(sum(q.centered * q.centered) * sum(t.centered * t.centered))
+           END AS cosine
+    FROM train AS q JOIN train AS t ON q.isbn = t.isbn AND q.user_id <> t.user_id
+    GROUP BY q.user_id, t.user_id)
+  WHERE cosine IS NOT NULL),
+mneigh AS (
+  SELECT * FROM (
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(sim, 9) DESC, neighbor_id) AS rank,
+           neighbor_id FROM msim)
+  WHERE rank <= 25),
+mcontrib AS (
+  SELECT nb.user_id, t.isbn, t.centered FROM mneigh AS nb JOIN train AS t ON t.user_id = nb.neighbor_id
+  WHERE NOT EXISTS (SELECT 1 FROM train AS k WHERE k.user_id = nb.user_id AND k.isbn = t.isbn))
+SELECT c.user_id, c.isbn, m.mean + avg(c.centered) AS prediction, count(*) AS n_neighbors
+FROM mcontrib AS c JOIN (SELECT DISTINCT user_id, mean FROM train) AS m ON c.user_id = m.user_id
+GROUP BY c.user_id, c.isbn, m.mean"""
 USER_CENTERED_RATINGS_SQL = "WITH " + _SPLIT + "\nSELECT user_id, isbn, rating, mean, centered FROM centered"
 USER_SIMILARITY_SQL = "WITH " + _SPLIT + "\nSELECT * FROM usim"
 USER_NEIGHBORS_SQL = "WITH " + _SPLIT + "\nSELECT * FROM uneigh"

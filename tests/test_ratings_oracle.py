@@ -10,7 +10,8 @@ NAMES = [
     "ratings_profile_report", "user_rating_histogram", "book_rating_histogram", "top_rated_books",
     "top_active_users", "valid_ratings", "active_band_users", "popular_books", "dense_ratings",
     "dedupe_books", "rating_split", "user_centered_ratings", "user_similarity", "user_neighbors",
-    "ubcf_predictions", "ubcf_weighted_predictions", "item_similarity", "ibcf_predictions",
+    "ubcf_predictions", "ubcf_weighted_predictions", "ubcf_member_predictions", "item_similarity",
+    "ibcf_predictions",
     "prediction_matrix", "accuracy_by_user", "ubcf_evaluation", "ibcf_evaluation", "error_histogram",
     "error_histogram_comparison", "model_error_comparison", "recommend_top_n",
     "top10_recommendation_export",
