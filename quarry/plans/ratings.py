@@ -362,6 +362,13 @@ def top10_recommendation_export(spark: SparkSession, folder: str, model: str = "
     return wide
 
 
+def ibcf_top10_recommendation_export(spark: SparkSession, folder: str, out_dir: str | None = None,
+                                     width: int = 12) -> DataFrame:
+    """The same export under the item-based model: ten short titles per test user."""
+    out = out_dir or run_dir(spark, "ibcf_top10_recommendation_export")
+    return top10_recommendation_export(spark, folder, "ibcf", out, width)
+
+
 # ================================================================ reference SQL
 
 _VALID = """valid AS (
@@ -601,12 +608,17 @@ SELECT * FROM (
   SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, isbn) AS INTEGER)
          AS rank, isbn, prediction AS score FROM ubcf)
 WHERE rank <= 10"""
-TOP10_RECOMMENDATION_EXPORT_SQL = "WITH " + _SPLIT + """,
+def _top10_export(model: str) -> str:
+    return "WITH " + _SPLIT + f""",
 recs AS (
   SELECT * FROM (
     SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, isbn) AS rank,
-           isbn FROM ubcf) WHERE rank <= 10),
+           isbn FROM {model}) WHERE rank <= 10),
 named AS (SELECT r.user_id, r.rank, substring(b.book_title, 1, 12) AS title
           FROM recs AS r LEFT JOIN books AS b ON r.isbn = b.isbn)
 SELECT user_id, """ + ", ".join(f"max(CASE WHEN rank = {i} THEN title END) AS book_{i}" for i in range(1, 11)) + """
 FROM named GROUP BY user_id"""
+
+
+TOP10_RECOMMENDATION_EXPORT_SQL = _top10_export("ubcf")
+IBCF_TOP10_RECOMMENDATION_EXPORT_SQL = _top10_export("ibcf")

@@ -14,7 +14,7 @@ NAMES = [
     "ibcf_predictions",
     "prediction_matrix", "accuracy_by_user", "ubcf_evaluation", "ibcf_evaluation", "error_histogram",
     "error_histogram_comparison", "model_error_comparison", "recommend_top_n",
-    "top10_recommendation_export",
+    "top10_recommendation_export", "ibcf_top10_recommendation_export",
 ]
 
 
