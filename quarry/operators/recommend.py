@@ -93,11 +93,14 @@ def top_k(pairs: DataFrame, src: str, dst: str, score: str, k: int) -> DataFrame
             .where(F.col("rank") <= k))
 
 
-def user_similarity(query: DataFrame, train: DataFrame, exclude_self: bool = False) -> DataFrame:
+def user_similarity(query: DataFrame, train: DataFrame, exclude_self: bool = False,
+                    min_matching: int = 0, min_predictive: int = 0) -> DataFrame:
     """Cosine over co-rated items between query users and training users.
 
     ``query`` and ``train`` are centred cells ``(user_id, isbn, centered)``.
     Norms use the co-rated cells only; a zero denominator gives no row.
+    Pairs with fewer than ``min_matching`` co-rated items, or whose neighbour
+    rated fewer than ``min_predictive`` items outside them, are dropped.
     Returns ``(user_id, neighbor_id, n_common, cosine, sim)``.
     """
     q = query.select("user_id", "isbn", F.col("centered").alias("cu"))
@@ -112,6 +115,12 @@ def user_similarity(query: DataFrame, train: DataFrame, exclude_self: bool = Fal
         F.sum(F.col("cu") * F.col("cv")).alias("_dot"),
         F.sum(F.col("cu") * F.col("cu")).alias("_nu"),
         F.sum(F.col("cv") * F.col("cv")).alias("_nv"))
+    if min_matching > 0:
+        sums = sums.where(F.col("n_common") >= min_matching)
+    if min_predictive > 0:
+        rated = t.groupBy("neighbor_id").agg(F.count(F.lit(1)).alias("_n_rated"))
+        sums = (sums.join(rated, "neighbor_id")
+                .where(F.col("_n_rated") - F.col("n_common") >= min_predictive))
     cosine, sim = _similarity_from_sums(F.col("_dot"), F.col("_nu"), F.col("_nv"))
     return (sums.select("user_id", "neighbor_id", F.col("n_common").cast("bigint"),
                         cosine.alias("cosine"), sim.alias("sim"))

@@ -98,6 +98,16 @@ def test_user_similarity(parts):
     assert sims[3] == pytest.approx((-1.0, 0.0), abs=1e-9)
 
 
+def test_user_similarity_minimums(parts):
+    _, train, known, _, _ = parts
+    # Every neighbour shares A and B with the test user and rated one book besides.
+    def neighbours(**kw):
+        return sorted(r.neighbor_id for r in cf.user_similarity(known, train, **kw).collect())
+    assert neighbours(min_matching=2, min_predictive=1) == [1, 2, 3]
+    assert neighbours(min_matching=3) == []
+    assert neighbours(min_predictive=2) == []
+
+
 def test_ubcf_predictions(parts):
     _, train, known, means, _ = parts
     sim = cf.user_similarity(known, train)
