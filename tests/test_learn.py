@@ -100,3 +100,17 @@ def test_cut_back_tree_equals_tree_grown_with_higher_gain(spark):
         joined = grown.join(cut.where(F.col("setting") == gain), "profile_id")
         assert joined.count() == 300
         assert joined.where(F.col("_p") != F.col("_q")).count() == 0
+
+
+def test_classifier_beats_the_majority_on_held_out_rows(spark, small, tmp_path):
+    from quarry.plans import essays
+    conf = essays.essay_sex_classifier_cv(spark, small, out_dir=str(tmp_path / "run")).collect()
+    profiles = spark.read.parquet(f"{small}/profiles.parquet")
+    labelled = profiles.where(F.col("sex").isin("f", "m"))
+    majority = labelled.groupBy("sex").count().agg(F.max("count")).first()[0] / labelled.count()
+    assert sum(r.share for r in conf) == pytest.approx(100.0)
+    accuracy = conf[0].accuracy
+    assert all(r.accuracy == accuracy for r in conf)
+    assert accuracy >= majority - 0.01
+    correct = sum(r.share for r in conf if r.predicted == r.actual)
+    assert correct == pytest.approx(100.0 * accuracy)

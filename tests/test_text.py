@@ -107,3 +107,26 @@ def test_term_counts_against_python(spark, small):
         assert idf == pytest.approx(math.log10(n / df[term]))
     stats = {r.stage: r for r in essays.essay_matrix_stats(spark, small).collect()}
     assert stats["raw"].n_cells == len(expected) and stats["raw"].n_docs == n
+    # Vocabulary, weights and vectors recomputed from the Python counts.
+    tf = {}
+    for (_, term), cnt in expected.items():
+        tf[term] = tf.get(term, 0) + cnt
+    kept = sorted(t for t in df if df[t] >= 0.2 * n and tf[t] >= 0.2 * n)
+    assert sorted(vocab) == kept
+    totals = {}
+    for (doc, term), cnt in expected.items():
+        if term in vocab:
+            totals[doc] = totals.get(doc, 0) + cnt
+    weights = {(doc, term): cnt / (totals[doc] + 1) * math.log10(n / df[term])
+               for (doc, term), cnt in expected.items() if term in vocab}
+    got_w = {(r.profile_id, r.term): r.weight for r in job.weights.collect()}
+    assert got_w.keys() == weights.keys()
+    for key, w in weights.items():
+        assert got_w[key] == pytest.approx(w, rel=1e-9, abs=1e-12)
+    index = {t: i for i, t in enumerate(kept)}
+    for r in job.features.collect():
+        dense = [0.0] * len(kept)
+        for (doc, term), w in weights.items():
+            if doc == r.profile_id:
+                dense[index[term]] = w
+        assert r.features == pytest.approx(dense, rel=1e-9, abs=1e-12)
