@@ -222,8 +222,10 @@ class RecommenderInputs:
 
 
 def _inputs(spark: SparkSession, folder: str, out_dir: str | None = None) -> RecommenderInputs:
-    matrix = ratings_cleaning_job(spark, folder, out_dir=out_dir)
-    return RecommenderInputs.from_matrix(matrix)
+    """Clean matrix and its split, both written once and read back by every later step."""
+    out = out_dir or run_dir(spark, "recommender_inputs")
+    matrix = ratings_cleaning_job(spark, folder, out_dir=f"{out}/matrix")
+    return RecommenderInputs(write_table(cf.split_ratings(matrix), f"{out}/split"))
 
 
 def rating_split(spark: SparkSession, folder: str, k: int = 5, fold: int = 0, seed: int = 0) -> DataFrame:
@@ -353,7 +355,7 @@ def top10_recommendation_export(spark: SparkSession, folder: str, model: str = "
                                 out_dir: str | None = None, width: int = 12) -> DataFrame:
     """Ten best books per user as short titles, one row per user, written as headed CSV."""
     out = out_dir or run_dir(spark, "top10_recommendation_export")
-    inp = _inputs(spark, folder, out_dir=f"{out}/cleaning")
+    inp = _inputs(spark, folder, out_dir=f"{out}/inputs")
     recs = cf.recommend_top_n(inp.predictions(model), inp.known, 10)
     titles = _raw(spark, folder, "books").select("isbn", F.substring("book_title", 1, width).alias("title"))
     named = recs.join(titles, "isbn", "left")
