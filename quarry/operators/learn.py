@@ -12,6 +12,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pandas as pd
+
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, StandardScaler
@@ -133,14 +135,23 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
                 .select("profile_id", "repeat", "fold", "label", "_leaf"))
         return held, table
 
+    def refit(setting):
+        return _tree(setting, max_depth, min_instances).fit(data)
+
+    # The refit on all rows does not wait for the scores: one tree per setting
+    # is grown alongside the fold fits, and the scores pick one afterwards.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        refits = {g: pool.submit(refit, g) for g in grid}
         results = list(pool.map(run, plan))
+        finals = {g: f.result() for g, f in refits.items()}
     scored = results[0][0]
     for held, _ in results[1:]:
         scored = scored.unionByName(held)
     # One row per leaf, setting and fold: bounded by the fitted trees, which
     # are already held whole on the driver.
-    leaves = spark.createDataFrame([row for _, table in results for row in table], leaf_schema)
+    leaf_rows = pd.DataFrame([row for _, table in results for row in table],
+                             columns=["repeat", "fold", "_leaf", "setting", "_pred"])
+    leaves = spark.createDataFrame(leaf_rows.astype({"repeat": "int32", "fold": "int32"}), leaf_schema)
     held = (scored.join(F.broadcast(leaves), ["repeat", "fold", "_leaf"])
             .select("profile_id", "repeat", "fold", "setting", "label",
                     F.element_at(names, F.col("_pred").cast("int") + 1).alias("predicted"))
@@ -150,7 +161,7 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
            .groupBy("setting").agg(F.avg("a").alias("acc")).collect())
     scores = sorted((float(r["setting"]), float(r["acc"])) for r in acc)
     best = max(scores, key=lambda t: (t[1], t[0]))[0]
-    model = _tree(best, max_depth, min_instances).fit(data)
+    model = finals[best]
     assigned.unpersist()
     return TreeCV(held, scores, best, model)
 
