@@ -25,7 +25,7 @@ from quarry.operators import learn
 from quarry.operators import text as ops
 from quarry.session import run_dir
 from quarry.sources.files import write_table
-from quarry.sources.tables import SCHEMAS, load_table
+from quarry.sources.tables import SCHEMAS, load_table, spread
 
 KMEANS_KS = (2, 3, 4, 10)
 CLASSES = ("f", "m")
@@ -53,7 +53,9 @@ class EssayJob:
     # -------------------------------------------------------- features
     @cached_property
     def profiles(self) -> DataFrame:
-        return load_table(self.spark, self.folder, "profiles")
+        # Cleaning and tokenizing are regex work per row: use every core even
+        # when the profiles arrive in a few files.
+        return spread(load_table(self.spark, self.folder, "profiles"))
 
     @cached_property
     def corpus(self) -> DataFrame:

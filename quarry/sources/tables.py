@@ -39,3 +39,17 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, folder, n) for n in names]
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` partitions (default: the cluster's cores).
+
+    For CPU-heavy row work on a table whose files give fewer input splits
+    than there are cores. A large table already has more splits than cores
+    and is returned unchanged, so no shuffle is added where it would cost
+    more than it gives.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
