@@ -40,10 +40,12 @@ def validate_readings(parsed: DataFrame, areas: DataFrame) -> tuple[DataFrame, D
     """Split parsed readings into (valid, quarantine-with-reason).
 
     Valid rows parse, name a known area and a known measure type. The area
-    list is one row per balancing area, so it is broadcast.
+    list is joined without a broadcast hint: the planner broadcasts it when
+    its measured size is under the broadcast threshold (the usual case) and
+    shuffles both sides otherwise, since the list has no fixed bound.
     """
     codes = areas.select(F.col("area_code").alias("respondent"), F.lit(True).alias("_known_area"))
-    tagged = (parsed.join(F.broadcast(codes), "respondent", "left")
+    tagged = (parsed.join(codes, "respondent", "left")
               .withColumn("_known_area", F.coalesce("_known_area", F.lit(False)))
               .withColumn("reason", reading_problem(areas)))
     valid = (tagged.where(F.col("reason").isNull())
@@ -93,7 +95,7 @@ def cube_axis(cells: DataFrame, areas: DataFrame, measure_type: str = "NG",
     every whole hour from the type's first to last reading, cut to ``[start, end)``.
     """
     codes = areas.select(F.col("area_code").alias("respondent"), "eastern_offset_hours")
-    typed = cells.where(F.col("type") == measure_type).join(F.broadcast(codes), "respondent")
+    typed = cells.where(F.col("type") == measure_type).join(codes, "respondent")
     span = typed.groupBy("type").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     lo, hi = _whole_hour_ceil(F.col("_lo")), F.date_trunc("hour", F.col("_hi")).cast("timestamp_ntz")
     if start is not None:
@@ -121,7 +123,7 @@ def hourly_cube(cells: DataFrame, areas: DataFrame, measure_type: str = "NG",
     vals = cells.where(F.col("type") == measure_type).select("respondent", "ts", "value")
     if align:
         offsets = areas.select(F.col("area_code").alias("respondent"), F.col("eastern_offset_hours").alias("_k"))
-        vals = (vals.join(F.broadcast(offsets), "respondent")
+        vals = (vals.join(offsets, "respondent")
                 .select("respondent", (F.col("ts") - F.make_dt_interval(hours=F.col("_k"))).alias("ts"), "value"))
     if start is not None:
         vals = vals.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
