@@ -162,7 +162,9 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
     scores = sorted((float(r["setting"]), float(r["acc"])) for r in acc)
     best = max(scores, key=lambda t: (t[1], t[0]))[0]
     model = finals[best]
+    # ``held`` is materialised by the scores above, so its inputs can go.
     assigned.unpersist()
+    data.unpersist()
     return TreeCV(held, scores, best, model)
 
 
@@ -234,6 +236,8 @@ def kmeans_sweep(vectors: DataFrame, ks, seed: int = 1, restarts: int = 2, max_i
     jobs = [(k, r) for k in ks for r in range(restarts)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         fitted = list(pool.map(fit, jobs))
+    # Assigning clusters is one cheap pass; it reads the vectors afresh.
+    data.unpersist()
     best = {}
     for k, r, cost, model in fitted:
         if k not in best or cost < best[k][0]:
