@@ -36,3 +36,13 @@ def test_wide_export_loader(spark):
     rows = sorted((r.respondent, r.type, str(r.ts), r.value) for r in grid.load_wide_export(spark, f"{out}/w").collect())
     assert rows == [("AAAA", "NG", "2021-02-07 05:00:00", 1.5), ("AAAA", "NG", "None", 2.0),
                     ("BBBB", "D", "2021-02-07 05:00:00", None), ("BBBB", "D", "None", 3.0)]
+
+
+def test_spread_only_adds_partitions_where_there_are_too_few(spark):
+    from quarry.sources.tables import spread
+    few = spark.range(100).coalesce(1)
+    spread_out = spread(few, 4)
+    assert spread_out.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in spread_out.collect()) == list(range(100))
+    many = spark.range(100, numPartitions=6)
+    assert spread(many, 4) is many
