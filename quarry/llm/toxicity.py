@@ -55,7 +55,7 @@ class ToxicityModel:
 
 
 def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600,
-                            rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+                            rate: float = 0.05, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier that minimise the non-negative positive-unlabelled risk."""
     x = np.concatenate([toxic, unlabelled]).astype(np.float32)
     x = np.concatenate([x, np.ones((len(x), 1), np.float32)], axis=1)
@@ -81,7 +81,7 @@ def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: fl
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0, most_toxic: int = 10_000,
                    most_unlabelled: int = 20_000, n_words: int = 256,
-                   certainty: float = 5.0) -> ToxicityModel:
+                   certainty: float = 4.5) -> ToxicityModel:
     """Fit on documents outside the held-out fold.
 
     Bounded samples, chosen by a hash of the id, are used for the fit: about
