@@ -129,35 +129,39 @@ def best_pieces(model: PieceModel, text: np.ndarray, offsets: np.ndarray) -> tup
 
     Of equally good sequences the one with the shorter last piece is taken.
     """
-    n = len(text)
-    segment = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    opens = np.flatnonzero((text < 0x80) | (text >= 0xC0))
-    trie, at, state, starts, ends, ids = model.trie, opens, np.zeros(len(opens), np.int64), [], [], []
+    n, offsets = len(text), offsets.astype(np.int32)
+    segment = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    limit = offsets[segment + 1]
+    opens = np.flatnonzero((text < 0x80) | (text >= 0xC0)).astype(np.int32)
+    closes = np.append(opens[1:], np.int32(n))
+    char_end = np.zeros(n, np.int32)
+    char_end[opens] = closes
+    single = np.zeros(n, bool)
+    trie, at, state, starts, ends, ids = model.trie, opens, np.zeros(len(opens), np.int32), [], [], []
     for step in range(model.longest):
-        to = trie.base[state] + text[at + step].astype(np.int64) + 1
+        to = trie.base[state] + text[at + step] + 1
         known = trie.check[to] == state
         at, state = at[known], to[known]
-        full = trie.value[state] >= 0
+        value = trie.value[state]
+        full = value >= 0
         starts.append(at[full])
-        ends.append(at[full] + step + 1)
-        ids.append(trie.value[state[full]])
-        inside = at + step + 1 < offsets[segment[at] + 1]
+        ends.append(starts[-1] + step + 1)
+        ids.append(value[full])
+        if step < 4:
+            single[starts[-1][char_end[starts[-1]] == ends[-1]]] = True
+        inside = at + step + 1 < limit[at]
         at, state = at[inside], state[inside]
         if not len(at):
             break
     # Characters that are no piece of their own may be written as bytes.
-    closes = np.append(opens[1:], n)
-    single = np.zeros(n + 1, bool)
-    for a, b in zip(starts, ends):
-        single[a[closes[np.searchsorted(opens, a)] == b]] = True
     absent = ~single[opens]
     start = np.concatenate([*starts, opens[absent]])
     end = np.concatenate([*ends, closes[absent]])
-    piece = np.concatenate([*ids, np.full(absent.sum(), -1)])
+    piece = np.concatenate([*ids, np.full(absent.sum(), -1, np.int32)])
     score = np.where(piece >= 0, model.scores[piece], model.absent_score)
     # Positions within the string, ordered so that each group holds one edge at most for any position.
-    group = (end - offsets[segment[start]]) << 20 | np.minimum(end - start, (1 << 20) - 1)
-    order = np.argsort(group, kind="stable")
+    group = (end - offsets[segment[start]]).astype(np.int64) << 8 | np.minimum(end - start, 255)
+    order = np.argsort(group)
     start, end, piece, score = start[order], end[order], piece[order], score[order]
     borders = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
     # One slot more than bytes for each string, since a string's end is the next one's start.
@@ -165,7 +169,7 @@ def best_pieces(model: PieceModel, text: np.ndarray, offsets: np.ndarray) -> tup
     source, target = start + shift, end + shift
     best = np.full(n + len(offsets), -np.inf)
     best[offsets[:-1] + np.arange(len(offsets) - 1)] = 0
-    via = np.zeros(n + len(offsets), np.int64)
+    via = np.zeros(n + len(offsets), np.int32)
     for a, b in zip(borders[:-1], borders[1:]):
         total = best[source[a:b]] + score[a:b]
         better = np.flatnonzero(total > best[target[a:b]])
@@ -190,39 +194,75 @@ def best_pieces(model: PieceModel, text: np.ndarray, offsets: np.ndarray) -> tup
     return written, np.bincount(np.repeat(np.sort(owner), size), minlength=len(offsets) - 1)
 
 
-def encode_slice(model: PieceModel, text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of each text, and how many ids each has."""
-    size = np.diff(offsets)
-    marked = np.full(len(text) + np.count_nonzero(size), _MARK, np.uint8)
-    first = offsets + np.concatenate([[0], np.cumsum(size > 0)])
-    body = np.ones(len(marked), bool)
-    body[first[:-1][size > 0]] = False
-    marked[body] = np.where(text == 0x20, np.uint8(_MARK), text)
-    # No piece crosses a place where a marker follows another byte, or a byte that no piece has.
-    mark, alone = marked == _MARK, model.unused_bytes[marked]
-    cut = alone | mark
-    cut[1:] &= ~mark[:-1] | alone[1:]
-    cut[1:] |= alone[:-1] & ((marked[1:] < 0x80) | (marked[1:] >= 0xC0))
-    cut[alone & (marked >= 0x80)] = False
-    cut[first[:-1][size > 0]] = True
-    starts = np.flatnonzero(cut)
-    ends = np.append(starts[1:], len(marked))[:len(starts)]
-    _, example, word = np.unique(span_hashes(marked, starts, ends), return_index=True, return_inverse=True)
-    a, b = starts[example], ends[example]
-    ids, n = best_pieces(model, marked[ranges(a, b)], np.concatenate([[0], np.cumsum(b - a)]))
-    at = np.concatenate([[0], np.cumsum(n)])
-    doc = np.searchsorted(first, starts, "right") - 1
-    return ids[ranges(at[word], at[word + 1])], np.bincount(doc, n[word], len(size)).astype(np.int64)
+class Encoder:
+    """Encodes slices of texts, remembering the pieces of up to ``most`` words it has met.
+
+    The memory only saves time: a word has the same pieces whether remembered or not.
+    """
+
+    def __init__(self, model: PieceModel, most: int = 2_000_000):
+        self.model, self.most = model, most
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def encode(self, text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of each text, and how many ids each has."""
+        size = np.diff(offsets)
+        marked = np.full(len(text) + np.count_nonzero(size), _MARK, np.uint8)
+        first = offsets + np.concatenate([[0], np.cumsum(size > 0)])
+        opening = first[:-1][size > 0]
+        body = np.ones(len(marked), bool)
+        body[opening] = False
+        marked[body] = np.where(text == 0x20, np.uint8(_MARK), text)
+        # No piece crosses a place where a marker follows another byte, or either side of an ASCII byte no piece has.
+        mark, alone = marked == _MARK, self.model.unused_bytes[marked] & (marked < 0x80)
+        cut = alone | mark
+        cut[1:] &= ~mark[:-1] | alone[1:]
+        cut[1:] |= alone[:-1]
+        cut[opening] = True
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], len(marked))[:len(starts)]
+        at, n = self._pieces(marked, starts, ends)
+        doc = np.searchsorted(first, starts, "right") - 1
+        return self.ids[ranges(at, at + n)], np.bincount(doc, n, len(size)).astype(np.int64)
+
+    def _pieces(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` the pieces of each word stand, and how many they are."""
+        hashes, example, word = np.unique(span_hashes(text, starts, ends), return_index=True, return_inverse=True)
+        if len(self.words) + len(hashes) > self.most:
+            self.forget()
+        missing = ~self._known(hashes)[1]
+        if missing.any():
+            a, b = starts[example[missing]], ends[example[missing]]
+            ids, n = best_pieces(self.model, text[ranges(a, b)], np.concatenate([[0], np.cumsum(b - a)]))
+            between = np.searchsorted(self.words, hashes[missing])
+            self.words = np.insert(self.words, between, hashes[missing])
+            self.at = np.insert(self.at, between, len(self.ids) + np.cumsum(n) - n)
+            self.sizes = np.insert(self.sizes, between, n)
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        place = self._known(hashes)[0][word]
+        return self.at[place], self.sizes[place]
+
+    def _known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.searchsorted(self.words, hashes)
+        if not len(self.words):
+            return place, np.zeros(len(hashes), bool)
+        return place, self.words[np.minimum(place, len(self.words) - 1)] == hashes
 
 
 def encode_column(spark: SparkSession, model: PieceModel, text: Column) -> Column:
     """The piece ids of a text column as array<int>; null and empty texts have none."""
-    shared = spark.sparkContext.broadcast(model)
+    # Python workers keep broadcast objects, so the remembered words serve all tasks of a worker.
+    shared = spark.sparkContext.broadcast(Encoder(model))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = shared.value
         for texts in batches:
-            parts = [encode_slice(shared.value, *part) for part in text_slices(texts)] or [([], [])]
+            parts = [encoder.encode(*part) for part in text_slices(texts)] or [([], [])]
             ids, sizes = (np.concatenate(x) for x in zip(*parts))
             yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
                                            pa.array(ids, pa.int32()))
