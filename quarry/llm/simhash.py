@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components, merge_labels
 from quarry.llm.frames import free_name, stored
-from quarry.llm.textarrays import NOT_SPACE, Words, word_slices
+from quarry.llm.textarrays import NOT_SPACE, Words, majority_bits, word_slices
 
 QUARTERS = 4
 TILE = 4096
@@ -30,8 +30,7 @@ SEED = 42
 
 def _shingle_hashes(part: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """XXH64 of every run of ``size`` words joined by spaces, and the number of runs of each text."""
-    inside = np.zeros(len(part.text), bool)
-    inside[:] = NOT_SPACE[part.text]
+    inside = NOT_SPACE[part.text]
     kept = inside.copy()
     kept[part.ends[part.ends < len(kept)]] = True
     moved = np.cumsum(kept) - kept
@@ -47,18 +46,6 @@ def _shingle_hashes(part: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((digest(text[a:b], SEED) for a, b in spans), np.uint64, len(at)), runs
 
 
-def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each run of ``sizes`` hashes, the bits set in over half of them; 0 for an empty run."""
-    out = np.zeros(len(sizes), np.uint64)
-    full = sizes > 0
-    if full.any():
-        first = (np.cumsum(sizes) - sizes)[full]
-        for bit in range(64):
-            ones = np.add.reduceat((hashes >> np.uint64(bit) & np.uint64(1)).astype(np.int32), first)
-            out[full] |= (2 * ones > sizes[full]).astype(np.uint64) << np.uint64(bit)
-    return out
-
-
 def fingerprint_column(text_col: str, shingle: int):
     """The SimHash fingerprint of a text column as a bigint; a text without words, or null, has 0."""
     @F.arrow_udf("long")

@@ -122,3 +122,23 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All integers of the half-open ranges, range after range."""
     sizes = ends - starts
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of ``sizes`` 64-bit hashes, the bits set in over half of them; 0 for an empty run."""
+    out = np.zeros(len(sizes), np.uint64)
+    full = np.flatnonzero(sizes)
+    if not len(full):
+        return out
+    # Eight bits are counted at once in the eight bytes of a sum, over 255 hashes at most.
+    first = np.cumsum(sizes)[full] - sizes[full]
+    parts = (sizes[full] + 254) // 255
+    cuts = np.repeat(first, parts) + 255 * ranges(np.zeros_like(parts), parts)
+    counts = np.empty((len(cuts), 8, 8), np.uint8)
+    for bit in range(8):
+        sums = np.add.reduceat(hashes >> np.uint64(bit) & np.uint64(0x0101010101010101), cuts)
+        counts[:, :, bit] = sums.view(np.uint8).reshape(-1, 8)
+    ones = np.add.reduceat(counts.reshape(-1, 64), np.cumsum(parts) - parts, axis=0, dtype=np.int64)
+    set_bits = 2 * ones > sizes[full][:, None]
+    out[full] = np.packbits(set_bits, axis=1, bitorder="little").view(np.uint64).ravel()
+    return out
