@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -284,3 +284,15 @@ def decode_column(spark: SparkSession, model: PieceModel, ids: Column) -> Column
             yield pa.array([text[a + 1:b].decode(errors="replace") if text[a:a + 1] == b" " and b > a
                             else text[a:b].decode(errors="replace") for a, b in zip(ends, ends[1:])], pa.string())
     return decode(ids)
+
+
+def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text", pieces_col: str = "pieces",
+                      decoded_col: str = "decoded") -> DataFrame:
+    """``docs`` with the piece ids of each text and the text that they decode to, which equals the original.
+
+    Null and empty texts have no pieces and decode to an empty text. Columns of
+    these names are replaced.
+    """
+    spark, model = docs.sparkSession, load_pieces(model_path)
+    encoded = docs.withColumn(pieces_col, encode_column(spark, model, F.col(text_col)))
+    return encoded.withColumn(decoded_col, decode_column(spark, model, F.col(pieces_col)))
