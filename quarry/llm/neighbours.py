@@ -167,7 +167,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     query_blocks = (searched.groupBy(F.size("vector").cast("long").alias("dims"),
                                      F.pmod(F.xxhash64("vector_id"), F.lit(blocks)).alias("block"))
                     .agg(F.collect_list(F.struct("vector_id", "vector")).alias("queries"))
-                    .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).cast("long")))
+                    .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>"))))
     # Every block of queries goes to every shard.
     found = (graphs.join(query_blocks, ["shard", "dims"]).drop("shard", "dims", "block")
              .mapInArrow(_search(k + 3, width), "asked long, near long, score double"))
