@@ -19,7 +19,51 @@ from quarry.llm.components import connected_components
 from quarry.llm.frames import free_name, stored
 from quarry.llm.textarrays import ALPHANUMERIC, LOWER, find_words, majority_bits, mix, text_slices
 
-_MARKS = "array<struct<number: int, line: bigint, s0: bigint, s1: bigint, s2: bigint, s3: bigint, words: string>>"
+_MARKS = "array<struct<number: int, line: bigint, s0: bigint, s1: bigint, s2: bigint, s3: bigint>>"
+_FILTER_BITS = 1 << 24
+
+
+def _split_lines(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Word hashes of a slice; words, text, number and hash of each of its lines."""
+    borders = np.unique(np.concatenate([offsets, np.flatnonzero(text == 0x0A) + 1]))
+    words = find_words(LOWER[text], borders, ALPHANUMERIC)
+    n, hashes = np.diff(words.first), words.hashes()
+    # The position in the line enters the hash, so the order of words counts.
+    order = np.arange(len(hashes)) - np.repeat(words.first[:-1], n)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + order.astype(np.uint64)))])
+    line = mix(sums[words.first[1:]] - sums[words.first[:-1]] + n.astype(np.uint64))
+    doc = np.searchsorted(offsets, borders[:-1], "right") - 1
+    return hashes, n, doc, np.arange(len(doc)) - np.searchsorted(borders, offsets[doc]), line
+
+
+def _rows(docs: np.ndarray, n_docs: int) -> np.ndarray:
+    return np.bincount(docs, minlength=n_docs)
+
+
+def _structs(sizes: list[np.ndarray], columns: dict[str, pa.Array]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                    pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+
+
+def _line_marks():
+    """For each line with words: its number, a hash of its words, and a SimHash of 256 bits of its distinct words."""
+    @F.arrow_udf(_MARKS)
+    def marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            sizes, columns = [], [[np.zeros(0, np.int64)] * 6]
+            for text, offsets in text_slices(texts):
+                hashes, n, doc, number, line = _split_lines(text, offsets)
+                own = np.repeat(np.arange(len(n), dtype=np.uint64), n)
+                once = np.sort(np.unique(mix(hashes + own * np.uint64(0xD1B54A32D192ED03)), return_index=True)[1])
+                n_distinct, full = np.bincount(own[once].astype(np.int64), minlength=len(n)), n > 0
+                prints = [majority_bits(mix(hashes[once] + np.uint64(k)), n_distinct)[full] for k in range(1, 5)]
+                sizes.append(_rows(doc[full], len(offsets) - 1))
+                columns.append([number[full], line[full].view(np.int64), *[p.view(np.int64) for p in prints]])
+            number, *others = (np.concatenate(c) for c in zip(*columns))
+            yield _structs(sizes, {"number": pa.array(number, pa.int32())} | {
+                name: pa.array(c, pa.int64()) for name, c in zip(["line", "s0", "s1", "s2", "s3"], others)})
+    return marks
 
 
 def _spelled(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -30,34 +74,36 @@ def _spelled(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.tobytes()), pa.py_buffer(text.tobytes()))
 
 
-def _line_marks():
-    """For each line with words: its number, a hash of its words, its SimHash of 256 bits and its words as characters."""
-    @F.arrow_udf(_MARKS)
-    def marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _line_words(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
+    """``(line, words)``: the words, one character each, of the lines in ``wanted``.
+
+    A bitmap of fixed size lets most other lines go before the join. The more
+    lines are wanted, the fewer it holds back; the result is the same.
+    """
+    bit = F.col("line").bitwiseAND(F.lit(_FILTER_BITS - 1))
+    filled = (wanted.groupBy((bit / 32768).cast("int").alias("bucket"))
+              .agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect())
+    bitmap = np.zeros(_FILTER_BITS // 8, np.uint8)
+    for row in filled:
+        bitmap[row.bucket * 4096:(row.bucket + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("array<struct<line: bigint, words: string>>")
+    def select(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sizes, columns, spelled = [np.zeros(0, np.int64)], [], [pa.array([], pa.string())]
+            sizes, lines, words = [], [np.zeros(0, np.uint64)], [pa.array([], pa.string())]
             for text, offsets in text_slices(texts):
-                borders = np.unique(np.concatenate([offsets, np.flatnonzero(text == 0x0A) + 1]))
-                words = find_words(LOWER[text], borders, ALPHANUMERIC)
-                n, hashes = np.diff(words.first), words.hashes()
-                # The position in the line enters the hash, so the order of words counts.
-                order = np.arange(len(hashes)) - np.repeat(words.first[:-1], n)
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + order.astype(np.uint64)))])
-                line = mix(sums[words.first[1:]] - sums[words.first[:-1]] + n.astype(np.uint64))
-                full = n > 0
-                prints = [majority_bits(mix(hashes + np.uint64(k)), n)[full].view(np.int64) for k in range(1, 5)]
-                doc = np.searchsorted(offsets, borders[:-1], "right") - 1
-                number = np.arange(len(doc)) - np.searchsorted(borders, offsets[doc])
-                sizes.append(np.bincount(doc[full], minlength=len(offsets) - 1))
-                spelled.append(_spelled(hashes, n[full]))
-                columns.append([number[full], line[full].view(np.int64), *prints])
-            columns = [np.concatenate(c) for c in zip(*columns)] if columns else [np.zeros(0, np.int64)] * 6
-            names = ["number", "line", "s0", "s1", "s2", "s3", "words"]
-            kinds = [pa.int32()] + [pa.int64()] * 5
-            yield pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), pa.int32()),
-                pa.StructArray.from_arrays([*[pa.array(c, k) for c, k in zip(columns, kinds)], pa.concat_arrays(spelled)], names))
-    return marks
+                hashes, n, doc, _, line = _split_lines(text, offsets)
+                bit = (line & np.uint64(_FILTER_BITS - 1)).astype(np.int64)
+                hit = (n > 0) & (shared.value[bit >> 3] >> (bit & 7) & 1 > 0)
+                sizes.append(_rows(doc[hit], len(offsets) - 1))
+                lines.append(line[hit])
+                words.append(_spelled(hashes[np.repeat(hit, n)], n[hit]))
+            yield _structs(sizes, {"line": pa.array(np.concatenate(lines).view(np.int64)),
+                                   "words": pa.concat_arrays(words)})
+
+    found = docs.select(F.explode(select(F.col(text_col))).alias("l")).select("l.*")
+    return found.join(wanted, "line").dropDuplicates(["line"])
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
@@ -66,9 +112,10 @@ def _candidates(lines: DataFrame) -> DataFrame:
     Among the lines of a block each is paired with the first and with the one
     before it, which connects them all without forming every pair.
     """
-    halves = [half for k in range(4) for half in (F.shiftrightunsigned(f"s{k}", 32), F.col(f"s{k}").bitwiseAND(0xFFFFFFFF))]
-    blocks = lines.select("line", F.posexplode(F.array(*halves)).alias("block", "bits"))
-    order = Window.partitionBy("block", "bits").orderBy("line")
+    halves = [half for k in range(4)
+              for half in (F.shiftrightunsigned(f"s{k}", 32), F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)))]
+    blocks = lines.select("line", F.explode(F.array(*[h + F.lit(k << 32) for k, h in enumerate(halves)])).alias("block"))
+    order = Window.partitionBy("block").orderBy("line")
     near = blocks.select(F.col("line").alias("a"), F.lag("line").over(order).alias("previous"),
                          F.first("line").over(order).alias("first")).where("previous IS NOT NULL")
     return near.select("a", F.explode(F.array_distinct(F.array("previous", "first"))).alias("b")).distinct()
@@ -97,7 +144,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
                                                 *[F.first(f"s{k}").alias(f"s{k}") for k in range(4)]), "distinct-lines")
     pairs = stored(_candidates(distinct), "line-pairs")
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    words = stored(lines.select("line", "words").join(wanted, "line").dropDuplicates(["line"]), "line-words")
+    words = stored(_line_words(docs, text_col, stored(wanted, "wanted-lines")), "line-words")
     both = (pairs.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
             .withColumn("most", F.floor((1 - similarity) * F.greatest(F.length("left"), F.length("right")) + 1e-9)))
     near = both.where(F.abs(F.length("left") - F.length("right")) <= F.col("most")).where(
