@@ -25,6 +25,7 @@ MARKER = "▁"
 # Stands for the marker in byte strings; UTF-8 never uses this byte, so a marker character in a text stays distinct.
 _MARK = 0xFF
 _ABSENT_PENALTY = 10.0
+_DECODED_AT_ONCE = 1 << 18
 
 
 class DoubleArrayTrie:
@@ -200,7 +201,7 @@ class Encoder:
     The memory only saves time: a word has the same pieces whether remembered or not.
     """
 
-    def __init__(self, model: PieceModel, most: int = 2_000_000):
+    def __init__(self, model: PieceModel, most: int = 1_000_000):
         self.model, self.most = model, most
         self.forget()
 
@@ -275,17 +276,28 @@ def decode_column(spark: SparkSession, model: PieceModel, ids: Column) -> Column
 
     @F.arrow_udf(StringType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = shared.value
         for lists in batches:
-            piece = lists.flatten().to_numpy()
-            sizes = np.concatenate([[0], np.cumsum(model.offsets[piece + 1] - model.offsets[piece])])
-            text = model.written[ranges(model.offsets[piece], model.offsets[piece + 1])].tobytes()
-            ends = sizes[np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])].tolist()
-            yield pa.array([text[a + 1:b].decode(errors="replace") if text[a:a + 1] == b" " and b > a
-                            else text[a:b].decode(errors="replace") for a, b in zip(ends, ends[1:])], pa.string())
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+            texts, at = [], 0
+            while at < len(lists):
+                # A few hundred thousand pieces at a time, or one longer text.
+                most = (ends[at - 1] if at else 0) + _DECODED_AT_ONCE
+                to = max(at + 1, int(np.searchsorted(ends, most, "right")))
+                texts.extend(decode_texts(shared.value, lists.slice(at, to - at)))
+                at = to
+            yield pa.array(texts, pa.string())
     return decode(ids)
 
 
+def decode_texts(model: PieceModel, lists: pa.Array) -> list[str]:
+    """The text of each list of piece ids, without the space that opens it."""
+    piece = lists.flatten().to_numpy()
+    sizes = np.concatenate([[0], np.cumsum(model.offsets[piece + 1] - model.offsets[piece])])
+    text = model.written[ranges(model.offsets[piece], model.offsets[piece + 1])].tobytes()
+    ends = sizes[np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])].tolist()
+    return [text[a + (text[a:a + 1] == b" " and a < b):b].decode(errors="replace") for a, b in zip(ends, ends[1:])]
+
+
 def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text", pieces_col: str = "pieces",
                       decoded_col: str = "decoded") -> DataFrame:
     """``docs`` with the piece ids of each text and the text that they decode to, which equals the original.
