@@ -196,6 +196,12 @@ def series_matrix(daily: DataFrame, days: list[str]) -> DataFrame:
             .groupBy("type", "respondent").pivot("_d", days).agg(F.first("total")))
 
 
+def _wall_seconds(ts: Column) -> Column:
+    """Seconds from 1970 to a wall-clock time, whatever the session's time zone."""
+    return (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+
+
 def readings_quality(parsed: DataFrame, latest: DataFrame) -> DataFrame:
     """Per respondent and type: rows, unparsed hours, nulls, revised cells, late rows, missing hours.
 
@@ -203,8 +209,8 @@ def readings_quality(parsed: DataFrame, latest: DataFrame) -> DataFrame:
     hour read as UTC-5. Missing hours are whole hours between the first and
     last parsed hour with no parsed row.
     """
-    hour_utc = F.to_utc_timestamp(F.col("ts").cast("timestamp"), "-05:00")
-    late = F.col("ts").isNotNull() & (F.col("loaded_at") > hour_utc + F.expr("INTERVAL 24 HOURS"))
+    day_after = _wall_seconds(F.col("ts")) + (5 + 24) * 3600
+    late = F.col("ts").isNotNull() & (F.unix_micros("loaded_at") > day_after * 1_000_000)
     rows = parsed.groupBy("respondent", "type").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col("ts").isNull(), 1)).alias("n_unparsed"),
@@ -212,10 +218,10 @@ def readings_quality(parsed: DataFrame, latest: DataFrame) -> DataFrame:
         F.count(F.when(late, 1)).alias("n_late"))
     cells = latest.groupBy("respondent", "type").agg(
         F.count(F.when(F.col("n_versions") > 1, 1)).alias("n_revised"),
-        F.count(F.when(F.date_trunc("hour", "ts").cast("timestamp_ntz") == F.col("ts"), 1)).alias("_hours"),
+        F.count(F.when(_wall_seconds(F.col("ts")) % 3600 == 0, 1)).alias("_hours"),
         F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
-    span = (F.unix_timestamp(F.col("_hi").cast("timestamp")) - F.unix_timestamp(F.col("_lo").cast("timestamp"))) / 3600
-    missing = F.when(F.col("_lo").isNotNull(), F.floor(span) + 1 - F.col("_hours")).otherwise(F.lit(0))
+    whole_hours = F.floor(_wall_seconds(F.col("_hi")) / 3600) - F.ceil(_wall_seconds(F.col("_lo")) / 3600) + 1
+    missing = F.when(F.col("_lo").isNotNull(), whole_hours - F.col("_hours")).otherwise(F.lit(0))
     return (rows.join(cells, ["respondent", "type"], "left")
             .select("respondent", "type", F.col("n_rows").cast("bigint"), F.col("n_unparsed").cast("bigint"),
                     F.col("n_null_value").cast("bigint"), F.coalesce("n_revised", F.lit(0)).cast("bigint").alias("n_revised"),
@@ -233,4 +239,4 @@ def unpivot_wide(wide: DataFrame, id_col: str, series: dict[str, tuple[str, str]
     keys = wide.sparkSession.createDataFrame([(c, r, t) for c, (r, t) in series.items()],
                                              "_col string, respondent string, type string")
     return (long.join(F.broadcast(keys), "_col")
-            .select("respondent", "type", F.col(id_col).alias("period"), F.col("value").cast("double")))
+            .select("respondent", "type", F.col(id_col).alias("period"), F.col("value").try_cast("double")))

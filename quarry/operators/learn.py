@@ -49,10 +49,14 @@ class TreeCV:
     model: DecisionTreeClassificationModel
 
 
+# Each leaf holds this share of the rows at least, so a tree has 2,000 leaves at most however many rows there are.
+SMALLEST_LEAF = 0.0005
+
+
 def _tree(setting: float, max_depth: int, min_instances: int) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(featuresCol="vec", labelCol="_y", predictionCol="_p",
                                   impurity="gini", maxDepth=max_depth, minInstancesPerNode=min_instances,
-                                  minInfoGain=setting, seed=0)
+                                  minWeightFractionPerNode=SMALLEST_LEAF, minInfoGain=setting, seed=0)
 
 
 def _tree_nodes(model: DecisionTreeClassificationModel):
@@ -99,7 +103,7 @@ def leaf_predictions(tree, grid) -> list[tuple[int, float, float]]:
 
 def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[str, ...] = ("f", "m"),
                         grid=TREE_GRID, max_depth: int = 30, min_instances: int = 7,
-                        parallelism: int = 16, rows_per_partition: int = 20000) -> TreeCV:
+                        parallelism: int = 8, rows_per_partition: int = 20000) -> TreeCV:
     """Repeated k-fold cross-validation of a Gini classification tree.
 
     Every (repeat, fold) trains on the other folds and predicts the held-out
@@ -114,13 +118,11 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
     spark = features.sparkSession
     label_map = spark.createDataFrame([(c, float(i)) for i, c in enumerate(classes)], "label string, _y double")
     data = with_vector(features.join(F.broadcast(label_map), "label")).select("profile_id", "label", "_y", "vec")
-    # Each fit runs one Spark job per tree level; size the cached table's
-    # partitions to its rows so small inputs do not pay for idle tasks.
-    rows = data.count()
-    cores = spark.sparkContext.defaultParallelism
-    data = data.repartition(max(1, min(cores, rows // rows_per_partition))).persist()
-    assigned = (data.join(folds, "profile_id")
-                .repartition(max(1, min(cores, rows * 3 // rows_per_partition))).persist())
+    # MLlib chooses split candidates from samples of each partition. Partitions
+    # by key, their number set by the rows alone, give the same tree on any cluster.
+    parts = 4 + data.count() // rows_per_partition
+    data = data.repartition(parts, "profile_id").persist()
+    assigned = data.join(folds, "profile_id").repartition(parts, "profile_id").persist()
     plan = [tuple(r) for r in assigned.select("repeat", "fold").distinct().orderBy("repeat", "fold").collect()]
     lowest = min(grid)
     names = F.array(*[F.lit(c) for c in classes])
@@ -135,20 +137,12 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
                 .select("profile_id", "repeat", "fold", "label", "_leaf"))
         return held, table
 
-    def refit(setting):
-        return _tree(setting, max_depth, min_instances).fit(data)
-
-    # The refit on all rows does not wait for the scores: one tree per setting
-    # is grown alongside the fold fits, and the scores pick one afterwards.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        refits = {g: pool.submit(refit, g) for g in grid}
         results = list(pool.map(run, plan))
-        finals = {g: f.result() for g, f in refits.items()}
     scored = results[0][0]
     for held, _ in results[1:]:
         scored = scored.unionByName(held)
-    # One row per leaf, setting and fold: bounded by the fitted trees, which
-    # are already held whole on the driver.
+    # One row per leaf, setting and fold: bounded, because the leaves of a tree are.
     leaf_rows = pd.DataFrame([row for _, table in results for row in table],
                              columns=["repeat", "fold", "_leaf", "setting", "_pred"])
     leaves = spark.createDataFrame(leaf_rows.astype({"repeat": "int32", "fold": "int32"}), leaf_schema)
@@ -161,7 +155,7 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
            .groupBy("setting").agg(F.avg("a").alias("acc")).collect())
     scores = sorted((float(r["setting"]), float(r["acc"])) for r in acc)
     best = max(scores, key=lambda t: (t[1], t[0]))[0]
-    model = finals[best]
+    model = _tree(best, max_depth, min_instances).fit(data)
     # ``held`` is materialised by the scores above, so its inputs can go.
     assigned.unpersist()
     data.unpersist()
@@ -207,7 +201,7 @@ def pca_project(vectors: DataFrame, k: int = 2) -> tuple[DataFrame, list[float]]
 
 
 def kmeans_assign(vectors: DataFrame, k: int, seed: int = 1, restarts: int = 2,
-                  max_iter: int = 300) -> DataFrame:
+                  max_iter: int = 3000) -> DataFrame:
     """``(profile_id, k, cluster)`` from k-means on the full vectors.
 
     Runs to exact convergence (no tolerance), so each point ends in the cluster
@@ -218,7 +212,7 @@ def kmeans_assign(vectors: DataFrame, k: int, seed: int = 1, restarts: int = 2,
     return kmeans_sweep(vectors, (k,), seed, restarts, max_iter)
 
 
-def kmeans_sweep(vectors: DataFrame, ks, seed: int = 1, restarts: int = 2, max_iter: int = 300,
+def kmeans_sweep(vectors: DataFrame, ks, seed: int = 1, restarts: int = 2, max_iter: int = 3000,
                  parallelism: int = 8) -> DataFrame:
     """:func:`kmeans_assign` for every k in ``ks``, in one table.
 
@@ -231,6 +225,8 @@ def kmeans_sweep(vectors: DataFrame, ks, seed: int = 1, restarts: int = 2, max_i
         k, r = job
         model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0, featuresCol="vec",
                        predictionCol="cluster").fit(data)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"k-means with k = {k} has not converged in {max_iter} iterations; raise max_iter")
         return k, r, model.summary.trainingCost, model
 
     jobs = [(k, r) for k in ks for r in range(restarts)]

@@ -32,8 +32,9 @@ TRAIN, KNOWN, UNKNOWN = "train", "known", "unknown"
 
 
 def _similarity_from_sums(dot: Column, norm_a: Column, norm_b: Column) -> tuple[Column, Column]:
+    # Rounded, so that opposite users have a similarity of exactly 0 and not a sum's rounding error.
     denom = F.sqrt(norm_a * norm_b)
-    cosine = F.when(denom > 0, dot / denom)
+    cosine = F.when(denom > 0, F.round(dot / denom, 12))
     return cosine, (F.lit(1.0) + cosine) / 2
 
 
@@ -178,7 +179,7 @@ def ubcf_predict(neighbors: DataFrame, train: DataFrame, known: DataFrame,
         F.sum("sim").alias("_w"))
     out = grouped.join(means, "user_id")
     if weighted:
-        return (out.where(F.col("_w") != 0)
+        return (out.where(F.abs("_w") > 1e-9)
                 .select("user_id", "isbn", (F.col("mean") + F.col("_ws") / F.col("_w")).alias("prediction")))
     return out.select("user_id", "isbn", (F.col("mean") + F.col("_avg")).alias("prediction"),
                       F.col("n_neighbors").cast("bigint"))
@@ -195,7 +196,7 @@ def ibcf_predict(item_neighbors: DataFrame, known: DataFrame, means: DataFrame)
     contrib = _unseen(k.join(nb, "j"), known)
     grouped = contrib.groupBy("user_id", "isbn").agg(
         F.sum(F.col("sim") * F.col("centered")).alias("_ws"), F.sum("sim").alias("_w"))
-    return (grouped.where(F.col("_w") != 0).join(means, "user_id")
+    return (grouped.where(F.abs("_w") > 1e-9).join(means, "user_id")
             .select("user_id", "isbn", (F.col("mean") + F.col("_ws") / F.col("_w")).alias("prediction")))
 
 
@@ -240,7 +241,8 @@ def accuracy_overall(predictions: DataFrame, unknown: DataFrame, model: str) ->
 
 
 def _bin(x: Column, lo: float, width: float) -> Column:
-    return F.greatest(F.ceil((x - F.lit(lo)) / F.lit(width)), F.lit(1)).cast("int")
+    # Rounded, so that a value on a bin's upper edge does not cross it by a rounding error.
+    return F.greatest(F.ceil(F.round((x - F.lit(lo)) / F.lit(width), 9)), F.lit(1)).cast("int")
 
 
 def histogram(df: DataFrame, col: str, width: float = 1.0, lo: float = 0.0) -> DataFrame:

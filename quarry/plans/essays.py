@@ -135,7 +135,7 @@ class EssayJob:
 
     @cached_property
     def reweighted_default(self) -> DataFrame:
-        return self._keep("reweighted", self.reweighted())
+        return self._keep("reweighted", self.reweighted().select("profile_id", "term", "weight"))
 
     @cached_property
     def reweighted_vectors(self) -> DataFrame:

@@ -510,7 +510,7 @@ ubcf AS (
 ubcf_weighted AS (
   SELECT c.user_id, c.isbn, m.mean + sum(c.sim * c.centered) / sum(c.sim) AS prediction
   FROM ucontrib AS c JOIN means AS m ON c.user_id = m.user_id GROUP BY c.user_id, c.isbn, m.mean
-  HAVING sum(c.sim) <> 0),
+  HAVING abs(sum(c.sim)) > 1e-9),
 isim_half AS (
   SELECT i, j, (1 + cosine) / 2 AS sim FROM (
     SELECT a.isbn AS i, b.isbn AS j,
@@ -530,7 +530,7 @@ ibcf AS (
     FROM known AS k JOIN ineigh AS nb ON nb.neighbor_isbn = k.isbn
     WHERE NOT EXISTS (SELECT 1 FROM known AS k2 WHERE k2.user_id = k.user_id AND k2.isbn = nb.isbn)
     GROUP BY k.user_id, nb.isbn) AS g JOIN means AS m ON g.user_id = m.user_id
-  WHERE g.w <> 0)"""
+  WHERE abs(g.w) > 1e-9)"""
 
 
 def _errors(model: str) -> str:
@@ -592,13 +592,13 @@ SELECT coalesce(eu.user_id, ei.user_id) AS user_id, eu.rmse AS rmse_ubcf, ei.rms
 FROM eu FULL OUTER JOIN ei ON eu.user_id = ei.user_id"""
 ERROR_HISTOGRAM_SQL = "WITH " + _SPLIT + f""",
 e AS ({_errors("ubcf")}),
-b AS (SELECT CAST(greatest(ceil(rmse), 1) AS INTEGER) AS b FROM e),
+b AS (SELECT CAST(greatest(ceil(round(rmse, 9)), 1) AS INTEGER) AS b FROM e),
 bins AS (SELECT unnest(range(1, (SELECT max(b) FROM b) + 1)) AS b)
 SELECT bins.b - 0.5 AS midpoint, count(b.b) AS n FROM bins LEFT JOIN b ON bins.b = b.b GROUP BY bins.b"""
 ERROR_HISTOGRAM_COMPARISON_SQL = "WITH " + _SPLIT + f""",
 eu AS ({_errors("ubcf")}), ei AS ({_errors("ibcf")}),
-bu AS (SELECT CAST(greatest(ceil(rmse), 1) AS INTEGER) AS b FROM eu),
-bi AS (SELECT CAST(greatest(ceil(rmse), 1) AS INTEGER) AS b FROM ei),
+bu AS (SELECT CAST(greatest(ceil(round(rmse, 9)), 1) AS INTEGER) AS b FROM eu),
+bi AS (SELECT CAST(greatest(ceil(round(rmse, 9)), 1) AS INTEGER) AS b FROM ei),
 tops AS (SELECT (SELECT max(b) FROM bu) AS tu, (SELECT max(b) FROM bi) AS ti),
 bins AS (SELECT unnest(range(1, (SELECT greatest(coalesce(tu, 0), coalesce(ti, 0)) FROM tops) + 1)) AS b)
 SELECT bins.b - 0.5 AS midpoint,

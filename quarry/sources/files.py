@@ -32,7 +32,9 @@ def read_table_if_exists(spark: SparkSession, path: str, schema: str | None = No
         if schema:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
