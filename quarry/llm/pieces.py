@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from quarry.llm.frames import free_name
 from quarry.llm.textarrays import ranges, span_hashes, text_slices
 
 MARKER = "▁"
 # Stands for the marker in byte strings; UTF-8 never uses this byte, so a marker character in a text stays distinct.
 _MARK = 0xFF
 _ABSENT_PENALTY = 10.0
+_SEARCHED_AT_ONCE = 1 << 17
 _DECODED_AT_ONCE = 1 << 18
 
 
@@ -238,7 +240,11 @@ class Encoder:
         missing = ~self._known(hashes)[1]
         if missing.any():
             a, b = starts[example[missing]], ends[example[missing]]
-            ids, n = best_pieces(self.model, text[ranges(a, b)], np.concatenate([[0], np.cumsum(b - a)]))
+            # The search needs a few hundred bytes of memory for each byte, so long lists of words are cut.
+            run = np.cumsum(b - a) // _SEARCHED_AT_ONCE
+            found = [best_pieces(self.model, text[ranges(a[k], b[k])], np.concatenate([[0], np.cumsum(b[k] - a[k])]))
+                     for k in np.split(np.arange(len(a)), np.flatnonzero(np.diff(run)) + 1)]
+            ids, n = (np.concatenate(x) for x in zip(*found))
             between = np.searchsorted(self.words, hashes[missing])
             self.words = np.insert(self.words, between, hashes[missing])
             self.at = np.insert(self.at, between, len(self.ids) + np.cumsum(n) - n)
@@ -305,6 +311,19 @@ def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text",
     Null and empty texts have no pieces and decode to an empty text. Columns of
     these names are replaced.
     """
-    spark, model = docs.sparkSession, load_pieces(model_path)
-    encoded = docs.withColumn(pieces_col, encode_column(spark, model, F.col(text_col)))
-    return encoded.withColumn(decoded_col, decode_column(spark, model, F.col(pieces_col)))
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(load_pieces(model_path)))
+
+    @F.arrow_udf("pieces array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # One worker does both, a slice at a time, so no whole batch of ids is ever held.
+        for texts in batches:
+            for part in text_slices(texts):
+                ids, sizes = shared.value.encode(*part)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
+                                                 pa.array(ids, pa.int32()))
+                yield pa.StructArray.from_arrays(
+                    [lists, pa.array(decode_texts(shared.value.model, lists), pa.string())], ["pieces", "decoded"])
+
+    name = free_name(docs, "both")
+    return (docs.withColumn(name, both(F.col(text_col))).withColumn(pieces_col, F.col(name).pieces)
+            .withColumn(decoded_col, F.col(name).decoded).drop(name))

@@ -145,6 +145,10 @@ def test_pieces_restore_every_text(docs, piece_model):
     ids = pieces.encode_column(spark, piece_model, F.col("text"))
     back = docs.select("text", ids.alias("ids")).withColumn("back", pieces.decode_column(spark, piece_model, F.col("ids")))
     assert back.where("back != coalesce(text, '')").count() == 0
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    both = pieces.encode_and_decode(docs, path)
+    assert both.where("decoded != coalesce(text, '')").count() == 0
+    assert both.select("text", "pieces").exceptAll(back.select("text", "ids")).count() == 0
 
 
 def test_pieces_have_the_best_score(piece_model):
