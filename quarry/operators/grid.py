@@ -73,13 +73,12 @@ def latest_readings(parsed: DataFrame) -> DataFrame:
                         F.col("n_versions").cast("bigint"))
 
 
-def upsert_cells(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge current cells with new cells; the later ``(loaded_at, reading_id)`` wins.
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Merge the current cells of several loads; the later ``(loaded_at, reading_id)`` wins.
 
-    Both sides have the columns of :func:`latest_readings`; version counts add up.
+    ``cells`` has the columns of :func:`latest_readings`; version counts add up.
     """
-    both = current.unionByName(updates)
-    merged = both.groupBy(*CELL_KEYS).agg(_winner(), F.sum("n_versions").alias("n_versions"))
+    merged = cells.groupBy(*CELL_KEYS).agg(_winner(), F.sum("n_versions").alias("n_versions"))
     return merged.select(*CELL_KEYS, "_w.value", "_w.loaded_at", "_w.reading_id",
                          F.col("n_versions").cast("bigint"))
 
@@ -176,6 +175,62 @@ def hour_profile(cube: DataFrame, periods: dict[str, tuple[int, int]],
             .select(F.col("hour").cast("int"), "period", F.col("ordinal").cast("int"), "mean_demand"))
 
 
+def hour_totals(cube: DataFrame, hours: list[int]) -> DataFrame:
+    """One row per series with a column ``hHH`` for each listed hour of day: the sum of its non-null values, or 0."""
+    return cube.groupBy("respondent").agg(*[
+        F.coalesce(F.sum(F.when(F.hour("ts") == h, F.col("value"))), F.lit(0.0)).alias(f"h{h:02d}") for h in hours])
+
+
+def energy_balance(cells: DataFrame, areas: DataFrame) -> DataFrame:
+    """Net generation against demand for every area, interconnect and all, by day, month and all.
+
+    Only hours with both values of an area count. They are summed per area and
+    day first, so the nine combinations of levels are formed from few rows.
+    """
+    value = {t: F.max(F.when(F.col("type") == t, F.col("value"))) for t in MEASURES}
+    both = (cells.where(F.col("type").isin(*MEASURES)).groupBy("respondent", "ts")
+            .agg(value["NG"].alias("ng"), value["D"].alias("d")).where("ng IS NOT NULL AND d IS NOT NULL"))
+    daily = (both.groupBy(F.col("respondent").alias("area_code"), F.to_date("ts").cast("string").alias("day"))
+             .agg(F.sum("ng").alias("ng"), F.sum("d").alias("d"), F.count(F.lit(1)).alias("n"))
+             .join(areas.select("area_code", "interconnect"), "area_code"))
+
+    def levels(**named: Column) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(k).alias("level"), c.alias("name")) for k, c in named.items()]))
+
+    placed = daily.select("day", "ng", "d", "n", levels(
+        area=F.col("area_code"), interconnect=F.col("interconnect"), all=F.lit("all")).alias("place"))
+    timed = placed.select("place", "ng", "d", "n", levels(
+        day=F.col("day"), month=F.substring("day", 1, 7), all=F.lit("all")).alias("time"))
+    total = timed.groupBy("place", "time").agg(
+        F.sum("ng").alias("generation"), F.sum("d").alias("demand"), F.sum("n").alias("n_hours"))
+    return total.select(F.col("place.level").alias("place_level"), F.col("place.name").alias("place"),
+                        F.col("time.level").alias("time_level"), F.col("time.name").alias("period"),
+                        "generation", "demand", F.round(F.col("generation") - F.col("demand"), 3).alias("balance"),
+                        F.col("n_hours").cast("bigint"))
+
+
+def restatements(readings: DataFrame, publish_after_hours: int = 24) -> DataFrame:
+    """Daily totals of each area as first published and as they are now.
+
+    A day is published ``publish_after_hours`` after its end in Eastern
+    standard time, from the readings loaded by then. Both states of an hour
+    come from one aggregate over its readings.
+    """
+    day = F.to_date("ts")
+    published = (F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") + 1) * 86400 + (
+        5 + publish_after_hours) * 3600
+    reading = F.struct("loaded_at", "reading_id", "value")
+    hours = readings.groupBy("respondent", "ts").agg(
+        F.max(reading).alias("now"),
+        F.max(F.when(F.unix_micros("loaded_at") <= published * 1_000_000, reading)).alias("first"))
+    first, now = F.col("first.value"), F.col("now.value")
+    daily = hours.groupBy("respondent", day.alias("day")).agg(
+        F.coalesce(F.sum(first), F.lit(0.0)).alias("first_total"), F.coalesce(F.sum(now), F.lit(0.0)).alias("final_total"),
+        F.count(F.when(~first.eqNullSafe(now), 1)).alias("n_changed"))
+    return daily.select("respondent", "day", "first_total", "final_total",
+                        F.round(F.col("final_total") - F.col("first_total"), 3).alias("change"), "n_changed")
+
+
 def fit_trend(profile: DataFrame, fits: dict[str, Column], x: str = "ordinal",
               y: str = "mean_demand") -> DataFrame:
     """Ordinary least squares ``y = intercept + slope * x`` per named row subset."""

@@ -9,6 +9,8 @@ map-side partial aggregation instead of landing whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -205,12 +207,11 @@ def matrix_stats(cells: DataFrame, stage: str, user: str = "user_id",
                       F.when(denom > 0, 1 - F.col("n_cells") / denom).alias("sparsity"))
 
 
-def merge_matrix(stored: DataFrame, batch_cells: DataFrame) -> DataFrame:
-    """Upsert a batch's cells into a stored matrix.
+def merge_matrix(*cells: DataFrame) -> DataFrame:
+    """Merge cells ``(user_id, isbn, rating, n_rows)`` of one or more matrices.
 
-    A new pair is inserted; an existing pair keeps the higher rating and adds
-    the row counts. Both inputs have ``(user_id, isbn, rating, n_rows)``.
+    A pair that occurs again keeps the higher rating and adds the row counts.
     """
-    return (stored.unionByName(batch_cells).groupBy("user_id", "isbn")
+    return (reduce(DataFrame.unionByName, cells).groupBy("user_id", "isbn")
             .agg(F.max("rating").cast("int").alias("rating"),
                  F.sum("n_rows").cast("bigint").alias("n_rows")))

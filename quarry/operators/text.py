@@ -191,6 +191,29 @@ def tfidf(counts: DataFrame, vocab: DataFrame, drop_terms: DataFrame | None = No
                     (F.col("n") / (F.col("_total") + 1) * F.col("idf")).alias("weight")))
 
 
+def term_shares(counts: DataFrame, vocab: DataFrame, docs: DataFrame, labels: tuple[str, str]) -> DataFrame:
+    """How widely the documents of two labels use each kept term, however often each repeats it.
+
+    Documents without any term count in the shares, documents with other
+    labels do not. ``rank`` orders the terms by the size of the difference,
+    rounded to 9 decimals, then by term. Without documents of either label
+    there are no rows.
+    """
+    labelled = docs.where(F.col("label").isin(*labels)).select("profile_id", "label")
+    sizes = dict(labelled.groupBy("label").count().collect())
+    of = [F.count(F.when(F.col("label") == name, 1)) / F.lit(sizes.get(name)) for name in labels]
+    used = (counts.where("n > 0").join(vocab.select("term"), "term").join(labelled, "profile_id")
+            .groupBy("term").agg(*[share.alias(f"share_{name}") for share, name in zip(of, labels)]))
+    shares = [F.coalesce(f"share_{name}", F.lit(0.0)).alias(f"share_{name}") for name in labels]
+    every = vocab.select("term").where(F.lit(len(sizes) == 2)).join(used, "term", "left").select("term", *shares)
+    difference = F.col(f"share_{labels[0]}") - F.col(f"share_{labels[1]}")
+    rounded = F.round("difference", 9)
+    more = F.when(rounded > 0, labels[0]).when(rounded < 0, labels[1]).otherwise("both")
+    place = F.row_number().over(Window.orderBy(F.abs(rounded).desc(), "term"))
+    return every.withColumn("difference", difference).select(
+        "*", more.alias("used_more_by"), place.cast("int").alias("rank"))
+
+
 def feature_vectors(weights: DataFrame, vocab: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """One dense ``array<double>`` of length ``size`` per document; absent terms are 0.
 

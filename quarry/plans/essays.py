@@ -239,6 +239,12 @@ def label_revealing_terms(spark: SparkSession, folder: str, out_dir: str | None
     return job.revealing_terms
 
 
+def essay_terms_by_sex(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """How widely women and men use each kept term, the most telling terms ranked first."""
+    job = EssayJob(spark, folder, out_dir or run_dir(spark, "essay_terms_by_sex"))
+    return ops.term_shares(job.counts, job.vocabulary, job.corpus, CLASSES)
+
+
 def essay_reweighted_tfidf(spark: SparkSession, folder: str, drop_terms: list[str] | None = None,
                            out_dir: str | None = None) -> DataFrame:
     """TF-IDF after removing ``drop_terms`` (default: the label-revealing terms)."""
@@ -299,6 +305,23 @@ def profiles_raw_load(spark: SparkSession, folder: str, out_dir: str | None = No
     return write_table(raw.where(usable).select(*cols), f"{out}/profiles")
 
 
+def load_profile_export(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Profiles from a headed comma-separated export, every text exactly as it was written.
+
+    Text may hold line breaks, commas and doubled quotes; a missing text is "".
+    Records that do not fit the schema are written to a quarantine, with the
+    record's text in ``record``.
+    """
+    out = out_dir or run_dir(spark, "profile_export")
+    read = (spark.read.schema(f"{SCHEMAS['profiles']}, record string").option("columnNameOfCorruptRecord", "record")
+            .option("header", True).option("multiLine", True).option("lineSep", "\n").option("escape", '"').csv(path))
+    parsed = write_table(read, f"{out}/parsed")
+    write_table(parsed.where(F.col("record").isNotNull()), f"{out}/quarantine")
+    return parsed.where(F.col("record").isNull()).select(*[
+        F.coalesce(f.name, F.lit("")).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in parsed.schema if f.name != "record"])
+
+
 # ================================================================ reference SQL
 
 ESSAY_CORPUS_SQL = "SELECT profile_id, " + " || ' ' || ".join(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.timeparse import parse_est_period
 from quarry.operators import grid as ops
 from quarry.session import run_dir
+from quarry.sources.batches import add_batch, read_batches
 from quarry.sources.files import write_table
 from quarry.sources.tables import load_table
 
@@ -41,17 +42,26 @@ def grid_readings_load_validate(spark: SparkSession, folder: str, out_dir: str |
     return write_table(valid, f"{out}/readings")
 
 
-def current_cells(spark: SparkSession, readings: DataFrame, store: str) -> DataFrame:
-    """Upsert parsed readings into the current-cells table at ``store`` (a new folder)."""
-    empty = spark.createDataFrame([], ops.latest_readings(readings).schema)
-    return write_table(ops.upsert_cells(empty, ops.latest_readings(readings)), store)
+def current_cells(spark: SparkSession, readings: DataFrame, store: str, load: str = "readings") -> DataFrame:
+    """Upsert one load of parsed readings into the current-cells table at ``store`` and return the table.
+
+    Only the load's own cells are written; the first load creates the table. A
+    load that was merged before changes nothing.
+    """
+    add_batch(ops.latest_readings(readings), store, load)
+    return ops.merge_cells(read_batches(spark, store))
 
 
-def grid_latest_readings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """One current reading per (respondent, type, hour) of all parsed rows, with version counts."""
+def grid_latest_readings(spark: SparkSession, folder: str, out_dir: str | None = None,
+                         load: str = "readings") -> DataFrame:
+    """One current reading per (respondent, type, hour) of all parsed rows, with version counts.
+
+    With the ``out_dir`` of an earlier run and a new name for the ``load``, the
+    readings are merged into that run's table.
+    """
     out = out_dir or run_dir(spark, "grid_latest_readings")
     parsed = ops.parse_readings(_raw(spark, folder, "grid_readings"))
-    return current_cells(spark, parsed, f"{out}/current_cells")
+    return current_cells(spark, parsed, f"{out}/current_cells", load)
 
 
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +124,34 @@ def grid_demand_trend_fit(spark: SparkSession, folder: str, start: str = WEEK_ST
     return ops.fit_trend(profile, fits)
 
 
+def grid_area_demand_by_hour(spark: SparkSession, folder: str, areas: list[str] | None = None,
+                             start: str = WEEK_START, end: str = WEEK_END) -> DataFrame:
+    """Demand of chosen areas over one week: a row per area, a column per hour of the demand profile.
+
+    ``areas`` are area codes; by default the areas on Eastern time are taken,
+    which can be compared hour by hour.
+    """
+    known = _raw(spark, folder, "grid_areas")
+    chosen = F.col("eastern_offset_hours") == 0 if areas is None else F.col("area_code").isin(areas)
+    cube = ops.hourly_cube(_cells(spark, folder), known, "D", start, end)
+    cube = cube.join(known.where(chosen).select(F.col("area_code").alias("respondent")), "respondent", "left_semi")
+    return ops.hour_totals(cube, sorted(h for a, b in DEMAND_PERIODS.values() for h in ops.hour_range(a, b)))
+
+
+def grid_energy_balance_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Net generation against demand, with subtotals over places and times; writes the report."""
+    out = out_dir or run_dir(spark, "grid_energy_balance_report")
+    balance = ops.energy_balance(_cells(spark, folder), _raw(spark, folder, "grid_areas"))
+    return write_table(balance, f"{out}/report")
+
+
+def grid_restatement_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """How late and revised readings changed each area's daily net generation since its publication."""
+    out = out_dir or run_dir(spark, "grid_restatement_report")
+    readings = grid_readings_load_validate(spark, folder, out_dir=f"{out}/load")
+    return write_table(ops.restatements(readings.where(F.col("type") == "NG")), f"{out}/report")
+
+
 def grid_series_matrix(spark: SparkSession, folder: str, start: str | None = None,
                        end: str | None = None) -> DataFrame:
     """Daily totals laid out as one row per measure and area with one column per day."""
@@ -244,6 +282,46 @@ UNION ALL
 SELECT 'night', regr_intercept(mean_demand, ordinal), regr_slope(mean_demand, ordinal), count(*)
 FROM profile WHERE period = 'night'"""
 
+GRID_AREA_DEMAND_BY_HOUR_SQL = ("WITH " + _LATEST + ",\n" + _cube("D", "cube", False, WEEK_START, WEEK_END)
+                                + "\nSELECT respondent, " + ", ".join(
+    f"coalesce(sum(value) FILTER (WHERE hour(ts) = {h}), 0) AS h{h:02d}"
+    for h in [0, 1, 2, 3, 10, 11, 12, 13, 14, 15, 16, 17, 18, 20, 21, 22, 23]) + """
+FROM cube WHERE respondent IN (SELECT area_code FROM grid_areas WHERE eastern_offset_hours = 0) GROUP BY respondent""")
+
+GRID_ENERGY_BALANCE_REPORT_SQL = "WITH " + _LATEST + """,
+pairs AS (
+  SELECT a.area_code, a.interconnect, strftime(g.ts, '%Y-%m-%d') AS day, strftime(g.ts, '%Y-%m') AS month,
+         g.value AS ng, d.value AS d
+  FROM latest AS g JOIN latest AS d ON g.respondent = d.respondent AND g.ts = d.ts AND g.type = 'NG' AND d.type = 'D'
+  JOIN grid_areas AS a ON g.respondent = a.area_code WHERE g.value IS NOT NULL AND d.value IS NOT NULL),
+places AS (
+  SELECT 'area' AS place_level, area_code AS place, * FROM pairs
+  UNION ALL SELECT 'interconnect', interconnect, * FROM pairs UNION ALL SELECT 'all', 'all', * FROM pairs),
+times AS (
+  SELECT 'day' AS time_level, day AS period, * FROM places
+  UNION ALL SELECT 'month', month, * FROM places UNION ALL SELECT 'all', 'all', * FROM places)
+SELECT place_level, place, time_level, period, sum(ng) AS generation, sum(d) AS demand,
+       round(sum(ng) - sum(d), 3) AS balance, count(*) AS n_hours
+FROM times GROUP BY place_level, place, time_level, period"""
+
+GRID_RESTATEMENT_REPORT_SQL = "WITH " + _PARSED + """,
+ng AS (
+  SELECT *, loaded_at <= timezone('UTC', date_trunc('day', ts) + INTERVAL 53 HOUR) AS early FROM parsed
+  WHERE ts IS NOT NULL AND type = 'NG' AND respondent IN (SELECT area_code FROM grid_areas)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY respondent, ts ORDER BY loaded_at DESC, reading_id DESC) AS final_place,
+         row_number() OVER (PARTITION BY respondent, ts, early ORDER BY loaded_at DESC, reading_id DESC) AS early_place
+  FROM ng),
+hours AS (
+  SELECT respondent, ts, max(value) FILTER (WHERE final_place = 1) AS final_value,
+         max(value) FILTER (WHERE early AND early_place = 1) AS first_value
+  FROM ranked GROUP BY respondent, ts)
+SELECT respondent, CAST(ts AS DATE) AS day, coalesce(sum(first_value), 0) AS first_total,
+       coalesce(sum(final_value), 0) AS final_total,
+       round(coalesce(sum(final_value), 0) - coalesce(sum(first_value), 0), 3) AS change,
+       count(*) FILTER (WHERE first_value IS DISTINCT FROM final_value) AS n_changed
+FROM hours GROUP BY respondent, CAST(ts AS DATE)"""
+
 GRID_READINGS_QUALITY_SQL = "WITH " + _LATEST + """,
 r AS (
   SELECT respondent, type, count(*) AS n_rows, count(*) FILTER (WHERE ts IS NULL) AS n_unparsed,

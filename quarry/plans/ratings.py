@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ratings as ops
 from quarry.operators import recommend as cf
 from quarry.session import run_dir
+from quarry.sources.batches import add_batch, read_batches
 from quarry.sources.files import write_csv, write_table
 from quarry.sources.tables import load_table
 
@@ -162,32 +163,14 @@ def rating_matrix_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_rating_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Merge a batch of raw ratings into the stored rating matrix at ``store``.
+    """Merge a batch of raw ratings into the rating matrix stored at ``store`` and return the matrix.
 
-    The store holds numbered snapshots ``store/v{N}`` and a log of applied
-    batch ids ``store/applied``. A batch already in the log changes nothing;
-    otherwise its valid rows are aggregated to cells, upserted into the latest
-    snapshot (higher rating wins, row counts add up) and written as the next
-    snapshot, and the batch id is logged. Returns the current matrix.
+    Only the cells of the batch's own valid rows are written; the first batch
+    creates the store. Reading merges the batches: the higher rating wins and
+    row counts add up. A batch that was merged before changes nothing.
     """
-    from quarry.sources.files import append_table, read_table_if_exists
-
-    applied = read_table_if_exists(spark, f"{store}/applied", "batch_id string, version int")
-    versions = applied.agg(F.max("version")).first()[0] if applied is not None else None
-    current = spark.read.parquet(f"{store}/v{versions or 0}")
-    if applied is not None and applied.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return current
-    cells = ops.rating_matrix(ops.valid_ratings(batch))
-    nxt = (versions or 0) + 1
-    merged = write_table(ops.merge_matrix(current, cells), f"{store}/v{nxt}")
-    append_table(spark.createDataFrame([(batch_id, nxt)], "batch_id string, version int"),
-                 f"{store}/applied")
-    return merged
-
-
-def init_rating_store(spark: SparkSession, store: str, initial: DataFrame) -> DataFrame:
-    """Create a rating-matrix store whose first snapshot is the matrix of ``initial``."""
-    return write_table(ops.rating_matrix(ops.valid_ratings(initial)), f"{store}/v0")
+    add_batch(ops.rating_matrix(ops.valid_ratings(batch)), store, batch_id)
+    return ops.merge_matrix(read_batches(spark, store))
 
 
 # ================================================================ recommenders

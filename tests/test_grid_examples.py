@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.timeparse import parse_est_period
 from quarry.operators import grid as ops
+from quarry.plans import grid
+from quarry.session import run_dir
+from quarry.sources.tables import load_table
 
 AREAS = "area_code string, area_name string, eastern_offset_hours int, interconnect string"
 CELLS = "respondent string, type string, ts timestamp_ntz, value double"
@@ -47,6 +50,34 @@ def test_latest_reading_wins(spark):
     assert [(r.reading_id, r.value, r.n_versions) for r in rows] == [(2, None, 3)]
 
 
+def test_second_load_merges_into_current_cells(spark):
+    t0 = dt.datetime(2021, 2, 8)
+    schema = "reading_id bigint, respondent string, type string, ts timestamp_ntz, value double, loaded_at timestamp"
+    first = [(1, "AAAA", "NG", _hour(1), 1.0, t0), (2, "AAAA", "NG", _hour(2), 2.0, t0),
+             (3, "AAAA", "NG", _hour(3), 3.0, t0), (4, "AAAA", "NG", _hour(4), 4.0, t0)]
+    # A revision, a tie in loading time, a late null, an older row that changes nothing, and a new hour.
+    second = [(5, "AAAA", "NG", _hour(1), 10.0, t0 + dt.timedelta(days=1)), (6, "AAAA", "NG", _hour(2), 20.0, t0),
+              (7, "AAAA", "NG", _hour(3), None, t0 + dt.timedelta(days=1)),
+              (8, "AAAA", "NG", _hour(4), 40.0, t0 - dt.timedelta(days=1)), (9, "AAAA", "NG", _hour(5), 5.0, t0)]
+    store = f"{run_dir(spark, 'test-cells')}/cells"
+    grid.current_cells(spark, spark.createDataFrame(first, schema), store, "first")
+    for _ in range(2):
+        cells = grid.current_cells(spark, spark.createDataFrame(second, schema), store, "second")
+        got = sorted((r.ts.hour, r.value, r.reading_id, r.n_versions) for r in cells.collect())
+        assert got == [(1, 10.0, 5, 2), (2, 20.0, 6, 2), (3, None, 7, 2), (4, 4.0, 4, 2), (5, 5.0, 9, 1)]
+
+
+def test_chosen_areas_keep_their_rows(spark, small):
+    every = [r.area_code for r in load_table(spark, small, "grid_areas").collect()]
+    rows = {r.respondent: r for r in grid.grid_area_demand_by_hour(spark, small, every).collect()}
+    assert rows
+    one = min(rows)
+    assert grid.grid_area_demand_by_hour(spark, small, [one, "no such area"]).collect() == [rows[one]]
+    for r in grid.grid_demand_hour_profile(spark, small).collect():
+        total = sum(row[f"h{r.hour:02d}"] for row in rows.values())
+        assert total / len(rows) / len(rows) == pytest.approx(r.mean_demand)
+
+
 def test_daily_rollup_skips_nulls(spark):
     cube = spark.createDataFrame(
         [("A", dt.datetime(2021, 2, 7, 1), 5.0), ("A", dt.datetime(2021, 2, 7, 2), None),

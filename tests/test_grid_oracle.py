@@ -9,6 +9,7 @@ NAMES = [
     "grid_readings_load_validate", "grid_latest_readings", "grid_hourly_cube",
     "grid_local_time_alignment", "grid_daily_rollup", "grid_daily_generation_report",
     "grid_demand_hour_profile", "grid_demand_trend_fit", "grid_readings_quality",
+    "grid_area_demand_by_hour", "grid_energy_balance_report", "grid_restatement_report",
 ]
 
 

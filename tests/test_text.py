@@ -9,6 +9,9 @@ from oracle import assert_same
 from quarry.functions.stemmer import stem
 from quarry.operators import text as ops
 from quarry.plans import essays
+from quarry.plans.essays import load_profile_export
+from quarry.session import run_dir
+from quarry.sources.tables import SCHEMAS
 
 DOCS = "profile_id bigint, text string, label string"
 
@@ -130,3 +133,27 @@ def test_term_counts_against_python(spark, small):
             if doc == r.profile_id:
                 dense[index[term]] = w
         assert r.features == pytest.approx(dense, rel=1e-9, abs=1e-12)
+
+
+def test_term_shares_by_label(spark):
+    docs = spark.createDataFrame([(1, "f"), (2, "f"), (3, "m"), (4, "m"), (5, None)], "profile_id bigint, label string")
+    counts = spark.createDataFrame([(1, "tea", 9), (2, "tea", 1), (3, "tea", 1), (1, "sea", 1), (3, "sea", 2),
+                                    (5, "sea", 1), (3, "bike", 1), (4, "rare", 1)], "profile_id bigint, term string, n bigint")
+    vocab = spark.createDataFrame([("tea",), ("sea",), ("bike",)], "term string")
+    got = ops.term_shares(counts, vocab, docs, ("f", "m")).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [("bike", 0.0, 0.5, -0.5, "m", 1), ("tea", 1.0, 0.5, 0.5, "f", 2),
+                                       ("sea", 0.5, 0.5, 0.0, "both", 3)]
+    assert ops.term_shares(counts, vocab, docs.where("label = 'f'"), ("f", "m")).count() == 0
+
+
+def test_profile_export_keeps_text_and_sets_misfits_aside(spark, tmp_path):
+    # Made up for the test: texts with every sign that a reader might take for structure, and two broken records.
+    names = [c.split()[0] for c in SCHEMAS["profiles"].split(", ")]
+    text = ' a,"b"\r\nc\\ NA \n'
+    row = {"profile_id": "1", "age": "30", "essay0": '"' + text.replace('"', '""') + '"', "essay1": "null", "sex": '"f"'}
+    lines = [",".join(names), ",".join(row.get(n, "") for n in names), ",".join(["x"] + [""] * (len(names) - 1)), "3,4"]
+    (tmp_path / "export.csv").write_bytes(("\n".join(lines) + "\n").encode())
+    out = f"{run_dir(spark, 'test-export')}/load"
+    [got] = load_profile_export(spark, str(tmp_path / "export.csv"), out).collect()
+    assert (got.profile_id, got.age, got.height, got.essay0, got.essay1, got.essay2) == (1, 30, None, text, "null", "")
+    assert spark.read.parquet(f"{out}/quarantine").count() == 2
