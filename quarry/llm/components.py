@@ -24,7 +24,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _contract_larger(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour; ``links`` holds both directions."""
     return (links.where("far > near").join(_smallest_neighbours(links), "near")
-            .select(F.col("far").alias("near"), F.col("root").alias("far")).distinct())
+            .select(F.col("far").alias("near"), F.col("root").alias("far")))
 
 
 def _contract_smaller(links: DataFrame) -> DataFrame:
