@@ -99,7 +99,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int
     prior = min(max(n_toxic / n_known, 1e-4), 0.5)
     ids = docs.where(~held_out("doc_id", folds, fold) & F.col("doc_id").isNotNull()).select("doc_id", "text")
     toxic = hashed_sample(known.where("toxic = 1"), F.col("doc_id"), most_toxic, n_toxic).select("doc_id")
-    toxic = ids.join(toxic, "doc_id", "left_semi").select(F.lit(1).alias("toxic"), "text")
+    # The sample of ids has a fixed bound, so it travels to the texts, which are not shuffled.
+    toxic = ids.join(F.broadcast(toxic), "doc_id", "left_semi").select(F.lit(1).alias("toxic"), "text")
     others = hashed_sample(ids, F.col("doc_id"), most_unlabelled, ids.count()).select(F.lit(0).alias("toxic"), "text")
     sample = stored(toxic.union(others).select("toxic", distinct_words("text").alias("words")), "toxicity")
     sizes = dict(sample.groupBy("toxic").count().collect())
