@@ -15,9 +15,11 @@ a missing row, never a zero. With ``c(u, i) = rating(u, i) - mean(u)``:
 Similarities are ``(1 + cosine) / 2``. All pair work is an equi-join on the
 shared key followed by a grouped aggregate on the pair: there is no user-by-
 item or user-by-user cross product, and work grows with the sum of squared key
-degrees. Item pairs come from users, whose ratings the cleaning job bounds;
-user pairs come from books, which it does not, so that join salts hot books. Rankings round scores to 9 decimals and break ties by id, so results
-do not depend on floating-point summation order.
+degrees. Item pairs come from users, whose ratings the cleaning job bounds.
+Nothing bounds the readers of a book or how often a user or book is someone's
+neighbour, so the joins on those keys spread hot keys over several tasks.
+Rankings round scores to 9 decimals and break ties by id, so results do not
+depend on floating-point summation order.
 """
 
 from __future__ import annotations
@@ -167,11 +169,12 @@ def ubcf_predict(neighbors: DataFrame, train: DataFrame, known: DataFrame,
     Unweighted: ``mean(u) + avg c(v, i)`` over the neighbours v who rated i,
     with ``n_neighbors`` counting them. Weighted: ``mean(u) + sum s c / sum s``,
     no row when ``sum s`` is 0. Items the user has a known cell for are not
-    predicted. Predictions are not clamped to the rating scale.
+    predicted. Predictions are not clamped to the rating scale. ``neighbors`` is
+    read more than once, so pass a stored table.
     """
     nb = neighbors.select("user_id", "neighbor_id", "sim")
     rated = train.select(F.col("user_id").alias("neighbor_id"), "isbn", "centered")
-    contrib = _unseen(nb.join(rated, "neighbor_id"), known)
+    contrib = _unseen(salted_join(nb, rated, "neighbor_id", spread_by="user_id"), known)
     grouped = contrib.groupBy("user_id", "isbn").agg(
         F.avg("centered").alias("_avg"),
         F.count(F.lit(1)).alias("n_neighbors"),
@@ -185,19 +188,25 @@ def ubcf_predict(neighbors: DataFrame, train: DataFrame, known: DataFrame,
                       F.col("n_neighbors").cast("bigint"))
 
 
-def ibcf_predict(item_neighbors: DataFrame, known: DataFrame, means: DataFrame) -> DataFrame:
-    """Item-based predictions from each query user's known cells.
+def ibcf_scores(item_neighbors: DataFrame, known: DataFrame, means: DataFrame) -> DataFrame:
+    """Item-based predictions ``(user_id, isbn, prediction, support)`` from each query user's known cells.
 
     ``mean(u) + sum s(i, j) c(u, j) / sum s(i, j)`` over neighbours j of i with
-    a known cell of u; no row if there is none or the weight sum is 0.
+    a known cell of u; ``support`` is the weight sum, and there is no row where
+    it is 0. ``item_neighbors`` is read more than once, so pass a stored table.
     """
     nb = item_neighbors.select("isbn", F.col("neighbor_isbn").alias("j"), "sim")
     k = known.select("user_id", F.col("isbn").alias("j"), "centered")
-    contrib = _unseen(k.join(nb, "j"), known)
+    contrib = _unseen(salted_join(k, nb, "j", spread_by="user_id"), known)
     grouped = contrib.groupBy("user_id", "isbn").agg(
-        F.sum(F.col("sim") * F.col("centered")).alias("_ws"), F.sum("sim").alias("_w"))
-    return (grouped.where(F.abs("_w") > 1e-9).join(means, "user_id")
-            .select("user_id", "isbn", (F.col("mean") + F.col("_ws") / F.col("_w")).alias("prediction")))
+        F.sum(F.col("sim") * F.col("centered")).alias("_ws"), F.sum("sim").alias("support"))
+    return (grouped.where(F.round("support", 9) != 0).join(means, "user_id")
+            .select("user_id", "isbn", (F.col("mean") + F.col("_ws") / F.col("support")).alias("prediction"), "support"))
+
+
+def ibcf_predict(item_neighbors: DataFrame, known: DataFrame, means: DataFrame) -> DataFrame:
+    """The predictions of :func:`ibcf_scores` without their support."""
+    return ibcf_scores(item_neighbors, known, means).drop("support")
 
 
 def prediction_matrix(known: DataFrame, predictions: DataFrame) -> DataFrame:

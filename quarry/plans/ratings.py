@@ -194,16 +194,21 @@ class RecommenderInputs:
         return cf.user_neighbors(cf.user_similarity(self.known, self.train), nn)
 
     def predictions(self, model: str = "ubcf", nn: int = 25, k_items: int = 30) -> DataFrame:
-        if model == "ubcf":
-            return cf.ubcf_predict(self.user_neighbors(nn), self.train, self.known, self.means)
-        if model == "ubcf_weighted":
-            return cf.ubcf_predict(self.user_neighbors(nn), self.train, self.known, self.means,
-                                   weighted=True)
+        """The model's predictions; its neighbours are written once and read back."""
+        if model in ("ubcf", "ubcf_weighted"):
+            return cf.ubcf_predict(_kept(self.user_neighbors(nn), "user_neighbors"), self.train, self.known,
+                                   self.means, weighted=model == "ubcf_weighted")
         if model == "ibcf":
-            return cf.ibcf_predict(cf.item_similarity(self.train, k_items), self.known, self.means)
+            return cf.ibcf_predict(_kept(cf.item_similarity(self.train, k_items), "item_neighbors"), self.known,
+                                   self.means)
         raise ValueError(f"unknown model {model!r}")
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a run folder of its own and read back."""
+    return write_table(df, run_dir(df.sparkSession, name))
+
+
 def _inputs(spark: SparkSession, folder: str, out_dir: str | None = None) -> RecommenderInputs:
     """Clean matrix and its split, both written once and read back by every later step."""
     out = out_dir or run_dir(spark, "recommender_inputs")
@@ -257,7 +262,7 @@ def ubcf_member_predictions(spark: SparkSession, folder: str, user_ids: list[int
         members = train.join(ids, "user_id", "left_semi")
     sim = cf.user_similarity(members, train, exclude_self=True)
     means = cf.user_means(members)
-    return cf.ubcf_predict(cf.user_neighbors(sim, nn), train, members, means)
+    return cf.ubcf_predict(_kept(cf.user_neighbors(sim, nn), "member_neighbors"), train, members, means)
 
 
 def item_similarity(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:

@@ -173,8 +173,10 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark):
     small_rows = [(1, 10 + u, 2.0) for u in range(30)] + [(3, 99, 1.0), (None, 98, 1.0)]
     big = spark.createDataFrame(big_rows, "k int, b_id int, bv double")
     small = spark.createDataFrame(small_rows, "k int, s_id int, sv double")
-    assert [r.k for r in hot_keys(big, "k", max_keys=10, min_rows=50).collect()] == [1]
-    salted = salted_join(big, small, "k", spread_by="b_id", salts=7, max_keys=10, min_rows=50)
+    # 400 x 30 pairs in buckets of 1,000; never more buckets than rows.
+    assert [tuple(r) for r in hot_keys(big, small, "k", 1000).collect()] == [(1, 12)]
+    assert [tuple(r) for r in hot_keys(big, small, "k", 10).collect()] == [(1, 400)]
+    salted = salted_join(big, small, "k", spread_by="b_id", bucket_pairs=1000)
     plain = big.join(small, "k")
     assert salted.count() == plain.count() == 400 * 30
     assert salted.select(*plain.columns).exceptAll(plain).count() == 0
