@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.llm.components import connected_components
 from quarry.llm.frames import free_name, stored
 from quarry.llm.textarrays import ALPHANUMERIC, LOWER, find_words, majority_bits, mix, text_slices
+from quarry.operators.skew import salted_join
 
 _MARKS = "array<struct<number: int, line: bigint, s0: bigint, s1: bigint, s2: bigint, s3: bigint>>"
 _FILTER_BITS = 1 << 24
@@ -106,21 +107,63 @@ def _line_words(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
     return found.join(wanted, "line").dropDuplicates(["line"])
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of lines that share a block of their SimHash.
-
-    Among the lines of a block each is paired with the first and with the one
-    before it, which connects them all without forming every pair.
-    """
+def _blocks(lines: DataFrame) -> DataFrame:
+    """``(line, block)``: the eight numbered blocks of each line's SimHash."""
     halves = [half for k in range(4)
               for half in (F.shiftrightunsigned(f"s{k}", 32), F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)))]
-    blocks = lines.select("line", F.explode(F.array(*[h + F.lit(k << 32) for k, h in enumerate(halves)])).alias("block"))
+    return lines.select("line", F.explode(F.array(*[h + F.lit(k << 32) for k, h in enumerate(halves)])).alias("block"))
+
+
+def _candidates(blocks: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of lines in a block: each line with the first and with the one before it.
+
+    Copies with small changes are mostly linked by these few pairs already.
+    """
     order = Window.partitionBy("block").orderBy("line")
     near = blocks.select(F.col("line").alias("a"), F.lag("line").over(order).alias("previous"),
                          F.first("line").over(order).alias("first")).where("previous IS NOT NULL")
     return near.select("a", F.explode(F.array_distinct(F.array("previous", "first"))).alias("b")).distinct()
 
 
+def _apart(blocks: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``(a, b, group_a, group_b)`` of lines that share a block but are in different groups."""
+    grouped = stored(blocks.join(groups.toDF("line", "component"), "line", "left")
+                     .select("block", "line", F.coalesce("component", "line").alias("component")), "line-blocks")
+    mixed = grouped.groupBy("block").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    rest = stored(grouped.join(mixed.where("least < most").select("block"), "block"), "mixed-blocks")
+    pairs = salted_join(rest.toDF("block", "a", "group_a"), rest.toDF("block", "b", "group_b"), "block", "a")
+    return pairs.where("group_a < group_b").select("a", "b", "group_a", "group_b").distinct()
+
+
+def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose lines differ in at most ``1 - similarity`` of the longer one's words."""
+    both = (pairs.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
+            .withColumn("most", F.floor((1 - similarity) * F.greatest(F.length("left"), F.length("right")) + 1e-9)))
+    return both.where(F.abs(F.length("left") - F.length("right")) <= F.col("most")).where(
+        F.expr("levenshtein(left, right, cast(most AS int)) >= 0")).select(*pairs.columns)
+
+
+def _line_groups(docs: DataFrame, text_col: str, distinct: DataFrame, similarity: float) -> DataFrame:
+    """``(line, component)`` for the lines that have a similar one among those they share a block with.
+
+    A first pass links each line to one or two of its block. A second compares
+    what these links left apart, so every pair in a block is either compared
+    or already in one group.
+    """
+    pairs = stored(_candidates(_blocks(distinct)), "line-pairs")
+    wanted = stored(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "wanted-lines")
+    words = stored(_line_words(docs, text_col, wanted), "line-words")
+    groups = stored(connected_components(_similar(pairs, words, similarity)), "line-groups")
+    apart = _apart(_blocks(distinct.join(wanted, "line", "left_semi")), groups)
+    joined = connected_components(_similar(apart, words, similarity).select(F.col("group_a").alias("a"),
+                                                                            F.col("group_b").alias("b")))
+    joined = stored(joined.toDF("component", "joined"), "joined-groups")
+    # A line without a group so far stands for itself in ``joined``.
+    alone = joined.join(groups, joined.component == groups.node, "left_anti")
+    return (groups.join(joined, "component", "left").select(F.col("node").alias("line"), F.coalesce("joined", "component"))
+            .union(alone).toDF("line", "component"))
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """A 64-bit name of a row's id and text; rows that repeat both count as one document."""
     return F.xxhash64(id_col, text_col)
@@ -142,15 +185,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
                    .select("id", "document", "m.*"), "lines")
     distinct = stored(lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n"),
                                                 *[F.first(f"s{k}").alias(f"s{k}") for k in range(4)]), "distinct-lines")
-    pairs = stored(_candidates(distinct), "line-pairs")
-    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    words = stored(_line_words(docs, text_col, stored(wanted, "wanted-lines")), "line-words")
-    both = (pairs.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
-            .withColumn("most", F.floor((1 - similarity) * F.greatest(F.length("left"), F.length("right")) + 1e-9)))
-    near = both.where(F.abs(F.length("left") - F.length("right")) <= F.col("most")).where(
-        F.expr("levenshtein(left, right, cast(most AS int)) >= 0"))
-    groups = connected_components(near.select("a", "b"))
-    grouped = distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").where("n > 1 OR component IS NOT NULL")
+    groups = _line_groups(docs, text_col, distinct, similarity)
+    grouped = distinct.join(groups, "line", "left").where("n > 1 OR component IS NOT NULL")
     grouped = grouped.select("line", F.coalesce("component", "line").alias("component"), "place")
     kept = grouped.groupBy("component").agg(F.min("place").alias("kept"))
     kept = grouped.join(kept, "component").select("line", "kept.document", "kept.number")

@@ -129,6 +129,13 @@ def test_repeated_lines(spark, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_lines_of_a_block_are_compared_across_groups(spark):
+    blocks = spark.createDataFrame([(1, 9), (2, 9), (3, 9), (4, 9), (4, 8), (5, 8), (6, 7), (7, 7)], "line long, block long")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (6, 6), (7, 6)], "node long, component long")
+    found = sorted(tuple(r) for r in lines._apart(blocks, groups).collect())
+    assert found == [(1, 3, 1, 3), (1, 4, 1, 4), (2, 3, 1, 3), (2, 4, 1, 4), (3, 4, 3, 4), (4, 5, 4, 5)]
+
+
 def test_connected_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
