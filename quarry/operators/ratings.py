@@ -176,6 +176,40 @@ def dedupe_items(books: DataFrame, keys: tuple[str, ...] = EDITION_KEYS,
     return grouped.select("r.*", F.col("n_editions").cast("bigint"))
 
 
+def isbn_body(isbn: Column) -> Column:
+    """The nine digits that identify a book in an isbn, however it was typed; null if there are none.
+
+    Separators, letter case, the letter O for a zero, the prefix 978 of the
+    long form and the check character do not matter.
+    """
+    plain = F.translate(F.upper(F.regexp_replace(isbn, "[^A-Za-z0-9]", "")), "O", "0")
+    short = F.when((F.length(plain) == 13) & plain.startswith("978"), F.substring(plain, 4, 10)).otherwise(plain)
+    return F.when(short.rlike(r"^[0-9]{9}.?\z"), F.substring(short, 1, 9))
+
+
+def resolve_isbns(ratings: DataFrame, books: DataFrame) -> DataFrame:
+    """``(isbn, match, book_isbn, n_rows)`` for every distinct rated isbn, a null one included.
+
+    ``match`` is 'exact' for a catalogued isbn, 'repaired' if a catalogued one
+    has the same body (the smallest such), else 'unmatched'. ``book_isbn`` is
+    the edition that :func:`dedupe_items` keeps for the matched book, or the
+    matched isbn itself if its catalogue row is incomplete.
+    """
+    books = books.where(F.col("isbn").isNotNull())
+    kept = dedupe_items(books).select(F.col("isbn").alias("kept"), *EDITION_KEYS)
+    catalogue = (books.join(kept, list(EDITION_KEYS), "left").groupBy("isbn")
+                 .agg(F.min(F.coalesce("kept", "isbn")).alias("exact")))
+    mended = (catalogue.withColumn("body", isbn_body(F.col("isbn"))).where(F.col("body").isNotNull())
+              .groupBy("body").agg(F.min(F.struct("isbn", "exact")).alias("book")).select("body", "book.exact")
+              .withColumnRenamed("exact", "repaired"))
+    # An isbn without a body joins under its own text, which is no body, so such rows do not meet in one task.
+    typed = key_counts(ratings, "isbn", "n_rows").withColumn("body", F.coalesce(isbn_body(F.col("isbn")), "isbn"))
+    match = (F.when(F.col("exact").isNotNull(), "exact").when(F.col("repaired").isNotNull(), "repaired")
+             .otherwise("unmatched"))
+    return (typed.join(catalogue, "isbn", "left").join(mended, "body", "left")
+            .select("isbn", match.alias("match"), F.coalesce("exact", "repaired").alias("book_isbn"), "n_rows"))
+
+
 def referenced(dim: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Dimension rows with at least one fact row; distinct keys are found first."""
     return dim.join(facts.select(key).distinct(), key, "left_semi")

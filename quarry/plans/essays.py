@@ -24,21 +24,23 @@ from pyspark.sql import functions as F
 from quarry.operators import learn
 from quarry.operators import text as ops
 from quarry.session import run_dir
-from quarry.sources.files import write_table
+from quarry.sources.files import write_checked, write_table
 from quarry.sources.tables import SCHEMAS, load_table, spread
 
 KMEANS_KS = (2, 3, 4, 10)
 CLASSES = ("f", "m")
+ARTIFACTS = ("vocabulary", "weights", "folds", "predictions", "reweighted", "pca", "clusters")
 
 
 class EssayJob:
     """The essay chain over one profiles table, writing into one run folder."""
 
     def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None,
-                 min_df: float = 0.2, min_tf: float = 0.2, write: bool = True):
+                 min_df: float = 0.2, min_tf: float = 0.2, write: bool = True, check: bool = False):
         self.spark, self.folder = spark, folder
         self.min_df, self.min_tf = min_df, min_tf
-        self.write = write
+        self.write, self.check = write, check
+        self.artifact_rows: dict[str, int] = {}
         self._out = out_dir
 
     @property
@@ -48,6 +50,9 @@ class EssayJob:
         return self._out
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if self.check and name in ARTIFACTS:
+            table, self.artifact_rows[name] = write_checked(df, f"{self.out}/{name}")
+            return table
         return write_table(df, f"{self.out}/{name}") if self.write else df
 
     # -------------------------------------------------------- features
@@ -269,17 +274,12 @@ def essay_kmeans_sweep(spark: SparkSession, folder: str, out_dir: str | None = N
 def profile_artifacts_save(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run the text jobs, write every table and model, and check each table reads back whole."""
     out = out_dir or run_dir(spark, "profile_artifacts_save")
-    job = EssayJob(spark, folder, out)
+    job = EssayJob(spark, folder, out, check=True)
+    # Each table is written and checked when it is first asked for.
     tables = {"vocabulary": job.vocabulary, "weights": job.weights, "folds": job.folds,
               "predictions": job.tree.held_out, "reweighted": job.reweighted_default,
               "pca": job.pca, "clusters": job.clusters}
-    rows = []
-    for name, df in tables.items():
-        back = spark.read.parquet(f"{out}/{name}")
-        n = back.count()
-        if n != df.count() or back.exceptAll(df).limit(1).count() or df.exceptAll(back).limit(1).count():
-            raise RuntimeError(f"artifact {name} does not read back as written")
-        rows.append((name, "table", n))
+    rows = [(name, "table", job.artifact_rows[name]) for name in tables]
     from pyspark.ml.classification import DecisionTreeClassificationModel
     loaded = DecisionTreeClassificationModel.load(f"{out}/tree_model")
     if loaded.toDebugString != job.tree.model.toDebugString:
@@ -288,6 +288,37 @@ def profile_artifacts_save(spark: SparkSession, folder: str, out_dir: str | None
     return spark.createDataFrame(rows, "name string, kind string, rows bigint")
 
 
+def describe_clusters(profiles: DataFrame, store: str) -> DataFrame:
+    """Size, share of women and mean term weights of the clusters that a text run saved in ``store``.
+
+    One row for each k, cluster and term. ``excess`` is the cluster's mean
+    weight minus that of all documents, and ``rank`` orders a cluster's terms
+    by it, the most typical first.
+    """
+    spark = profiles.sparkSession
+    clusters = spark.read.parquet(f"{store}/clusters").select("profile_id", "k", "cluster")
+    weights = spark.read.parquet(f"{store}/reweighted").select("profile_id", "term", "weight")
+    sizes = (clusters.join(profiles.select("profile_id", "sex"), "profile_id").groupBy("k", "cluster")
+             .agg(F.count(F.lit(1)).alias("n_docs"),
+                  F.avg(F.when(F.col("sex") == "f", 1.0).otherwise(0.0)).alias("share_f")))
+    sums = clusters.join(weights, "profile_id").groupBy("k", "cluster", "term").agg(F.sum("weight").alias("total"))
+    overall = (sums.groupBy("k", "term").agg(F.sum("total").alias("all_total"))
+               .join(sizes.groupBy("k").agg(F.sum("n_docs").alias("all_docs")), "k"))
+    mean = F.coalesce("total", F.lit(0.0)) / F.col("n_docs")
+    rows = (sizes.join(overall, "k").join(sums, ["k", "cluster", "term"], "left")
+            .select("k", "cluster", "term", "n_docs", "share_f", mean.alias("mean_weight"),
+                    (mean - F.col("all_total") / F.col("all_docs")).alias("excess")))
+    order = Window.partitionBy("k", "cluster").orderBy(F.desc(F.round("excess", 9)), "term")
+    return rows.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def essay_cluster_profiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Save a text run, then describe its clusters from the saved tables so that they can be named."""
+    out = out_dir or run_dir(spark, "essay_cluster_profiles")
+    profile_artifacts_save(spark, folder, out)
+    return describe_clusters(load_table(spark, folder, "profiles"), out)
+
+
 def profiles_raw_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Profiles with a usable label (f or m after trim and lower-case), null essays as "".
 

@@ -328,9 +328,13 @@ def error_histogram_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def model_error_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user RMSE of both models side by side, users scored by either."""
     inp = _inputs(spark, folder)
-    a = cf.accuracy_by_user(inp.predictions("ubcf"), inp.unknown).select("user_id", F.col("rmse").alias("rmse_ubcf"))
-    b = cf.accuracy_by_user(inp.predictions("ibcf"), inp.unknown).select("user_id", F.col("rmse").alias("rmse_ibcf"))
-    return a.join(b, "user_id", "full_outer")
+    return compare_errors(*[cf.accuracy_by_user(inp.predictions(m), inp.unknown) for m in ("ubcf", "ibcf")])
+
+
+def compare_errors(ubcf: DataFrame, ibcf: DataFrame) -> DataFrame:
+    """Per-user RMSE of two error tables side by side."""
+    return (ubcf.select("user_id", F.col("rmse").alias("rmse_ubcf"))
+            .join(ibcf.select("user_id", F.col("rmse").alias("rmse_ibcf")), "user_id", "full_outer"))
 
 
 def recommend_top_n(spark: SparkSession, folder: str, model: str = "ubcf", n: int = 10) -> DataFrame:
@@ -379,7 +383,7 @@ popular AS (SELECT isbn FROM valid GROUP BY isbn HAVING count(*) > 30),
 dense AS (SELECT * FROM valid WHERE user_id IN (SELECT user_id FROM band)
                                AND isbn IN (SELECT isbn FROM popular))"""
 
-_CLEAN = _VALID + ",\n" + _DEDUPE + ",\n" + _DENSE + """,
+CLEAN_SQL = _VALID + ",\n" + _DEDUPE + ",\n" + _DENSE + """,
 clean AS (
   SELECT user_id, isbn, CAST(max(book_rating) AS INTEGER) AS rating FROM dense
   WHERE user_id IN (SELECT user_id FROM readers WHERE user_id IN (SELECT user_id FROM book_ratings))
@@ -402,9 +406,9 @@ RATING_MATRIX_SQL = "WITH " + _VALID + """
 SELECT user_id, isbn, CAST(max(book_rating) AS INTEGER) AS rating, count(*) AS n_rows
 FROM valid GROUP BY user_id, isbn"""
 
-RATINGS_CLEANING_JOB_SQL = "WITH " + _CLEAN + "\nSELECT * FROM clean"
+RATINGS_CLEANING_JOB_SQL = "WITH " + CLEAN_SQL + "\nSELECT * FROM clean"
 
-RATING_MATRIX_STATS_SQL = "WITH " + _CLEAN + """,
+RATING_MATRIX_STATS_SQL = "WITH " + CLEAN_SQL + """,
 stages AS (
   SELECT 'valid' AS stage, user_id, isbn FROM valid
   UNION ALL SELECT 'dense', user_id, isbn FROM dense
@@ -454,7 +458,7 @@ def _h(text: str) -> str:
     return f"CAST(('0x' || substr(md5({text}), 1, 8)) AS BIGINT)"
 
 
-_SPLIT = _CLEAN + f""",
+_SPLIT = CLEAN_SQL + f""",
 hashed AS (
   SELECT user_id, isbn, rating,
          {_h("'0:' || CAST(user_id AS VARCHAR) || ':' || isbn")} AS h,
@@ -521,6 +525,11 @@ ibcf AS (
   WHERE abs(g.w) > 1e-9)"""
 
 
+def split_sql(fold: int) -> str:
+    """The steps up to both models' predictions, with the hidden cells of another fold."""
+    return _SPLIT.replace("bucket = 0 ", f"bucket = {fold} ")
+
+
 def _errors(model: str) -> str:
     return f"""
 SELECT p.user_id, sqrt(avg((p.prediction - u.rating) * (p.prediction - u.rating))) AS rmse,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -20,6 +21,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def write_checked(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` like :func:`write_table` and fail unless it reads back whole.
+
+    The rows are counted and summed up by their hashes while they are written,
+    and again from the written files. Returns the table and its row count.
+    """
+    source = Observation()
+    measures = [F.count(F.lit(1)).alias("rows"),
+                F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("checksum")]
+    table = write_table(df.observe(source, *measures), path)
+    found = table.agg(*measures).first().asDict()
+    if table.dtypes != df.dtypes or found != source.get:
+        raise RuntimeError(f"{path} does not read back as written: {found}, not {source.get}")
+    return table, found["rows"]
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table, creating it if needed."""
     df.write.mode("append").parquet(path)
