@@ -1,9 +1,10 @@
 """Removing repeated lines, exact and slightly changed ones, across all documents.
 
-Every line gets a SimHash of its words. Lines that agree in one of eight blocks
-of it (as any two within seven bits must) are candidates, and the edit distance
-between their word sequences confirms them. Confirmed links join lines into
-groups, of which the first occurrence stays.
+Similar lines keep most of their pairs of neighbouring words, so they share one
+of their rarest pairs: an edit breaks two pairs at most, and each line names one
+pair more than the allowed edits can break. Lines that name the same pair are
+candidates, and the edit distance between their word sequences confirms them.
+Confirmed links join lines into groups, of which the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.frames import free_name, stored
-from quarry.llm.textarrays import ALPHANUMERIC, LOWER, find_words, majority_bits, mix, text_slices
+from quarry.llm.frames import free_name, free_shuffles, stored
+from quarry.llm.textarrays import ALPHANUMERIC, LOWER, find_words, mix, ranges, text_slices, word_slices
 from quarry.operators.skew import salted_join
 
-_MARKS = "array<struct<number: int, line: bigint, s0: bigint, s1: bigint, s2: bigint, s3: bigint>>"
+_MARKS = "array<struct<number: int, line: bigint, size: bigint, s0: bigint, s1: bigint, s2: bigint, s3: bigint>>"
+_SKETCH = ["size", "s0", "s1", "s2", "s3"]
 _FILTER_BITS = 1 << 24
+_RANKS = 1 << 20
+_BUCKET_WORDS = 1_000_000
 
 
 def _split_lines(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -48,22 +52,26 @@ def _structs(sizes: list[np.ndarray], columns: dict[str, pa.Array]) -> pa.Array:
 
 
 def _line_marks():
-    """For each line with words: its number, a hash of its words, and a SimHash of 256 bits of its distinct words."""
+    """For each line with words: its number, a hash and the number of its words, and a sketch of 256 bits.
+
+    Each word flips one bit of the sketch, so an edit changes two bits at most.
+    """
     @F.arrow_udf(_MARKS)
     def marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sizes, columns = [], [[np.zeros(0, np.int64)] * 6]
+            sizes, columns = [], [[np.zeros(0, np.int64)] * 7]
             for text, offsets in text_slices(texts):
                 hashes, n, doc, number, line = _split_lines(text, offsets)
-                own = np.repeat(np.arange(len(n), dtype=np.uint64), n)
-                once = np.sort(np.unique(mix(hashes + own * np.uint64(0xD1B54A32D192ED03)), return_index=True)[1])
-                n_distinct, full = np.bincount(own[once].astype(np.int64), minlength=len(n)), n > 0
-                prints = [majority_bits(mix(hashes[once] + np.uint64(k)), n_distinct)[full] for k in range(1, 5)]
+                full = n > 0
+                first = (np.cumsum(n) - n)[full]
+                bit, part = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(3)
+                sketch = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), first) if len(first)
+                          else np.zeros(0, np.uint64) for k in range(4)]
                 sizes.append(_rows(doc[full], len(offsets) - 1))
-                columns.append([number[full], line[full].view(np.int64), *[p.view(np.int64) for p in prints]])
+                columns.append([number[full], line[full].view(np.int64), n[full], *[s.view(np.int64) for s in sketch]])
             number, *others = (np.concatenate(c) for c in zip(*columns))
             yield _structs(sizes, {"number": pa.array(number, pa.int32())} | {
-                name: pa.array(c, pa.int64()) for name, c in zip(["line", "s0", "s1", "s2", "s3"], others)})
+                name: pa.array(c, pa.int64()) for name, c in zip(["line", *_SKETCH], others)})
     return marks
 
 
@@ -107,11 +115,100 @@ def _line_words(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
     return found.join(wanted, "line").dropDuplicates(["line"])
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """``(line, block)``: the eight numbered blocks of each line's SimHash."""
-    halves = [half for k in range(4)
-              for half in (F.shiftrightunsigned(f"s{k}", 32), F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)))]
-    return lines.select("line", F.explode(F.array(*[h + F.lit(k << 32) for k, h in enumerate(halves)])).alias("block"))
+def _word_ranks(docs: DataFrame, text_col: str) -> np.ndarray:
+    """How common the words of each hash bucket are in some of the texts, on a logarithmic scale.
+
+    The ranks only decide which pairs of words are tried first. Any ranks find
+    the same similar lines; good ones make fewer other lines meet.
+    """
+    some = docs.select(F.substring(text_col, 1, 2000).alias("text")).limit(20_000).toArrow()["text"].combine_chunks()
+    counts = np.ones(_RANKS)
+    for part in word_slices(some, ALPHANUMERIC):
+        counts += np.bincount((part.hashes() & np.uint64(_RANKS - 1)).astype(np.int64), minlength=_RANKS)
+    return 16 * np.log2(counts)
+
+
+def _rare_pairs(hashes: np.ndarray, n: np.ndarray, ranks: np.ndarray,
+                similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the rarest word pairs of each line, and how many each line has; ``n`` has no zeros.
+
+    The line's borders count as words. Codes are in the order of the ranks, the
+    same for all lines, so the rarest pair that two lines share is among the
+    first of both: at most two pairs for each allowed edit come before it.
+    Below a similarity of one half no pair need remain, and single words serve.
+    """
+    broken = 2 if similarity >= 0.5 else 1
+    first = np.cumsum(n + 1) - n - 1
+    left, right = np.zeros((2, n.sum() + len(n)), np.uint64)
+    rank = np.zeros(len(left))
+    has_left, has_right = np.ones((2, len(left)), bool)
+    has_left[first] = has_right[first + n] = False
+    common = ranks[(hashes & np.uint64(_RANKS - 1)).astype(np.int64)]
+    right[has_right] = hashes
+    rank[has_right] = common
+    rank[~has_right] = ranks.max()
+    if broken == 2:
+        left[has_left] = hashes
+        rank[has_left] += common
+        rank[~has_left] += ranks.max()
+    codes = rank.astype(np.uint64) << np.uint64(52) | mix(left * np.uint64(31) + mix(right)) >> np.uint64(12)
+    order = np.argsort(codes)
+    order = order[np.argsort(np.repeat(np.arange(len(n)), n + 1)[order], kind="stable")]
+    wanted = np.minimum(np.floor(broken * (1 - similarity) * n + 1e-6).astype(np.int64), n) + 1
+    return codes[order[ranges(first, first + wanted)]], wanted
+
+
+def _blocks(docs: DataFrame, text_col: str, n_words: int, similarity: float) -> DataFrame:
+    """``(line, block)``: the rare word pairs of each line that another line has among its own too.
+
+    Most pairs belong to one line only. They travel as packed arrays, in
+    buckets whose number grows with the words, and end there.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(_word_ranks(docs, text_col))
+    buckets = 1 + n_words // _BUCKET_WORDS
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((2, 0), np.uint64)]
+            for text, offsets in text_slices(batch["text"]):
+                hashes, n, _, _, line = _split_lines(text, offsets)
+                once = np.zeros(len(n), bool)
+                once[np.unique(line, return_index=True)[1]] = True
+                once &= n > 0
+                codes, sizes = _rare_pairs(hashes[np.repeat(once, n)], n[once], ranks.value, similarity)
+                found.append(np.stack([codes, np.repeat(line[once], sizes)]))
+            rows = np.concatenate(found, axis=1)
+            bucket = (rows[0] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            names, starts = np.unique(bucket[order], return_index=True)
+            parts = np.split(rows[:, order], starts[1:], axis=1) if len(names) else []
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(names.astype(np.int64), pa.int64()),
+                                              "codes": pa.array([p[0].tobytes() for p in parts], pa.binary()),
+                                              "lines": pa.array([p[1].tobytes() for p in parts], pa.binary())})
+
+    def shared(packs: pa.Table) -> pa.Table:
+        code, line = (np.frombuffer(b"".join(packs[c].to_pylist()), np.int64) for c in ("codes", "lines"))
+        order = np.lexsort([line, code])
+        code, line = code[order], line[order]
+        new = np.append(True, (code[1:] != code[:-1]) | (line[1:] != line[:-1]))
+        code, line = code[new], line[new]
+        same = code[1:] == code[:-1]
+        kept = np.append(same, False) | np.append(False, same)
+        return pa.table({"line": line[kept], "block": code[kept]})
+
+    packs = docs.select(F.col(text_col).alias("text")).mapInArrow(pack, "bucket long, codes binary, lines binary")
+    return packs.groupBy("bucket").applyInArrow(shared, "line long, block long")
+
+
+def _with_partners(blocks: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``blocks`` whose line has another in its block that size and sketch allow to be similar."""
+    lines = stored(blocks.join(distinct.select("line", *_SKETCH), "line"), "sketched-lines")
+    others = lines.select(*[F.col(c).alias(f"other_{c}") for c in lines.columns])
+    most = F.floor((1 - similarity) * F.greatest("size", "other_size") + 1e-9)
+    changed = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(f"other_{s}"))) for s in _SKETCH[1:])
+    near = (F.abs(F.col("size") - F.col("other_size")) <= most) & (changed <= 2 * most)
+    return lines.join(others, (F.col("block") == F.col("other_block")) & (F.col("line") != F.col("other_line")) & near,
+                      "left_semi").select("line", "block")
 
 
 def _candidates(blocks: DataFrame) -> DataFrame:
@@ -144,17 +241,22 @@ def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame
 
 
 def _line_groups(docs: DataFrame, text_col: str, distinct: DataFrame, similarity: float) -> DataFrame:
-    """``(line, component)`` for the lines that have a similar one among those they share a block with.
+    """``(line, component)`` for the lines that have a similar one.
 
     A first pass links each line to one or two of its block. A second compares
     what these links left apart, so every pair in a block is either compared
     or already in one group.
     """
-    pairs = stored(_candidates(_blocks(distinct)), "line-pairs")
+    n_words = distinct.agg(F.sum("size")).first()[0] or 0
+    free_shuffles(docs)
+    shared = stored(_blocks(docs, text_col, n_words, similarity), "shared-pairs")
+    free_shuffles(docs)
+    blocks = stored(_with_partners(shared, distinct, similarity), "blocks")
+    pairs = stored(_candidates(blocks), "line-pairs")
     wanted = stored(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "wanted-lines")
     words = stored(_line_words(docs, text_col, wanted), "line-words")
     groups = stored(connected_components(_similar(pairs, words, similarity)), "line-groups")
-    apart = _apart(_blocks(distinct.join(wanted, "line", "left_semi")), groups)
+    apart = _apart(blocks, groups)
     joined = connected_components(_similar(apart, words, similarity).select(F.col("group_a").alias("a"),
                                                                             F.col("group_b").alias("b")))
     joined = stored(joined.toDF("component", "joined"), "joined-groups")
@@ -184,7 +286,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     lines = stored(docs.select(F.col(id_col).alias("id"), document, F.explode(_line_marks()(F.col(text_col))).alias("m"))
                    .select("id", "document", "m.*"), "lines")
     distinct = stored(lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n"),
-                                                *[F.first(f"s{k}").alias(f"s{k}") for k in range(4)]), "distinct-lines")
+                                                *[F.first(s).alias(s) for s in _SKETCH]), "distinct-lines")
     groups = _line_groups(docs, text_col, distinct, similarity)
     grouped = distinct.join(groups, "line", "left").where("n > 1 OR component IS NOT NULL")
     grouped = grouped.select("line", F.coalesce("component", "line").alias("component"), "place")

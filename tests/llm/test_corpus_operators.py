@@ -129,6 +129,24 @@ def test_repeated_lines(spark, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_similar_lines_are_found_whatever_the_place_of_the_edits(spark):
+    # Made-up lines: each pair is one line and a copy with as many edits as the similarity allows.
+    rng = random.Random(5)
+    rows, wanted = [], {}
+    for k in range(300):
+        n = rng.choice([5, 9, 10, 14, 20, 33, 60, 150])
+        words = [f"w{rng.randrange(3000)}" for _ in range(n)]
+        copy = list(words)
+        for j, at in enumerate(rng.sample(range(n), max(1, int(n * rng.choice([0.05, 0.1, 0.2]))))):
+            copy[at] = f"new{k}x{j}"
+        if k % 3 == 0 and n > 5:
+            copy = words[int(n * 0.2):]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(copy))]
+        wanted |= {2 * k: [], 2 * k + 1: [0]}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.removed_lines for r in lines.repeated_line_report(docs).collect()} == wanted
+
+
 def test_lines_of_a_block_are_compared_across_groups(spark):
     blocks = spark.createDataFrame([(1, 9), (2, 9), (3, 9), (4, 9), (4, 8), (5, 8), (6, 7), (7, 7)], "line long, block long")
     groups = spark.createDataFrame([(1, 1), (2, 1), (6, 6), (7, 6)], "node long, component long")
