@@ -3,12 +3,14 @@
 The model first guesses the class of the next word from the class of the word
 before, then the word from its class. Exchange clustering finds the classes:
 each word moves to the class where it makes the corpus most likely, until few
-words move. Frequent words are clustered one by one; all others are clustered in
-groups that share their last two bytes, so every word, seen or not, has a class.
+words move. The most frequent words start it on one machine, with all others in
+groups that share their last two bytes. Sweeps over the whole corpus then move
+every word seen at least ``LEAST`` times on its own. Rarer and unseen words have
+the class of their group, so every word has a class.
 
-Word counts cover the whole training part and stay distributed. Only the most
-frequent words, a fixed number, are sent to the tasks; counts of other words
-are joined.
+Word counts cover the whole training part and stay distributed. Words seen at
+least ``LEAST`` times are sent to the tasks, about 20 bytes each; counts of rarer
+words are joined.
 """
 
 from __future__ import annotations
@@ -21,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import held_out, stored
+from quarry.llm.frames import free_shuffles, held_out, stored
 from quarry.llm.textarrays import NOT_SPACE, Words, word_slices
 
-FREQUENT = 1 << 17  # words whose counts are sent to every task
-SINGLE = 768  # words clustered one by one
+LEAST = 10  # occurrences from which a word has a class of its own choice
+SINGLE = 768  # words that start the clustering
 GROUPS = 256  # groups of other words
+BUCKET = 20_000  # words that one task moves at a time
 END = np.uint64(0)  # the token after the last word; no word has this hash
 
 
@@ -64,7 +67,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class ClassModel:
-    """Counts of the frequent words (sorted hashes), the type of each, and the class of each type."""
+    """Counts of the words seen often enough (sorted hashes), the type of each, and the class of each type."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -74,11 +77,10 @@ class ClassModel:
     emission: np.ndarray
 
     def look_up(self, hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 if not frequent) and type of each token."""
+        """Count (0 if too rare) and type of each token; the groups' types follow those of the words."""
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[at] == hashes
-        return np.where(known, self.counts[at], 0), np.where(known & (self.types[at] >= 0), self.types[at],
-                                                             SINGLE + groups)
+        return np.where(known, self.counts[at], 0), np.where(known, self.types[at], len(self.words) + groups)
 
 
 def exchange_clusters(pairs: np.ndarray, n_classes: int = 64, sweeps: int = 12) -> np.ndarray:
@@ -124,48 +126,124 @@ def exchange_clusters(pairs: np.ndarray, n_classes: int = 64, sweeps: int = 12)
     return classes
 
 
-def train_class_model(docs: DataFrame, counts: DataFrame, n_classes: int = 64) -> ClassModel:
-    """Cluster the word types of ``docs`` and estimate class transitions and emissions."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    types = np.where(np.arange(len(words)) < SINGLE, np.arange(len(words)), -1)
-    single = words[:SINGLE]
-    order = np.argsort(words)
-    nothing = np.zeros(0)
-    model = ClassModel(words[order], n[order], types[order], nothing, nothing, nothing)
-    n_types = SINGLE + GROUPS
+def _typed_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """The types of all tokens, in order, as packed arrays of whole texts."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n_types * n_types, np.int64)
+    def types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in word_slices(batch["text"], NOT_SPACE):
                 hashes, group, _ = _tokens(part)
-                kind = shared.value.look_up(hashes, group)[1]
+                kinds = shared.value.look_up(hashes, group)[1].astype(np.int32)
+                yield pa.RecordBatch.from_pydict({"types": pa.array([kinds.tobytes()], pa.binary())})
+
+    return stored(docs.select("text").mapInArrow(types, "types binary"), "typed-texts")
+
+
+def _pair_counts(typed: DataFrame, kinds: np.ndarray, end: int, n: int) -> np.ndarray:
+    """How often each of ``n`` kinds follows each, where type t is of kind ``kinds[t]``."""
+    shared = typed.sparkSession.sparkContext.broadcast(kinds)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n * n, np.int64)
+        for batch in batches:
+            for types in batch["types"]:
                 # Texts follow each other, so the token before a text's first word is an end.
-                end = shared.value.look_up(np.array([END]), np.zeros(1, np.int64))[1]
-                pair, times = np.unique(np.concatenate([end, kind[:-1]]) * n_types + kind, return_counts=True)
-                total[pair] += times
+                kind = shared.value[np.frombuffer(types.as_buffer(), np.int32)]
+                total += np.bincount(np.append(shared.value[end], kind[:-1]) * n + kind, minlength=n * n)
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"pair": pair, "n": total[pair]})
 
-    found = (docs.select("text").mapInArrow(bigrams, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .toArrow())
-    pairs = np.zeros(n_types * n_types)
+    found = typed.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(n * n)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(n_types, n_types)
-    model.classes = exchange_clusters(pairs, n_classes)
-    member = np.eye(n_classes)[model.classes]
-    joint = member.T @ pairs @ member
+    return pairs.reshape(n, n)
+
+
+def _moved(typed: DataFrame, classes: np.ndarray, joint: np.ndarray, end: int) -> np.ndarray:
+    """``classes`` after every word but the first ``SINGLE`` chose the class that suits its neighbours' classes best.
+
+    All words choose at once, against the same class transitions ``joint``.
+    """
+    n, n_words = len(joint), len(classes) - GROUPS
+    buckets = 1 + n_words // BUCKET
+    shared = typed.sparkSession.sparkContext.broadcast(classes)
+    follow = np.log(joint + 1)
+    rows, columns = np.log(joint.sum(1) + n), np.log(joint.sum(0) + n)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [np.zeros(0, np.int64)]
+            for types in batch["types"]:
+                word = np.frombuffer(types.as_buffer(), np.int32).astype(np.int64)
+                kind = shared.value[word]
+                free = (word >= SINGLE) & (word < n_words)
+                place = (word % buckets * BUCKET * 2 + word // buckets) * 2 * n
+                before = np.append(shared.value[end], kind[:-1])
+                keys += [(place[:-1] + kind[1:])[free[:-1]], (place + n + before)[free]]
+            key, times = np.unique(np.concatenate(keys), return_counts=True)
+            cuts = np.searchsorted(key, np.arange(buckets + 1) * BUCKET * 4 * n)
+            spans = [(b, slice(cuts[b], cuts[b + 1])) for b in range(buckets) if cuts[b] < cuts[b + 1]]
+            places = [(key[s] - b * BUCKET * 4 * n).astype(np.int32).tobytes() for b, s in spans]
+            yield pa.RecordBatch.from_pydict({
+                "bucket": pa.array([b for b, _ in spans], pa.int64()),
+                "places": pa.array(places, pa.binary()),
+                "times": pa.array([times[s].astype(np.int32).tobytes() for _, s in spans], pa.binary())})
+
+    def choose(packs: pa.Table) -> pa.Table:
+        place, times = (np.frombuffer(b"".join(packs[c].to_pylist()), np.int32) for c in ("places", "times"))
+        size = int(place.max()) // (2 * n) + 1
+        near = np.bincount(place, times, size * 2 * n).reshape(size, 2 * n)
+        after, before = near[:, :n], near[:, n:]
+        fit = after @ follow.T + before @ follow - np.outer(after.sum(1), rows) - np.outer(before.sum(1), columns)
+        seen = np.flatnonzero(near.any(1))
+        return pa.table({"word": seen * buckets + packs["bucket"][0].as_py(), "class": fit.argmax(1)[seen]})
+
+    found = (typed.mapInArrow(neighbours, "bucket long, places binary, times binary")
+             .groupBy("bucket").applyInArrow(choose, "word long, class long").toArrow())
+    out = classes.copy()
+    out[found["word"].to_numpy()] = found["class"].to_numpy()
+    return out
+
+
+def _likelihood(joint: np.ndarray) -> float:
+    """The part of the corpus's log likelihood that depends on the classes."""
+    plogp = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    return plogp(joint) - plogp(joint.sum(0)) - plogp(joint.sum(1))
+
+
+def train_class_model(docs: DataFrame, counts: DataFrame, n_classes: int = 64, sweeps: int = 12) -> ClassModel:
+    """Cluster the word types of ``docs`` and estimate class transitions and emissions."""
+    often = (F.col("n") >= LEAST) | (F.col("word") == int(END))
+    top = counts.where(often).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    words, n, group = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), top["word_group"].to_numpy()
+    order, end = np.argsort(words), int(np.flatnonzero(words == END)[0])
+    nothing = np.zeros(0)
+    model = ClassModel(words[order], n[order], order, nothing, nothing, nothing)
+    typed = _typed_texts(docs, model)
+    start = np.concatenate([np.where(np.arange(len(words)) < SINGLE, np.arange(len(words)), SINGLE + group),
+                            SINGLE + np.arange(GROUPS)])
+    classes = exchange_clusters(_pair_counts(typed, start, end, SINGLE + GROUPS), n_classes)[start]
+    joint = _pair_counts(typed, classes, end, n_classes)
+    for _ in range(sweeps if len(words) > SINGLE else 0):
+        moved = _moved(typed, classes, joint, end)
+        free_shuffles(docs)
+        after = _pair_counts(typed, moved, end, n_classes)
+        if _likelihood(after) <= _likelihood(joint):
+            break
+        few = (moved != classes).sum() < len(words) / 200
+        classes, joint = moved, after
+        if few:
+            break
+    model.classes = classes
     # A class never seen after another has its overall share of n_classes extra transitions.
     share = (joint.sum(0) + 1) / (joint.sum() + n_classes)
     model.transition = np.log10((joint + n_classes * share) / (joint.sum(1, keepdims=True) + n_classes))
-    # Distinct words of each type: one for a single word, a count for the others' groups.
-    others = (counts.where(~F.col("word").isin(single.view(np.int64).tolist())).groupBy("word_group")
-              .agg(F.count("*").alias("n")).toArrow())
-    distinct = np.concatenate([np.arange(SINGLE) < len(single), np.zeros(GROUPS)])
-    distinct[SINGLE + others["word_group"].to_numpy()] = others["n"].to_numpy()
-    model.emission = -np.log10(joint.sum(0) + member.T @ distinct + 1)
+    # Distinct words of each type: one for a word of its own, a count for the others' groups.
+    others = counts.where(~often).groupBy("word_group").agg(F.count("*").alias("n")).toArrow()
+    distinct = np.concatenate([np.ones(len(words)), np.zeros(GROUPS)])
+    distinct[len(words) + others["word_group"].to_numpy()] = others["n"].to_numpy()
+    model.emission = -np.log10(joint.sum(0) + np.bincount(classes, distinct, n_classes) + 1)
     return model
 
 

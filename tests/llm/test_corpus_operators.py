@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.llm import decontaminate, language_model, lines, neighbours, pieces, quality, simhash, substrings, toxicity
 from quarry.llm import urlfilter
 from quarry.llm.components import connected_components
-from quarry.llm.textarrays import text_slices
+from quarry.llm.textarrays import NOT_SPACE, find_words, text_slices
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -242,6 +242,23 @@ def test_word_frequency_scores(docs, empty):
     assert language_model.language_model_scores(empty).count() == 0
 
 
+def test_every_repeated_word_has_a_class_by_its_neighbours(spark):
+    # Made-up words of two kinds that take turns and all end alike.
+    rng = random.Random(2)
+    kinds = [[f"{kind}{i}xx" for i in range(700)] for kind in "ab"]
+    texts = [(i, " ".join(rng.choice(kinds[k % 2]) for k in range(40))) for i in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = language_model.train_class_model(docs, language_model.word_counts(docs))
+    used = []
+    for words in kinds:
+        text, offsets = next(text_slices(pa.array([" ".join(words)])))
+        hashes, group, _ = language_model._tokens(find_words(text, offsets, NOT_SPACE))
+        n, types = model.look_up(hashes[:-1], group[:-1])
+        used.append(Counter(model.classes[types[n > 0]].tolist()))
+    shared = sum(min(used[0][c], used[1][c]) for c in used[0])
+    assert used[0].total() + used[1].total() > 1300 and shared < 15
+
+
 def _held_out_accuracy(scored, labels, column):
     rows = scored.where("held_out").join(labels, "doc_id").where(F.col(column).isNotNull()).collect()
     return sum(r.predicted == r[column] for r in rows) / len(rows)
