@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language_model, lines, neighbours, pieces, quality, simhash, substrings, toxicity
-from quarry.llm import urlfilter
+from quarry.llm import decontaminate, filter_audit, language_model, lines, neighbours, personal, pieces, quality
+from quarry.llm import simhash, substrings, toxicity, urlfilter
 from quarry.sources.tables import load_table, load_tables
 
 PIECE_FILE = "piece_bpe_32k.model"
@@ -63,3 +63,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.language_model_scores(load_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    return personal.personal_data_report(load_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_audit.filter_interaction_report(*load_tables(spark, folder, "documents", "labels"))
