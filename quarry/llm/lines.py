@@ -1,36 +1,43 @@
 """Removing repeated lines, exact and slightly changed ones, across all documents.
 
-Similar lines keep most of their pairs of neighbouring words, so they share one
-of their rarest pairs: an edit breaks two pairs at most, and each line names one
-pair more than the allowed edits can break. Lines that name the same pair are
-candidates, and the edit distance between their word sequences confirms them.
-Confirmed links join lines into groups, of which the first occurrence stays.
+Similar lines share one of their rarest words: each line names one word more
+than the allowed edits can change. Lines that name the same word meet in one
+task, where their lengths and a sketch of their words rule out most pairs. Only
+the few lines that are left are sent on with their words, for the edit distance
+to confirm. Confirmed links join lines into groups, of which the first
+occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
-from quarry.llm.frames import free_name, free_shuffles, stored
+from quarry.llm.components import connected_components, merge_labels
+from quarry.llm.frames import free_name, stored
 from quarry.llm.textarrays import ALPHANUMERIC, LOWER, find_words, mix, ranges, text_slices, word_slices
-from quarry.operators.skew import salted_join
 
-_MARKS = "array<struct<number: int, line: bigint, size: bigint, s0: bigint, s1: bigint, s2: bigint, s3: bigint>>"
-_SKETCH = ["size", "s0", "s1", "s2", "s3"]
+_ENTRY = np.dtype([("code", np.uint32), ("size", np.uint16), ("line", np.int64), ("sketch", np.uint64)])
+_LONGEST = np.iinfo(np.uint16).max
 _FILTER_BITS = 1 << 24
-_RANKS = 1 << 20
+_RANKS = 1 << 17
 _BUCKET_WORDS = 1_000_000
+_BUCKET_LINES = 20_000
+_CLUSTER_LINES = 1 << 15
+
+
+def _line_borders(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.unique(np.concatenate([offsets, np.flatnonzero(text == 0x0A) + 1]))
 
 
 def _split_lines(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Word hashes of a slice; words, text, number and hash of each of its lines."""
-    borders = np.unique(np.concatenate([offsets, np.flatnonzero(text == 0x0A) + 1]))
+    borders = _line_borders(text, offsets)
     words = find_words(LOWER[text], borders, ALPHANUMERIC)
     n, hashes = np.diff(words.first), words.hashes()
     # The position in the line enters the hash, so the order of words counts.
@@ -52,218 +59,242 @@ def _structs(sizes: list[np.ndarray], columns: dict[str, pa.Array]) -> pa.Array:
 
 
 def _line_marks():
-    """For each line with words: its number, a hash and the number of its words, and a sketch of 256 bits.
-
-    Each word flips one bit of the sketch, so an edit changes two bits at most.
-    """
-    @F.arrow_udf(_MARKS)
+    """For each line with words: its number, and a hash and the number of its words."""
+    @F.arrow_udf("array<struct<number: int, line: bigint, size: bigint>>")
     def marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sizes, columns = [], [[np.zeros(0, np.int64)] * 7]
+            sizes, columns = [], [[np.zeros(0, np.int64)] * 3]
             for text, offsets in text_slices(texts):
-                hashes, n, doc, number, line = _split_lines(text, offsets)
+                _, n, doc, number, line = _split_lines(text, offsets)
                 full = n > 0
-                first = (np.cumsum(n) - n)[full]
-                bit, part = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(3)
-                sketch = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), first) if len(first)
-                          else np.zeros(0, np.uint64) for k in range(4)]
                 sizes.append(_rows(doc[full], len(offsets) - 1))
-                columns.append([number[full], line[full].view(np.int64), n[full], *[s.view(np.int64) for s in sketch]])
-            number, *others = (np.concatenate(c) for c in zip(*columns))
-            yield _structs(sizes, {"number": pa.array(number, pa.int32())} | {
-                name: pa.array(c, pa.int64()) for name, c in zip(["line", *_SKETCH], others)})
+                columns.append([number[full], line[full].view(np.int64), n[full]])
+            number, line, size = (np.concatenate(c) for c in zip(*columns))
+            yield _structs(sizes, {"number": pa.array(number, pa.int32()), "line": pa.array(line, pa.int64()),
+                                   "size": pa.array(size, pa.int64())})
     return marks
 
 
-def _spelled(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Each run of words as a string with one of 20,000 characters for each word."""
-    code = (0x4E00 + hashes % np.uint64(20_000)).astype(np.uint32)
-    text = np.column_stack([0xE0 | code >> 12, 0x80 | code >> 6 & 0x3F, 0x80 | code & 0x3F]).astype(np.uint8)
-    offsets = np.concatenate([[0], np.cumsum(3 * sizes)]).astype(np.int32)
-    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.tobytes()), pa.py_buffer(text.tobytes()))
-
-
-def _line_words(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
-    """``(line, words)``: the words, one character each, of the lines in ``wanted``.
+def _word_ranks(docs: DataFrame, text_col: str) -> np.ndarray:
+    """How often the words of each hash bucket occur in all texts; the array has the same size for any corpus.
 
-    A bitmap of fixed size lets most other lines go before the join. The more
-    lines are wanted, the fewer it holds back; the result is the same.
+    The ranks only decide which words of a line are tried first. Any ranks find
+    the same similar lines; good ones make fewer other lines meet.
     """
-    bit = F.col("line").bitwiseAND(F.lit(_FILTER_BITS - 1))
-    filled = (wanted.groupBy((bit / 32768).cast("int").alias("bucket"))
-              .agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect())
-    bitmap = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for row in filled:
-        bitmap[row.bucket * 4096:(row.bucket + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_RANKS, np.int64)
+        for batch in batches:
+            for part in word_slices(batch["text"], ALPHANUMERIC):
+                counts += np.bincount((part.hashes() & np.uint64(_RANKS - 1)).astype(np.int64), minlength=_RANKS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array(used, pa.int64()), "n": pa.array(counts[used], pa.int64())})
 
-    @F.arrow_udf("array<struct<line: bigint, words: string>>")
-    def select(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            sizes, lines, words = [], [np.zeros(0, np.uint64)], [pa.array([], pa.string())]
-            for text, offsets in text_slices(texts):
-                hashes, n, doc, _, line = _split_lines(text, offsets)
-                bit = (line & np.uint64(_FILTER_BITS - 1)).astype(np.int64)
-                hit = (n > 0) & (shared.value[bit >> 3] >> (bit & 7) & 1 > 0)
-                sizes.append(_rows(doc[hit], len(offsets) - 1))
-                lines.append(line[hit])
-                words.append(_spelled(hashes[np.repeat(hit, n)], n[hit]))
-            yield _structs(sizes, {"line": pa.array(np.concatenate(lines).view(np.int64)),
-                                   "words": pa.concat_arrays(words)})
+    found = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "bucket long, n long")
+    found = found.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    ranks = np.zeros(_RANKS, np.int64)
+    ranks[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return ranks
 
-    found = docs.select(F.explode(select(F.col(text_col))).alias("l")).select("l.*")
-    return found.join(wanted, "line").dropDuplicates(["line"])
 
+def _allowed(size: np.ndarray, similarity: float) -> np.ndarray:
+    """The most edits between two lines of which the longer one has ``size`` words."""
+    return np.floor((1 - similarity) * size + 1e-9).astype(np.int64)
 
-def _word_ranks(docs: DataFrame, text_col: str) -> np.ndarray:
-    """How common the words of each hash bucket are in some of the texts, on a logarithmic scale.
 
-    The ranks only decide which pairs of words are tried first. Any ranks find
-    the same similar lines; good ones make fewer other lines meet.
-    """
-    some = docs.select(F.substring(text_col, 1, 2000).alias("text")).limit(20_000).toArrow()["text"].combine_chunks()
-    counts = np.ones(_RANKS)
-    for part in word_slices(some, ALPHANUMERIC):
-        counts += np.bincount((part.hashes() & np.uint64(_RANKS - 1)).astype(np.int64), minlength=_RANKS)
-    return 16 * np.log2(counts)
+def _sketches(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A sketch of 64 bits of each line: every word flips one bit, so an edit changes two bits at most."""
+    return np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(32) & np.uint64(63)), np.cumsum(n) - n)
 
 
-def _rare_pairs(hashes: np.ndarray, n: np.ndarray, ranks: np.ndarray,
+def _rare_words(hashes: np.ndarray, n: np.ndarray, ranks: np.ndarray,
                 similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the rarest word pairs of each line, and how many each line has; ``n`` has no zeros.
+    """Hashes of the rarest words of each line, and how many each line has; ``n`` has no zeros.
 
-    The line's borders count as words. Codes are in the order of the ranks, the
-    same for all lines, so the rarest pair that two lines share is among the
-    first of both: at most two pairs for each allowed edit come before it.
-    Below a similarity of one half no pair need remain, and single words serve.
+    The order of the words is the same for all lines. If two lines shared none
+    of their first words, the line whose first words come earlier would have
+    lost them all, one more than it may. Lines so short that only equal ones
+    are similar have none.
+    """
+    line = np.repeat(np.arange(len(n)), n)
+    order = np.lexsort([hashes, ranks[(hashes & np.uint64(_RANKS - 1)).astype(np.int64)], line])
+    edits = _allowed(n, similarity)
+    wanted = np.where((edits == 0) & (_allowed(n + 1, similarity) == 0), 0, np.minimum(edits + 1, n))
+    first = np.cumsum(n) - n
+    return hashes[order[ranges(first, first + wanted)]], wanted
+
+
+def near_pairs(block: np.ndarray, size: np.ndarray, sketch: np.ndarray,
+               similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of lines of one block that their lengths and sketches allow to be similar.
+
+    Lines are in the order of block and size. Each step compares every line
+    with the one that stands one place further on than in the step before, as
+    long as that is in the same block and not too long. Nothing but one step's
+    pairs is held in memory.
     """
-    broken = 2 if similarity >= 0.5 else 1
-    first = np.cumsum(n + 1) - n - 1
-    left, right = np.zeros((2, n.sum() + len(n)), np.uint64)
-    rank = np.zeros(len(left))
-    has_left, has_right = np.ones((2, len(left)), bool)
-    has_left[first] = has_right[first + n] = False
-    common = ranks[(hashes & np.uint64(_RANKS - 1)).astype(np.int64)]
-    right[has_right] = hashes
-    rank[has_right] = common
-    rank[~has_right] = ranks.max()
-    if broken == 2:
-        left[has_left] = hashes
-        rank[has_left] += common
-        rank[~has_left] += ranks.max()
-    codes = rank.astype(np.uint64) << np.uint64(52) | mix(left * np.uint64(31) + mix(right)) >> np.uint64(12)
-    order = np.argsort(codes)
-    order = order[np.argsort(np.repeat(np.arange(len(n)), n + 1)[order], kind="stable")]
-    wanted = np.minimum(np.floor(broken * (1 - similarity) * n + 1e-6).astype(np.int64), n) + 1
-    return codes[order[ranges(first, first + wanted)]], wanted
-
-
-def _blocks(docs: DataFrame, text_col: str, n_words: int, similarity: float) -> DataFrame:
-    """``(line, block)``: the rare word pairs of each line that another line has among its own too.
-
-    Most pairs belong to one line only. They travel as packed arrays, in
-    buckets whose number grows with the words, and end there.
+    left, step = np.arange(len(block)), 0
+    while len(left):
+        step += 1
+        left = left[:np.searchsorted(left, len(block) - step)]
+        right = left + step
+        most = _allowed(size[right].astype(np.int64), similarity)
+        near = (block[left] == block[right]) & (size[right].astype(np.int64) - size[left] <= most)
+        left, right, most = left[near], right[near], most[near]
+        similar = np.bitwise_count(sketch[left] ^ sketch[right]) <= 2 * most
+        yield left[similar], right[similar]
+
+
+def _overlapping(lines: np.ndarray) -> list[np.ndarray]:
+    """``lines`` in parts of bounded size; every two of them stand together in one part at least."""
+    tiles = np.array_split(lines, -(-2 * len(lines) // _CLUSTER_LINES))
+    return [np.concatenate(pair) for pair in combinations(tiles, 2)] if len(lines) > _CLUSTER_LINES else [lines]
+
+
+def _clusters(docs: DataFrame, text_col: str, n_words: int, similarity: float) -> DataFrame:
+    """``(cluster, lines)``: lines that share a rare word, each of which may be similar to another one of them.
+
+    Lines travel as packed arrays, in buckets whose number grows with the
+    words. Lines that share several rare words form the same cluster several
+    times; one is kept. Very large clusters are cut into overlapping parts that
+    hold every pair of their lines.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(_word_ranks(docs, text_col))
     buckets = 1 + n_words // _BUCKET_WORDS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((2, 0), np.uint64)]
+            found = [np.zeros(0, _ENTRY)]
+            bucket = [np.zeros(0, np.int64)]
             for text, offsets in text_slices(batch["text"]):
                 hashes, n, _, _, line = _split_lines(text, offsets)
                 once = np.zeros(len(n), bool)
                 once[np.unique(line, return_index=True)[1]] = True
                 once &= n > 0
-                codes, sizes = _rare_pairs(hashes[np.repeat(once, n)], n[once], ranks.value, similarity)
-                found.append(np.stack([codes, np.repeat(line[once], sizes)]))
-            rows = np.concatenate(found, axis=1)
-            bucket = (rows[0] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+                if not once.any():
+                    continue
+                hashes, n, line = hashes[np.repeat(once, n)], n[once], line[once]
+                words, wanted = _rare_words(hashes, n, ranks.value, similarity)
+                entries = np.zeros(len(words), _ENTRY)
+                entries["code"] = words >> np.uint64(32)
+                entries["size"] = np.repeat(np.minimum(n, _LONGEST), wanted)
+                entries["line"] = np.repeat(line.view(np.int64), wanted)
+                entries["sketch"] = np.repeat(_sketches(hashes, n), wanted)
+                found.append(entries)
+                bucket.append((words & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets)
+            entries, bucket = np.concatenate(found), np.concatenate(bucket)
             order = np.argsort(bucket, kind="stable")
             names, starts = np.unique(bucket[order], return_index=True)
-            parts = np.split(rows[:, order], starts[1:], axis=1) if len(names) else []
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array(names.astype(np.int64), pa.int64()),
-                                              "codes": pa.array([p[0].tobytes() for p in parts], pa.binary()),
-                                              "lines": pa.array([p[1].tobytes() for p in parts], pa.binary())})
-
-    def shared(packs: pa.Table) -> pa.Table:
-        code, line = (np.frombuffer(b"".join(packs[c].to_pylist()), np.int64) for c in ("codes", "lines"))
-        order = np.lexsort([line, code])
-        code, line = code[order], line[order]
+            parts = np.split(entries[order], starts[1:]) if len(names) else []
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(names, pa.int64()),
+                                              "entries": pa.array([p.tobytes() for p in parts], pa.binary())})
+
+    def gather(packs: pa.Table) -> pa.Table:
+        entries = np.frombuffer(b"".join(packs["entries"].to_pylist()), _ENTRY)
+        entries = entries[np.lexsort([entries["line"], entries["size"], entries["code"]])]
+        code, size, line = (np.ascontiguousarray(entries[c]) for c in ("code", "size", "line"))
         new = np.append(True, (code[1:] != code[:-1]) | (line[1:] != line[:-1]))
-        code, line = code[new], line[new]
-        same = code[1:] == code[:-1]
-        kept = np.append(same, False) | np.append(False, same)
-        return pa.table({"line": line[kept], "block": code[kept]})
-
-    packs = docs.select(F.col(text_col).alias("text")).mapInArrow(pack, "bucket long, codes binary, lines binary")
-    return packs.groupBy("bucket").applyInArrow(shared, "line long, block long")
-
-
-def _with_partners(blocks: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """The rows of ``blocks`` whose line has another in its block that size and sketch allow to be similar."""
-    lines = stored(blocks.join(distinct.select("line", *_SKETCH), "line"), "sketched-lines")
-    others = lines.select(*[F.col(c).alias(f"other_{c}") for c in lines.columns])
-    most = F.floor((1 - similarity) * F.greatest("size", "other_size") + 1e-9)
-    changed = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(f"other_{s}"))) for s in _SKETCH[1:])
-    near = (F.abs(F.col("size") - F.col("other_size")) <= most) & (changed <= 2 * most)
-    return lines.join(others, (F.col("block") == F.col("other_block")) & (F.col("line") != F.col("other_line")) & near,
-                      "left_semi").select("line", "block")
+        code, size, line, sketch = code[new], size[new], line[new], np.ascontiguousarray(entries["sketch"][new])
+        label = np.arange(len(line))
+        for a, b in near_pairs(code, size, sketch, similarity):
+            merge_labels(label, a, b)
+        order = np.argsort(label, kind="stable")
+        order = order[np.bincount(label, minlength=len(label))[label[order]] > 1]
+        starts = np.flatnonzero(np.diff(label[order], prepend=-1))
+        lines, sizes = line[order], np.diff(np.append(starts, len(order)))
+        if len(sizes) and sizes.max() > _CLUSTER_LINES:
+            parts = [p for cluster in np.split(lines, starts[1:]) for p in _overlapping(cluster)]
+            lines, sizes = np.concatenate(parts), np.array([len(p) for p in parts])
+        ends = np.cumsum(sizes)
+        sums = np.append(np.uint64(0), np.cumsum(mix(lines.view(np.uint64))))
+        return pa.table({"cluster": pa.array((sums[ends] - sums[ends - sizes]).view(np.int64), pa.int64()),
+                         "lines": pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(lines, pa.int64()))})
+
+    packs = docs.select(F.col(text_col).alias("text")).mapInArrow(pack, "bucket long, entries binary")
+    return packs.groupBy("bucket").applyInArrow(gather, "cluster long, lines array<long>").dropDuplicates(["cluster"])
+
+
+def _line_texts(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
+    """``(line, text)``: the texts of the lines in ``wanted``.
 
-
-def _candidates(blocks: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of lines in a block: each line with the first and with the one before it.
-
-    Copies with small changes are mostly linked by these few pairs already.
+    A bitmap of fixed size lets most other lines go before the join. The more
+    lines are wanted, the fewer it holds back; the result is the same.
     """
-    order = Window.partitionBy("block").orderBy("line")
-    near = blocks.select(F.col("line").alias("a"), F.lag("line").over(order).alias("previous"),
-                         F.first("line").over(order).alias("first")).where("previous IS NOT NULL")
-    return near.select("a", F.explode(F.array_distinct(F.array("previous", "first"))).alias("b")).distinct()
-
-
-def _apart(blocks: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``(a, b, group_a, group_b)`` of lines that share a block but are in different groups."""
-    grouped = stored(blocks.join(groups.toDF("line", "component"), "line", "left")
-                     .select("block", "line", F.coalesce("component", "line").alias("component")), "line-blocks")
-    mixed = grouped.groupBy("block").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    rest = stored(grouped.join(mixed.where("least < most").select("block"), "block"), "mixed-blocks")
-    pairs = salted_join(rest.toDF("block", "a", "group_a"), rest.toDF("block", "b", "group_b"), "block", "a")
-    return pairs.where("group_a < group_b").select("a", "b", "group_a", "group_b").distinct()
+    bit = F.col("line").bitwiseAND(F.lit(_FILTER_BITS - 1))
+    filled = (wanted.groupBy((bit / 32768).cast("int").alias("bucket"))
+              .agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect())
+    bitmap = np.zeros(_FILTER_BITS // 8, np.uint8)
+    for row in filled:
+        bitmap[row.bucket * 4096:(row.bucket + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, offsets in text_slices(batch["text"]):
+                _, n, _, _, line = _split_lines(text, offsets)
+                borders = _line_borders(text, offsets)
+                bit = (line & np.uint64(_FILTER_BITS - 1)).astype(np.int64)
+                hit = np.flatnonzero((n > 0) & (shared.value[bit >> 3] >> (bit & 7) & 1 > 0))
+                found = [text[a:b].tobytes() for a, b in zip(borders[hit].tolist(), borders[hit + 1].tolist())]
+                yield pa.RecordBatch.from_pydict({"line": pa.array(line[hit].view(np.int64), pa.int64()),
+                                                  "text": pa.array(found, pa.binary()).cast(pa.string())})
 
-def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose lines differ in at most ``1 - similarity`` of the longer one's words."""
-    both = (pairs.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
-            .withColumn("most", F.floor((1 - similarity) * F.greatest(F.length("left"), F.length("right")) + 1e-9)))
-    return both.where(F.abs(F.length("left") - F.length("right")) <= F.col("most")).where(
-        F.expr("levenshtein(left, right, cast(most AS int)) >= 0")).select(*pairs.columns)
+    found = docs.select(F.col(text_col).alias("text")).mapInArrow(select, "line long, text string")
+    return found.join(wanted, "line", "left_semi").dropDuplicates(["line"])
 
 
-def _line_groups(docs: DataFrame, text_col: str, distinct: DataFrame, similarity: float) -> DataFrame:
-    """``(line, component)`` for the lines that have a similar one.
+def word_edits(a: np.ndarray, b: np.ndarray) -> int:
+    """The fewest words to insert, delete or replace to turn ``a`` into ``b``, both arrays of word hashes.
 
-    A first pass links each line to one or two of its block. A second compares
-    what these links left apart, so every pair in a block is either compared
-    or already in one group.
+    What the lines begin and end with in common is left out. The rest is
+    compared a column of the distance table at a time, as the bits of whole
+    numbers (Myers' method).
     """
-    n_words = distinct.agg(F.sum("size")).first()[0] or 0
-    free_shuffles(docs)
-    shared = stored(_blocks(docs, text_col, n_words, similarity), "shared-pairs")
-    free_shuffles(docs)
-    blocks = stored(_with_partners(shared, distinct, similarity), "blocks")
-    pairs = stored(_candidates(blocks), "line-pairs")
-    wanted = stored(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "wanted-lines")
-    words = stored(_line_words(docs, text_col, wanted), "line-words")
-    groups = stored(connected_components(_similar(pairs, words, similarity)), "line-groups")
-    apart = _apart(blocks, groups)
-    joined = connected_components(_similar(apart, words, similarity).select(F.col("group_a").alias("a"),
-                                                                            F.col("group_b").alias("b")))
-    joined = stored(joined.toDF("component", "joined"), "joined-groups")
-    # A line without a group so far stands for itself in ``joined``.
-    alone = joined.join(groups, joined.component == groups.node, "left_anti")
-    return (groups.join(joined, "component", "left").select(F.col("node").alias("line"), F.coalesce("joined", "component"))
-            .union(alone).toDF("line", "component"))
+    for _ in range(2):
+        most = min(len(a), len(b))
+        differs = np.flatnonzero(a[:most] != b[:most])
+        same = differs[0] if len(differs) else most
+        a, b = a[same:][::-1], b[same:][::-1]
+    if not len(a) or not len(b):
+        return max(len(a), len(b))
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last, edits = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
+    more, less = every, 0
+    for word in b.tolist():
+        equal = places.get(word, 0)
+        across = ((equal & more) + more ^ more) | equal
+        up, down = (less | ~(across | more)) & every, more & across
+        edits += bool(up & last) - bool(down & last)
+        up, down = up << 1 | 1, down << 1
+        more, less = (down | ~(equal | less | up)) & every, up & (equal | less) & every
+    return edits
+
+
+def _links(clusters: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: confirmed links that join all similar lines of each cluster, one link for each line at most."""
+    members = clusters.select("cluster", F.explode("lines").alias("line"))
+    buckets = 1 + (clusters.agg(F.sum(F.size("lines"))).first()[0] or 0) // _BUCKET_LINES
+
+    def confirm(rows: pa.Table) -> pa.Table:
+        parts = [p for chunk in rows["text"].chunks for p in word_slices(chunk, ALPHANUMERIC)]
+        size = np.concatenate([np.diff(p.first) for p in parts])
+        hashes = np.concatenate([p.hashes() for p in parts])
+        cluster, line = rows["cluster"].to_numpy(), rows["line"].to_numpy()
+        order = np.lexsort([line, size, cluster])
+        starts, ends = (np.cumsum(size) - size)[order], np.cumsum(size)[order]
+        cluster, line, size, sketch = cluster[order], line[order], size[order], _sketches(hashes, size)[order]
+        label = np.arange(len(line))
+        for left, right in near_pairs(cluster, size, sketch, similarity):
+            most = _allowed(size[right], similarity)
+            for a, b, edits in zip(left.tolist(), right.tolist(), most.tolist()):
+                if label[a] != label[b] and word_edits(hashes[starts[a]:ends[a]], hashes[starts[b]:ends[b]]) <= edits:
+                    merge_labels(label, np.array([a]), np.array([b]))
+        linked = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": pa.array(line[linked], pa.int64()), "b": pa.array(line[label[linked]], pa.int64())})
+
+    bucket = F.pmod("cluster", F.lit(buckets)).alias("bucket")
+    return members.join(texts, "line").groupBy(bucket).applyInArrow(confirm, "a long, b long")
 
 
 def document_key(id_col: str, text_col: str) -> Column:
@@ -280,14 +311,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     replace are at most ``1 - similarity`` of the longer one. Of all lines that links
     connect, the occurrence in the document with the smallest id stays (a null
     id comes last), there the first. Lines without words are never removed.
+    A text without line breaks is one line; comparing two such texts takes time
+    in proportion to the square of the part in which they differ.
     """
     document = document_key(id_col, text_col).alias("document")
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "number", "document")
     lines = stored(docs.select(F.col(id_col).alias("id"), document, F.explode(_line_marks()(F.col(text_col))).alias("m"))
                    .select("id", "document", "m.*"), "lines")
-    distinct = stored(lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n"),
-                                                *[F.first(s).alias(s) for s in _SKETCH]), "distinct-lines")
-    groups = _line_groups(docs, text_col, distinct, similarity)
+    distinct = stored(lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n")), "distinct-lines")
+    clusters = stored(_clusters(docs, text_col, lines.agg(F.sum("size")).first()[0] or 0, similarity), "line-clusters")
+    texts = _line_texts(docs, text_col, clusters.select(F.explode("lines").alias("line")).distinct())
+    groups = stored(connected_components(_links(clusters, texts, similarity)).toDF("line", "component"), "line-groups")
     grouped = distinct.join(groups, "line", "left").where("n > 1 OR component IS NOT NULL")
     grouped = grouped.select("line", F.coalesce("component", "line").alias("component"), "place")
     kept = grouped.groupBy("component").agg(F.min("place").alias("kept"))

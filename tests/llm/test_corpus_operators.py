@@ -147,11 +147,52 @@ def test_similar_lines_are_found_whatever_the_place_of_the_edits(spark):
     assert {r.doc_id: r.removed_lines for r in lines.repeated_line_report(docs).collect()} == wanted
 
 
-def test_lines_of_a_block_are_compared_across_groups(spark):
-    blocks = spark.createDataFrame([(1, 9), (2, 9), (3, 9), (4, 9), (4, 8), (5, 8), (6, 7), (7, 7)], "line long, block long")
-    groups = spark.createDataFrame([(1, 1), (2, 1), (6, 6), (7, 6)], "node long, component long")
-    found = sorted(tuple(r) for r in lines._apart(blocks, groups).collect())
-    assert found == [(1, 3, 1, 3), (1, 4, 1, 4), (2, 3, 1, 3), (2, 4, 1, 4), (3, 4, 3, 4), (4, 5, 4, 5)]
+def _plain_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_word_edits():
+    rng = np.random.default_rng(4)
+    for _ in range(2_000):
+        a, b = (rng.integers(0, 4, rng.integers(0, 12)).astype(np.uint64) for _ in range(2))
+        assert lines.word_edits(a, b) == _plain_edits(a.tolist(), b.tolist())
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.5])
+def test_line_groups_equal_a_comparison_of_all_pairs(spark, similarity):
+    # Made-up lines: copies of copies with edits around the limit, from few words, so that many lines share some.
+    rng = random.Random(6)
+    rows = []
+    for _ in range(420):
+        words = list(rng.choice(rows)) if rows and rng.random() < 0.7 else []
+        words = words or [f"w{min(rng.randrange(400), rng.randrange(400))}" for _ in range(rng.randrange(1, 30))]
+        for _ in range(rng.randrange(0, 1 + max(1, round(0.3 * len(words))))):
+            at = rng.randrange(len(words) + 1)
+            words[at:at + rng.randrange(2)] = [f"w{rng.randrange(400)}"] * rng.randrange(2)
+        rows.append(words or ["one"])
+    group = list(range(len(rows)))
+    for i, a in enumerate(rows):
+        for j in range(i):
+            b = rows[j]
+            if group[i] != group[j] and _plain_edits(a, b) <= (1 - similarity) * max(len(a), len(b)) + 1e-9:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id for r in lines.repeated_lines(docs, similarity).join(
+        docs.select("doc_id", lines.document_key("doc_id", "text").alias("document")), "document").collect()}
+    assert found == {i for i, g in enumerate(group) if g != i}
+
+
+def test_large_clusters_are_cut_into_parts_that_hold_every_pair(monkeypatch):
+    monkeypatch.setattr(lines, "_CLUSTER_LINES", 10)
+    parts = lines._overlapping(np.arange(37))
+    assert max(map(len, parts)) <= 10
+    assert {(a, b) for p in parts for a in p for b in p} == {(a, b) for a in range(37) for b in range(37)}
 
 
 def test_connected_components_of_a_long_chain(spark):
