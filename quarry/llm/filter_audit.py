@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.frames import stored
+
 FILTERS = "ABCDE"
 REPEATED = "E"
 MEASURES = ("documents", "good", "toxic")
@@ -49,7 +51,7 @@ def failure_cells(docs: DataFrame, labels: DataFrame) -> DataFrame:
     judged = texts.select("doc_id", "part", F.sha2("text", 256).alias("digest"), mask.alias("mask"))
     marks = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 1).cast("int")).alias("good"),
                                          F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
-    judged = judged.join(marks, "doc_id", "left")
+    judged = stored(judged.join(marks, "doc_id", "left"), "judged-documents")
     place = F.rank().over(Window.partitionBy("digest").orderBy(F.col("doc_id").asc_nulls_last()))
 
     def counted(rows: DataFrame, sign: int, bits: int) -> DataFrame:
