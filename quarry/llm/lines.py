@@ -22,7 +22,7 @@ from quarry.llm.components import connected_components, merge_labels
 from quarry.llm.frames import free_name, stored
 from quarry.llm.textarrays import ALPHANUMERIC, LOWER, find_words, mix, ranges, text_slices, word_slices
 
-_ENTRY = np.dtype([("code", np.uint32), ("size", np.uint16), ("line", np.int64), ("sketch", np.uint64)])
+_ENTRY = np.dtype([("code", np.uint32), ("size", np.uint16), ("line", np.int64), ("sketch", np.uint64, 4)])
 _LONGEST = np.iinfo(np.uint16).max
 _FILTER_BITS = 1 << 24
 _RANKS = 1 << 17
@@ -102,8 +102,10 @@ def _allowed(size: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def _sketches(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """A sketch of 64 bits of each line: every word flips one bit, so an edit changes two bits at most."""
-    return np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(32) & np.uint64(63)), np.cumsum(n) - n)
+    """A sketch of 256 bits of each line: every word flips one bit, so an edit changes two bits at most."""
+    bit, part = np.uint64(1) << (hashes >> np.uint64(32) & np.uint64(63)), hashes >> np.uint64(38) & np.uint64(3)
+    flipped = [np.where(part == k, bit, np.uint64(0)) for k in range(4)]
+    return np.stack([np.bitwise_xor.reduceat(f, np.cumsum(n) - n) for f in flipped], axis=1)
 
 
 def _rare_words(hashes: np.ndarray, n: np.ndarray, ranks: np.ndarray,
@@ -140,7 +142,7 @@ def near_pairs(block: np.ndarray, size: np.ndarray, sketch: np.ndarray,
         most = _allowed(size[right].astype(np.int64), similarity)
         near = (block[left] == block[right]) & (size[right].astype(np.int64) - size[left] <= most)
         left, right, most = left[near], right[near], most[near]
-        similar = np.bitwise_count(sketch[left] ^ sketch[right]) <= 2 * most
+        similar = np.bitwise_count(sketch[left] ^ sketch[right]).sum(axis=1) <= 2 * most
         yield left[similar], right[similar]
 
 
@@ -182,6 +184,7 @@ def _clusters(docs: DataFrame, text_col: str, n_words: int, similarity: float) -
                 found.append(entries)
                 bucket.append((words & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets)
             entries, bucket = np.concatenate(found), np.concatenate(bucket)
+            # Stable, so that the entries of a line stay side by side and compress well.
             order = np.argsort(bucket, kind="stable")
             names, starts = np.unique(bucket[order], return_index=True)
             parts = np.split(entries[order], starts[1:]) if len(names) else []
