@@ -180,7 +180,7 @@ def _clusters(docs: DataFrame, text_col: str, n_words: int, similarity: float) -
                 entries["code"] = words >> np.uint64(32)
                 entries["size"] = np.repeat(np.minimum(n, _LONGEST), wanted)
                 entries["line"] = np.repeat(line.view(np.int64), wanted)
-                entries["sketch"] = np.repeat(_sketches(hashes, n), wanted)
+                entries["sketch"] = np.repeat(_sketches(hashes, n), wanted, axis=0)
                 found.append(entries)
                 bucket.append((words & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets)
             entries, bucket = np.concatenate(found), np.concatenate(bucket)
