@@ -11,6 +11,7 @@ occurrence stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -275,9 +276,14 @@ def word_edits(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _links(clusters: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``(a, b)``: confirmed links that join all similar lines of each cluster, one link for each line at most."""
-    members = clusters.select("cluster", F.explode("lines").alias("line"))
+    """``(a, b)``: confirmed links that join all similar lines of each cluster.
+
+    Clusters with the same smallest line meet in one task, because they mostly
+    overlap: lines that one cluster has joined need no comparison in another.
+    """
     buckets = 1 + (clusters.agg(F.sum(F.size("lines"))).first()[0] or 0) // _BUCKET_LINES
+    bucket = F.pmod(F.xxhash64(F.array_min("lines")), F.lit(buckets)).alias("bucket")
+    members = clusters.select(bucket, "cluster", F.explode("lines").alias("line"))
 
     def confirm(rows: pa.Table) -> pa.Table:
         parts = [p for chunk in rows["text"].chunks for p in word_slices(chunk, ALPHANUMERIC)]
@@ -285,19 +291,27 @@ def _links(clusters: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         hashes = np.concatenate([p.hashes() for p in parts])
         cluster, line = rows["cluster"].to_numpy(), rows["line"].to_numpy()
         order = np.lexsort([line, size, cluster])
-        starts, ends = (np.cumsum(size) - size)[order], np.cumsum(size)[order]
-        cluster, line, size, sketch = cluster[order], line[order], size[order], _sketches(hashes, size)[order]
-        label = np.arange(len(line))
-        for left, right in near_pairs(cluster, size, sketch, similarity):
-            most = _allowed(size[right], similarity)
-            for a, b, edits in zip(left.tolist(), right.tolist(), most.tolist()):
-                if label[a] != label[b] and word_edits(hashes[starts[a]:ends[a]], hashes[starts[b]:ends[b]]) <= edits:
+        names, first, place = np.unique(line, return_index=True, return_inverse=True)
+        starts, ends = (np.cumsum(size) - size)[first], np.cumsum(size)[first]
+        place, label = place[order], np.arange(len(names))
+
+        @lru_cache(maxsize=_BUCKET_LINES)
+        def words(i: int) -> frozenset[int]:
+            return frozenset(hashes[starts[i]:ends[i]].tolist())
+
+        for left, right in near_pairs(cluster[order], size[order], _sketches(hashes, size)[order], similarity):
+            most = _allowed(size[order[right]], similarity)
+            left, right = place[left], place[right]
+            apart = label[left] != label[right]
+            for a, b, edits in zip(left[apart].tolist(), right[apart].tolist(), most[apart].tolist()):
+                # Every word that only one line has takes an edit, which rules out most pairs at little cost.
+                if (label[a] != label[b] and len(words(a) - words(b)) <= edits and len(words(b) - words(a)) <= edits
+                        and word_edits(hashes[starts[a]:ends[a]], hashes[starts[b]:ends[b]]) <= edits):
                     merge_labels(label, np.array([a]), np.array([b]))
         linked = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"a": pa.array(line[linked], pa.int64()), "b": pa.array(line[label[linked]], pa.int64())})
+        return pa.table({"a": pa.array(names[linked], pa.int64()), "b": pa.array(names[label[linked]], pa.int64())})
 
-    bucket = F.pmod("cluster", F.lit(buckets)).alias("bucket")
-    return members.join(texts, "line").groupBy(bucket).applyInArrow(confirm, "a long, b long")
+    return members.join(texts, "line").groupBy("bucket").applyInArrow(confirm, "a long, b long")
 
 
 def document_key(id_col: str, text_col: str) -> Column:
