@@ -27,6 +27,9 @@ _ENTRY = np.dtype([("code", np.uint32), ("size", np.uint16), ("line", np.int64),
 _LONGEST = np.iinfo(np.uint16).max
 _FILTER_BITS = 1 << 24
 _RANKS = 1 << 17
+_HASH_BITS = 36
+_CODE_BITS = 44
+_SORTED_LINES = 1 << 64 - _CODE_BITS
 _BUCKET_WORDS = 1_000_000
 _BUCKET_LINES = 20_000
 _CLUSTER_LINES = 1 << 15
@@ -77,7 +80,7 @@ def _line_marks():
 
 
 def _word_ranks(docs: DataFrame, text_col: str) -> np.ndarray:
-    """How often the words of each hash bucket occur in all texts; the array has the same size for any corpus.
+    """How common the words of each hash bucket are in all texts, from 0 to 255 on a logarithmic scale.
 
     The ranks only decide which words of a line are tried first. Any ranks find
     the same similar lines; good ones make fewer other lines meet.
@@ -92,9 +95,9 @@ def _word_ranks(docs: DataFrame, text_col: str) -> np.ndarray:
 
     found = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "bucket long, n long")
     found = found.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    ranks = np.zeros(_RANKS, np.int64)
-    ranks[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    return ranks
+    counts = np.ones(_RANKS)
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return np.minimum(5 * np.log2(counts), 255).astype(np.uint64)
 
 
 def _allowed(size: np.ndarray, similarity: float) -> np.ndarray:
@@ -111,19 +114,26 @@ def _sketches(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 def _rare_words(hashes: np.ndarray, n: np.ndarray, ranks: np.ndarray,
                 similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the rarest words of each line, and how many each line has; ``n`` has no zeros.
+    """Codes of the rarest words of each line, and how many each line has; ``n`` has no zeros.
 
-    The order of the words is the same for all lines. If two lines shared none
-    of their first words, the line whose first words come earlier would have
-    lost them all, one more than it may. Lines so short that only equal ones
-    are similar have none.
+    A code is a word's rank followed by bits of its hash, so codes are in the
+    same order for all lines. If two lines shared none of their first words,
+    the line whose first words come earlier would have lost them all, one more
+    than it may. Lines so short that only equal ones are similar have none.
     """
-    line = np.repeat(np.arange(len(n)), n)
-    order = np.lexsort([hashes, ranks[(hashes & np.uint64(_RANKS - 1)).astype(np.int64)], line])
     edits = _allowed(n, similarity)
     wanted = np.where((edits == 0) & (_allowed(n + 1, similarity) == 0), 0, np.minimum(edits + 1, n))
-    first = np.cumsum(n) - n
-    return hashes[order[ranges(first, first + wanted)]], wanted
+    codes = ranks[(hashes & np.uint64(_RANKS - 1)).astype(np.int64)] << np.uint64(_HASH_BITS) | hashes >> np.uint64(64 - _HASH_BITS)
+    ends = np.cumsum(n)
+    found = [np.zeros(0, np.uint64)]
+    # The number of the line stands before the code, and one sort serves all lines of a part.
+    for at in range(0, len(n), _SORTED_LINES):
+        sizes, first = n[at:at + _SORTED_LINES], ends[at] - n[at]
+        line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+        keys = np.sort(line << np.uint64(_CODE_BITS) | codes[first:first + len(line)])
+        starts = np.cumsum(sizes) - sizes
+        found.append(keys[ranges(starts, starts + wanted[at:at + _SORTED_LINES])] & np.uint64((1 << _CODE_BITS) - 1))
+    return np.concatenate(found), wanted
 
 
 def near_pairs(block: np.ndarray, size: np.ndarray, sketch: np.ndarray,
@@ -165,26 +175,22 @@ def _clusters(docs: DataFrame, text_col: str, n_words: int, similarity: float) -
     buckets = 1 + n_words // _BUCKET_WORDS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0, _ENTRY)]
-            bucket = [np.zeros(0, np.int64)]
-            for text, offsets in text_slices(batch["text"]):
-                hashes, n, _, _, line = _split_lines(text, offsets)
-                once = np.zeros(len(n), bool)
-                once[np.unique(line, return_index=True)[1]] = True
-                once &= n > 0
-                if not once.any():
-                    continue
-                hashes, n, line = hashes[np.repeat(once, n)], n[once], line[once]
-                words, wanted = _rare_words(hashes, n, ranks.value, similarity)
-                entries = np.zeros(len(words), _ENTRY)
-                entries["code"] = words >> np.uint64(32)
-                entries["size"] = np.repeat(np.minimum(n, _LONGEST), wanted)
-                entries["line"] = np.repeat(line.view(np.int64), wanted)
-                entries["sketch"] = np.repeat(_sketches(hashes, n), wanted, axis=0)
-                found.append(entries)
-                bucket.append((words & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets)
-            entries, bucket = np.concatenate(found), np.concatenate(bucket)
+        for text, offsets in (part for batch in batches for part in text_slices(batch["text"])):
+            hashes, n, _, _, line = _split_lines(text, offsets)
+            once = np.zeros(len(n), bool)
+            once[np.unique(line, return_index=True)[1]] = True
+            once &= n > 0
+            if not once.any():
+                continue
+            hashes, n, line = hashes[np.repeat(once, n)], n[once], line[once]
+            codes, wanted = _rare_words(hashes, n, ranks.value, similarity)
+            codes = mix(codes)
+            entries = np.zeros(len(codes), _ENTRY)
+            entries["code"] = codes >> np.uint64(32)
+            entries["size"] = np.repeat(np.minimum(n, _LONGEST), wanted)
+            entries["line"] = np.repeat(line.view(np.int64), wanted)
+            entries["sketch"] = np.repeat(_sketches(hashes, n), wanted, axis=0)
+            bucket = (codes & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets
             # Stable, so that the entries of a line stay side by side and compress well.
             order = np.argsort(bucket, kind="stable")
             names, starts = np.unique(bucket[order], return_index=True)
@@ -194,10 +200,12 @@ def _clusters(docs: DataFrame, text_col: str, n_words: int, similarity: float) -
 
     def gather(packs: pa.Table) -> pa.Table:
         entries = np.frombuffer(b"".join(packs["entries"].to_pylist()), _ENTRY)
-        entries = entries[np.lexsort([entries["line"], entries["size"], entries["code"]])]
-        code, size, line = (np.ascontiguousarray(entries[c]) for c in ("code", "size", "line"))
-        new = np.append(True, (code[1:] != code[:-1]) | (line[1:] != line[:-1]))
-        code, size, line, sketch = code[new], size[new], line[new], np.ascontiguousarray(entries["sketch"][new])
+        # The last bits of the line bring its repeats together; two lines that share them all are still told apart.
+        place = entries["code"].astype(np.uint64) << np.uint64(32) | entries["size"].astype(np.uint64) << np.uint64(16)
+        order = np.argsort(place | entries["line"].view(np.uint64) & np.uint64(0xFFFF))
+        code, line = entries["code"][order], entries["line"][order]
+        order = order[np.append(True, (code[1:] != code[:-1]) | (line[1:] != line[:-1]))]
+        code, size, line, sketch = (entries[c][order] for c in ("code", "size", "line", "sketch"))
         label = np.arange(len(line))
         for a, b in near_pairs(code, size, sketch, similarity):
             merge_labels(label, a, b)

@@ -130,13 +130,23 @@ def remove_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, i
                            text_col: str = "text") -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with its columns unchanged.
 
-    Rows that repeat an id count as one document. Documents without an id stay.
+    Rows that repeat an id and a fingerprint count as one document. Documents
+    without an id stay. Only the ids that have to go are looked up, so the
+    texts stay where they are as long as these are few.
     """
+    id_name, print_name = free_name(docs, "listed_id"), free_name(docs, "fingerprint")
     groups = near_duplicate_groups(docs.where(F.col(id_col).isNotNull()), shingle, radius, id_col, text_col)
-    name = free_name(docs, "kept_id")
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias(name)).distinct()
-    kept = docs.join(first, docs[id_col] == first[name], "left_semi").dropDuplicates([id_col])
-    return kept.union(docs.where(F.col(id_col).isNull()))
+    groups = stored(groups.toDF(id_name, print_name, "component_id"), "near-duplicates")
+    first = groups.where(F.col(id_name) == F.col("component_id"))
+    repeated = stored(groups.groupBy(id_name).count().where("count > 1").select(id_name), "repeated-ids")
+    later = groups.where(F.col(id_name) != F.col("component_id")).select(id_name)
+    listed = stored(later.union(repeated).distinct(), "listed-ids")
+    # Of an id that several rows have, each fingerprint is judged on its own.
+    several = (docs.join(repeated, docs[id_col] == repeated[id_name], "left_semi")
+               .withColumn(print_name, fingerprint_column(text_col, shingle)).dropDuplicates([id_col, print_name]))
+    kept = several.join(first.select(F.col(id_name), F.col(print_name).alias("kept_print")),
+                        (F.col(id_col) == F.col(id_name)) & (F.col(print_name) == F.col("kept_print")), "left_semi")
+    return docs.join(listed, docs[id_col] == listed[id_name], "left_anti").union(kept.select(*docs.columns))
 
 
 def near_duplicate_report(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:

@@ -101,6 +101,15 @@ def test_near_duplicates(docs, empty):
     assert simhash.near_duplicate_report(empty).count() == 0
 
 
+def test_near_duplicates_under_repeated_ids(spark):
+    # Made-up texts: two rows share the id 2, of which only one repeats document 1.
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "something else entirely"), (3, "something else entirely"), (None, "a b c d e f")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in [*rows, rows[2]]], "doc_id long, text string, fingerprint string, listed_id string")
+    kept = simhash.remove_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, rows[0][1]), (1, rows[0][1]), (2, rows[2][1])]
+
+
 def test_repeated_passages(docs, empty):
     rows, _ = _texts()
     first, split = {}, {i: WORDS.findall(t or "") for i, t in rows}
