@@ -32,6 +32,7 @@ _CODE_BITS = 44
 _SORTED_LINES = 1 << 64 - _CODE_BITS
 _BUCKET_WORDS = 1_000_000
 _BUCKET_LINES = 20_000
+_CACHED_LINES = 5_000
 _CLUSTER_LINES = 1 << 15
 
 
@@ -293,23 +294,24 @@ def _links(clusters: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     bucket = F.pmod(F.xxhash64(F.array_min("lines")), F.lit(buckets)).alias("bucket")
     members = clusters.select(bucket, "cluster", F.explode("lines").alias("line"))
 
-    def confirm(rows: pa.Table) -> pa.Table:
-        parts = [p for chunk in rows["text"].chunks for p in word_slices(chunk, ALPHANUMERIC)]
+    def confirm(members: pa.Table, lines: pa.Table) -> pa.Table:
+        lines = lines.sort_by("line")
+        parts = [p for chunk in lines["text"].chunks for p in word_slices(chunk, ALPHANUMERIC)]
         size = np.concatenate([np.diff(p.first) for p in parts])
         hashes = np.concatenate([p.hashes() for p in parts])
-        cluster, line = rows["cluster"].to_numpy(), rows["line"].to_numpy()
-        order = np.lexsort([line, size, cluster])
-        names, first, place = np.unique(line, return_index=True, return_inverse=True)
-        starts, ends = (np.cumsum(size) - size)[first], np.cumsum(size)[first]
-        place, label = place[order], np.arange(len(names))
+        names, ends = lines["line"].to_numpy(), np.cumsum(size)
+        starts, label, sketch = ends - size, np.arange(len(names)), _sketches(hashes, size)
+        cluster, place = members["cluster"].to_numpy(), np.searchsorted(names, members["line"].to_numpy())
+        order = np.lexsort([size[place], cluster])
+        cluster, place = cluster[order], place[order]
 
-        @lru_cache(maxsize=_BUCKET_LINES)
+        @lru_cache(maxsize=_CACHED_LINES)
         def words(i: int) -> frozenset[int]:
             return frozenset(hashes[starts[i]:ends[i]].tolist())
 
-        for left, right in near_pairs(cluster[order], size[order], _sketches(hashes, size)[order], similarity):
-            most = _allowed(size[order[right]], similarity)
+        for left, right in near_pairs(cluster, size[place], sketch[place], similarity):
             left, right = place[left], place[right]
+            most = _allowed(size[right], similarity)
             apart = label[left] != label[right]
             for a, b, edits in zip(left[apart].tolist(), right[apart].tolist(), most[apart].tolist()):
                 # Every word that only one line has takes an edit, which rules out most pairs at little cost.
@@ -319,7 +321,8 @@ def _links(clusters: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": pa.array(names[linked], pa.int64()), "b": pa.array(names[label[linked]], pa.int64())})
 
-    return members.join(texts, "line").groupBy("bucket").applyInArrow(confirm, "a long, b long")
+    wanted = members.select("bucket", "line").distinct().toDF("home", "line").join(texts, "line")
+    return members.groupBy("bucket").cogroup(wanted.groupBy("home")).applyInArrow(confirm, "a long, b long")
 
 
 def document_key(id_col: str, text_col: str) -> Column:
