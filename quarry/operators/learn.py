@@ -9,6 +9,7 @@ neither repeats folds nor returns held-out predictions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -46,7 +47,7 @@ class TreeCV:
     held_out: DataFrame          # (profile_id, repeat, fold, setting, label, predicted)
     scores: list[tuple[float, float]]  # (setting, mean held-out accuracy)
     best: float
-    model: DecisionTreeClassificationModel
+    model: DecisionTreeClassificationModel | None
 
 
 # Each leaf holds this share of the rows at least, so a tree has 2,000 leaves at most however many rows there are.
@@ -103,7 +104,8 @@ def leaf_predictions(tree, grid) -> list[tuple[int, float, float]]:
 
 def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[str, ...] = ("f", "m"),
                         grid=TREE_GRID, max_depth: int = 30, min_instances: int = 7,
-                        parallelism: int = 8, rows_per_partition: int = 20000) -> TreeCV:
+                        parallelism: int = 8, rows_per_partition: int = 20000,
+                        fold_vectors: Callable[[DataFrame, int, int], DataFrame] | None = None) -> TreeCV:
     """Repeated k-fold cross-validation of a Gini classification tree.
 
     Every (repeat, fold) trains on the other folds and predicts the held-out
@@ -114,6 +116,9 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
     Held-out rows are scored once per fold by the fitted model, which adds the
     leaf each row reaches; a join with the fold's small ``(leaf, setting)``
     table then gives the prediction under every setting.
+
+    ``fold_vectors(rows, repeat, fold)`` may replace the column ``vec`` by
+    vectors of that fold alone; then no tree is refitted on all rows.
     """
     spark = features.sparkSession
     label_map = spark.createDataFrame([(c, float(i)) for i, c in enumerate(classes)], "label string, _y double")
@@ -131,6 +136,8 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
     def run(job):
         r, f = job
         part = assigned.where(F.col("repeat") == r)
+        if fold_vectors:
+            part = fold_vectors(part, r, f)
         model = _tree(lowest, max_depth, min_instances).fit(part.where(F.col("fold") != f))
         table = [(r, f, float(leaf), g, p) for leaf, g, p in leaf_predictions(_tree_nodes(model), grid)]
         held = (model.setLeafCol("_leaf").transform(part.where(F.col("fold") == f))
@@ -155,13 +162,19 @@ def cross_validate_tree(features: DataFrame, folds: DataFrame, classes: tuple[st
            .groupBy("setting").agg(F.avg("a").alias("acc")).collect())
     scores = sorted((float(r["setting"]), float(r["acc"])) for r in acc)
     best = max(scores, key=lambda t: (t[1], t[0]))[0]
-    model = _tree(best, max_depth, min_instances).fit(data)
+    model = None if fold_vectors else _tree(best, max_depth, min_instances).fit(data)
     # ``held`` is materialised by the scores above, so its inputs can go.
     assigned.unpersist()
     data.unpersist()
     return TreeCV(held, scores, best, model)
 
 
+def fold_accuracy(held_out: DataFrame) -> DataFrame:
+    """``(repeat, fold, accuracy)``: the share of right predictions in each held-out fold."""
+    return held_out.groupBy("repeat", "fold").agg(
+        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"))
+
+
 def confusion_matrix(held_out: DataFrame, classes: tuple[str, ...] = ("f", "m")) -> DataFrame:
     """``(predicted, actual, share, accuracy)`` in percent of all held-out predictions."""
     spark = held_out.sparkSession

@@ -175,6 +175,32 @@ def vocabulary(counts: DataFrame, n_docs: int, min_df: float = 0.2,
                        (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("index"))
 
 
+def fold_vocabularies(counts: DataFrame, folds: DataFrame, min_df: float = 0.2, min_tf: float = 0.2) -> DataFrame:
+    """``(repeat, fold, n_docs, terms, idf)``: each fold's :func:`vocabulary` without its own documents.
+
+    ``n_docs`` counts the documents of the fold. Every term is counted once for
+    each fold; what the other documents hold is the total less the fold's own
+    counts, so no fold reads the corpus again. ``terms`` are in code-point order.
+    """
+    sizes = folds.groupBy("repeat", "fold").agg(F.count(F.lit(1)).alias("n_docs"))
+    sizes = sizes.withColumn("n", F.sum("n_docs").over(Window.partitionBy("repeat")) - F.col("n_docs"))
+    own = (counts.join(folds, "profile_id").groupBy("repeat", "fold", "term")
+           .agg(F.count(F.lit(1)).alias("own_df"), F.sum("n").alias("own_tf")))
+    total = own.groupBy("repeat", "term").agg(F.sum("own_df").alias("df"), F.sum("own_tf").alias("tf"))
+    # A term may be missing from a fold, so the totals are laid out over all folds of their repeat.
+    every = total.join(sizes.groupBy("repeat").agg(F.collect_list(F.struct("fold", "n")).alias("folds")), "repeat")
+    every = every.select("repeat", "term", "df", "tf", F.explode("folds").alias("f")).select("*", "f.*")
+    rest = every.where(F.col("df") >= F.lit(min_df) * F.col("n")).join(own, ["repeat", "fold", "term"], "left").select(
+        "repeat", "fold", "term", "n", (F.col("df") - F.coalesce("own_df", F.lit(0))).alias("df"),
+        (F.col("tf") - F.coalesce("own_tf", F.lit(0))).alias("tf"))
+    kept = rest.where((F.col("df") >= F.lit(min_df) * F.col("n")) & (F.col("tf") >= F.lit(min_tf) * F.col("n")) & (F.col("df") > 0))
+    listed = kept.groupBy("repeat", "fold").agg(
+        F.array_sort(F.collect_list(F.struct("term", F.log10(F.col("n") / F.col("df")).alias("idf")))).alias("kept"))
+    return sizes.join(listed, ["repeat", "fold"], "left").select(
+        "repeat", "fold", "n_docs", F.coalesce("kept.term", F.array().cast("array<string>")).alias("terms"),
+        F.coalesce("kept.idf", F.array().cast("array<double>")).alias("idf"))
+
+
 def tfidf(counts: DataFrame, vocab: DataFrame, drop_terms: DataFrame | None = None) -> DataFrame:
     """``weight = n / (total + 1) * idf`` over kept terms; total re-summed per document.
 

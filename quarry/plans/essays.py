@@ -33,11 +33,14 @@ ARTIFACTS = ("vocabulary", "weights", "folds", "predictions", "reweighted", "pca
 
 
 class EssayJob:
-    """The essay chain over one profiles table, writing into one run folder."""
+    """The essay chain over one profiles table, or over the ``profiles`` given, writing into one run folder."""
 
     def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None,
-                 min_df: float = 0.2, min_tf: float = 0.2, write: bool = True, check: bool = False):
+                 min_df: float = 0.2, min_tf: float = 0.2, write: bool = True, check: bool = False,
+                 profiles: DataFrame | None = None):
         self.spark, self.folder = spark, folder
+        if profiles is not None:
+            self.profiles = spread(profiles)
         self.min_df, self.min_tf = min_df, min_tf
         self.write, self.check = write, check
         self.artifact_rows: dict[str, int] = {}
