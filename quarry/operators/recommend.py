@@ -136,22 +136,34 @@ def user_neighbors(similarity: DataFrame, nn: int = 25) -> DataFrame:
             .select("user_id", "rank", "neighbor_id", "sim"))
 
 
-def item_similarity(train: DataFrame, k: int = 30) -> DataFrame:
-    """Item-item cosine on centred training cells, ``k`` neighbours per item.
+def item_pair_sums(train: DataFrame) -> DataFrame:
+    """``(i, j, _dot, _ni, _nj)``: what the common users of each item pair add to its cosine.
 
-    Each unordered pair is computed once (``i < j``) from a self-join on the
-    user and mirrored afterwards, halving the pair work.
+    Each unordered pair is computed once (``i < j``) from a self-join on the user.
     """
     a = train.select("user_id", F.col("isbn").alias("i"), F.col("centered").alias("ci"))
     b = train.select("user_id", F.col("isbn").alias("j"), F.col("centered").alias("cj"))
-    sums = (a.join(b, "user_id").where(F.col("i") < F.col("j"))
+    return (a.join(b, "user_id").where(F.col("i") < F.col("j"))
             .groupBy("i", "j").agg(F.sum(F.col("ci") * F.col("cj")).alias("_dot"),
                                    F.sum(F.col("ci") * F.col("ci")).alias("_ni"),
                                    F.sum(F.col("cj") * F.col("cj")).alias("_nj")))
+
+
+def mirrored_similarity(sums: DataFrame) -> DataFrame:
+    """``(i, j, sim)`` in both directions for item pairs given by their sums; a zero denominator gives no row."""
     _, sim = _similarity_from_sums(F.col("_dot"), F.col("_ni"), F.col("_nj"))
     half = sums.select("i", "j", sim.alias("sim")).where(F.col("sim").isNotNull())
-    both = half.unionByName(half.select(F.col("j").alias("i"), F.col("i").alias("j"), "sim"))
-    return (top_k(both, "i", "j", "sim", k)
+    return half.unionByName(half.select(F.col("j").alias("i"), F.col("i").alias("j"), "sim"))
+
+
+def item_similarity(train: DataFrame, k: int = 30) -> DataFrame:
+    """Item-item cosine on centred training cells, ``k`` neighbours per item."""
+    return nearest_items(mirrored_similarity(item_pair_sums(train)), k)
+
+
+def nearest_items(similarity: DataFrame, k: int = 30) -> DataFrame:
+    """``(isbn, rank, neighbor_isbn, sim)``: the ``k`` most similar items of each."""
+    return (top_k(similarity, "i", "j", "sim", k)
             .select(F.col("i").alias("isbn"), "rank", F.col("j").alias("neighbor_isbn"), "sim"))
 
 
