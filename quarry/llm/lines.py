@@ -11,7 +11,6 @@ occurrence stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -32,7 +31,6 @@ _CODE_BITS = 44
 _SORTED_LINES = 1 << 64 - _CODE_BITS
 _BUCKET_WORDS = 1_000_000
 _BUCKET_LINES = 20_000
-_CACHED_LINES = 5_000
 _CLUSTER_LINES = 1 << 15
 
 
@@ -106,10 +104,10 @@ def _allowed(size: np.ndarray, similarity: float) -> np.ndarray:
     return np.floor((1 - similarity) * size + 1e-9).astype(np.int64)
 
 
-def _sketches(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """A sketch of 256 bits of each line: every word flips one bit, so an edit changes two bits at most."""
-    bit, part = np.uint64(1) << (hashes >> np.uint64(32) & np.uint64(63)), hashes >> np.uint64(38) & np.uint64(3)
-    flipped = [np.where(part == k, bit, np.uint64(0)) for k in range(4)]
+def _sketches(hashes: np.ndarray, n: np.ndarray, parts: int = 4) -> np.ndarray:
+    """A sketch of ``parts`` times 64 bits of each line: every word flips one bit, so an edit changes two at most."""
+    bit, part = np.uint64(1) << (hashes >> np.uint64(32) & np.uint64(63)), hashes >> np.uint64(38) & np.uint64(parts - 1)
+    flipped = [np.where(part == k, bit, np.uint64(0)) for k in range(parts)]
     return np.stack([np.bitwise_xor.reduceat(f, np.cumsum(n) - n) for f in flipped], axis=1)
 
 
@@ -255,33 +253,37 @@ def _line_texts(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
     return found.join(wanted, "line", "left_semi").dropDuplicates(["line"])
 
 
-def word_edits(a: np.ndarray, b: np.ndarray) -> int:
-    """The fewest words to insert, delete or replace to turn ``a`` into ``b``, both arrays of word hashes.
+def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """Whether ``most`` words to insert, delete or replace turn ``a`` into ``b``, both arrays of word hashes.
 
-    What the lines begin and end with in common is left out. The rest is
+    What the lines begin and end with in common is left out. Every word that
+    only one of them has takes an edit, which settles most cases. The rest is
     compared a column of the distance table at a time, as the bits of whole
     numbers (Myers' method).
     """
     for _ in range(2):
-        most = min(len(a), len(b))
-        differs = np.flatnonzero(a[:most] != b[:most])
-        same = differs[0] if len(differs) else most
+        shorter = min(len(a), len(b))
+        differs = np.flatnonzero(a[:shorter] != b[:shorter])
+        same = differs[0] if len(differs) else shorter
         a, b = a[same:][::-1], b[same:][::-1]
-    if not len(a) or not len(b):
-        return max(len(a), len(b))
+    if max(len(a), len(b)) <= most or not len(a) or not len(b):
+        return max(len(a), len(b)) <= most
+    a, b = a.tolist(), b.tolist()
+    if len(set(a).difference(b)) > most or len(set(b).difference(a)) > most:
+        return False
     places: dict[int, int] = {}
-    for i, word in enumerate(a.tolist()):
+    for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
     every, last, edits = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
     more, less = every, 0
-    for word in b.tolist():
+    for word in b:
         equal = places.get(word, 0)
         across = ((equal & more) + more ^ more) | equal
         up, down = (less | ~(across | more)) & every, more & across
         edits += bool(up & last) - bool(down & last)
         up, down = up << 1 | 1, down << 1
         more, less = (down | ~(equal | less | up)) & every, up & (equal | less) & every
-    return edits
+    return edits <= most
 
 
 def _links(clusters: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -300,23 +302,17 @@ def _links(clusters: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         size = np.concatenate([np.diff(p.first) for p in parts])
         hashes = np.concatenate([p.hashes() for p in parts])
         names, ends = lines["line"].to_numpy(), np.cumsum(size)
-        starts, label, sketch = ends - size, np.arange(len(names)), _sketches(hashes, size)
+        starts, label, sketch = ends - size, np.arange(len(names)), _sketches(hashes, size, 8)
         cluster, place = members["cluster"].to_numpy(), np.searchsorted(names, members["line"].to_numpy())
         order = np.lexsort([size[place], cluster])
         cluster, place = cluster[order], place[order]
 
-        @lru_cache(maxsize=_CACHED_LINES)
-        def words(i: int) -> frozenset[int]:
-            return frozenset(hashes[starts[i]:ends[i]].tolist())
-
         for left, right in near_pairs(cluster, size[place], sketch[place], similarity):
             left, right = place[left], place[right]
             most = _allowed(size[right], similarity)
             apart = label[left] != label[right]
             for a, b, edits in zip(left[apart].tolist(), right[apart].tolist(), most[apart].tolist()):
-                # Every word that only one line has takes an edit, which rules out most pairs at little cost.
-                if (label[a] != label[b] and len(words(a) - words(b)) <= edits and len(words(b) - words(a)) <= edits
-                        and word_edits(hashes[starts[a]:ends[a]], hashes[starts[b]:ends[b]]) <= edits):
+                if label[a] != label[b] and within_edits(hashes[starts[a]:ends[a]], hashes[starts[b]:ends[b]], edits):
                     merge_labels(label, np.array([a]), np.array([b]))
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": pa.array(names[linked], pa.int64()), "b": pa.array(names[label[linked]], pa.int64())})

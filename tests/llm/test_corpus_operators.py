@@ -165,11 +165,12 @@ def _plain_edits(a, b):
     return row[-1]
 
 
-def test_word_edits():
+def test_within_edits():
     rng = np.random.default_rng(4)
     for _ in range(2_000):
         a, b = (rng.integers(0, 4, rng.integers(0, 12)).astype(np.uint64) for _ in range(2))
-        assert lines.word_edits(a, b) == _plain_edits(a.tolist(), b.tolist())
+        edits = _plain_edits(a.tolist(), b.tolist())
+        assert [lines.within_edits(a, b, most) for most in range(13)] == [edits <= most for most in range(13)]
 
 
 @pytest.mark.parametrize("similarity", [0.8, 0.5])
