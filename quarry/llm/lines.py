@@ -306,14 +306,13 @@ def _links(clusters: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         cluster, place = members["cluster"].to_numpy(), np.searchsorted(names, members["line"].to_numpy())
         order = np.lexsort([size[place], cluster])
         cluster, place = cluster[order], place[order]
-
         for left, right in near_pairs(cluster, size[place], sketch[place], similarity):
             left, right = place[left], place[right]
             most = _allowed(size[right], similarity)
-            apart = label[left] != label[right]
-            for a, b, edits in zip(left[apart].tolist(), right[apart].tolist(), most[apart].tolist()):
-                if label[a] != label[b] and within_edits(hashes[starts[a]:ends[a]], hashes[starts[b]:ends[b]], edits):
-                    merge_labels(label, np.array([a]), np.array([b]))
+            apart = np.flatnonzero(label[left] != label[right])
+            similar = [k for k, a, b, edits in zip(apart.tolist(), left[apart].tolist(), right[apart].tolist(), most[apart].tolist())
+                       if within_edits(hashes[starts[a]:ends[a]], hashes[starts[b]:ends[b]], edits)]
+            merge_labels(label, left[similar], right[similar])
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": pa.array(names[linked], pa.int64()), "b": pa.array(names[label[linked]], pa.int64())})
 
