@@ -62,9 +62,9 @@ ENGLISH_STOP_WORDS = (
 # A word character is a Unicode letter, a decimal digit or an underscore.
 WORD_CHAR = r"[\p{L}\p{Nd}_]"
 
-# A token is a maximal run of letters, marks and digits, joined across single
+# A token is a maximal run of letters, marks and decimal digits, joined across single
 # inner apostrophes (straight or curly) and hyphens.
-TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+(?:['’-][\p{L}\p{M}\p{N}]+)*"
+TOKEN_PATTERN = r"[\p{L}\p{M}\p{Nd}]+(?:['’-][\p{L}\p{M}\p{Nd}]+)*"
 
 # Stems of a single ASCII letter carry no meaning and are dropped.
 ONE_LETTER = r"^[a-z]\z"

@@ -54,6 +54,11 @@ def test_blank_and_tokens(spark):
     assert toks[3] == ["best", "s", "été"]
 
 
+def test_signs_that_look_like_digits_end_a_token(spark):
+    df = spark.createDataFrame([(1, "room½size 5m² x3", "f")], DOCS)
+    assert ops.tokenize(df).first().tokens == ["room", "size", "5m", "x3"]
+
+
 def _python_tokens(text):
     stops = set(ops.ENGLISH_STOP_WORDS)
     blanked = regex.sub(ops.blank_pattern(), " ", text)
