@@ -24,11 +24,6 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, run_dir(df.sparkSession, job))
 
 
-def free_shuffles(df: DataFrame) -> None:
-    """Let Spark delete the shuffle files of finished jobs now; it does so once their plans are collected."""
-    df.sparkSession.sparkContext._jvm.System.gc()
-
-
 def held_out(id_col: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id's text leaves the remainder ``fold``; false for a null id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -5,8 +5,10 @@ before, then the word from its class. Exchange clustering finds the classes:
 each word moves to the class where it makes the corpus most likely, until few
 words move. The most frequent words start it on one machine, with all others in
 groups that share their last two bytes. Sweeps over the whole corpus then move
-every word seen at least ``LEAST`` times on its own. Rarer and unseen words have
-the class of their group, so every word has a class.
+every word seen at least ``LEAST`` times on its own, until it stays in its class.
+At the end the most frequent words choose once more, now that all others have
+classes. Rarer and unseen words have the class of their group, so every word has
+a class.
 
 Word counts cover the whole training part and stay distributed. Words seen at
 least ``LEAST`` times are sent to the tasks, about 20 bytes each; counts of rarer
@@ -23,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import free_shuffles, held_out, stored
+from quarry.llm.frames import held_out, stored
 from quarry.llm.textarrays import NOT_SPACE, Words, word_slices
 
 LEAST = 10  # occurrences from which a word has a class of its own choice
-SINGLE = 768  # words that start the clustering
+SINGLE = 768  # words that start and end the clustering, one after the other
 GROUPS = 256  # groups of other words
 BUCKET = 20_000  # words that one task moves at a time
 END = np.uint64(0)  # the token after the last word; no word has this hash
@@ -83,12 +85,19 @@ class ClassModel:
         return np.where(known, self.counts[at], 0), np.where(known, self.types[at], len(self.words) + groups)
 
 
-def exchange_clusters(pairs: np.ndarray, n_classes: int = 64, sweeps: int = 12) -> np.ndarray:
-    """A class for each type that makes the type bigrams ``pairs[before, after]`` likely."""
+def exchange_clusters(pairs: np.ndarray, n_classes: int = 64, sweeps: int = 12,
+                      start: np.ndarray | None = None, free: int | None = None) -> np.ndarray:
+    """A class for each type that makes the type bigrams ``pairs[before, after]`` likely.
+
+    Types begin in the classes ``start``, if given; only the first ``free`` types may leave theirs.
+    """
     n = len(pairs)
     order = np.argsort(-pairs.sum(1), kind="stable")
     classes = np.empty(n, np.int64)
     classes[order] = np.arange(n) % n_classes
+    if start is not None:
+        classes = start.copy()
+    order = order[order < (n if free is None else free)]
     member = np.eye(n_classes)[classes]
     after, before = pairs @ member, pairs.T @ member
     joint = member.T @ after
@@ -160,27 +169,27 @@ def _pair_counts(typed: DataFrame, kinds: np.ndarray, end: int, n: int) -> np.nd
     return pairs.reshape(n, n)
 
 
-def _moved(typed: DataFrame, classes: np.ndarray, joint: np.ndarray, end: int) -> np.ndarray:
-    """``classes`` after every word but the first ``SINGLE`` chose the class that suits its neighbours' classes best.
+def _moved(typed: DataFrame, classes: np.ndarray, joint: np.ndarray, end: int, free: np.ndarray) -> np.ndarray:
+    """``classes`` after every type marked in ``free`` chose the class that suits its neighbours' classes best.
 
-    All words choose at once, against the same class transitions ``joint``.
+    All choose at once, against the same class transitions ``joint``.
     """
     n, n_words = len(joint), len(classes) - GROUPS
     buckets = 1 + n_words // BUCKET
-    shared = typed.sparkSession.sparkContext.broadcast(classes)
+    shared = typed.sparkSession.sparkContext.broadcast((classes, free))
     follow = np.log(joint + 1)
     rows, columns = np.log(joint.sum(1) + n), np.log(joint.sum(0) + n)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, free = shared.value
         for batch in batches:
             keys = [np.zeros(0, np.int64)]
             for types in batch["types"]:
                 word = np.frombuffer(types.as_buffer(), np.int32).astype(np.int64)
-                kind = shared.value[word]
-                free = (word >= SINGLE) & (word < n_words)
+                kind, chooses = classes[word], free[word]
                 place = (word % buckets * BUCKET * 2 + word // buckets) * 2 * n
-                before = np.append(shared.value[end], kind[:-1])
-                keys += [(place[:-1] + kind[1:])[free[:-1]], (place + n + before)[free]]
+                before = np.append(classes[end], kind[:-1])
+                keys += [(place[:-1] + kind[1:])[chooses[:-1]], (place + n + before)[chooses]]
             key, times = np.unique(np.concatenate(keys), return_counts=True)
             cuts = np.searchsorted(key, np.arange(buckets + 1) * BUCKET * 4 * n)
             spans = [(b, slice(cuts[b], cuts[b + 1])) for b in range(buckets) if cuts[b] < cuts[b + 1]]
@@ -225,16 +234,24 @@ def train_class_model(docs: DataFrame, counts: DataFrame, n_classes: int = 64, s
                             SINGLE + np.arange(GROUPS)])
     classes = exchange_clusters(_pair_counts(typed, start, end, SINGLE + GROUPS), n_classes)[start]
     joint = _pair_counts(typed, classes, end, n_classes)
-    for _ in range(sweeps if len(words) > SINGLE else 0):
-        moved = _moved(typed, classes, joint, end)
-        free_shuffles(docs)
+    free = (np.arange(len(classes)) >= SINGLE) & (np.arange(len(classes)) < len(words))
+    for _ in range(sweeps):
+        if free.sum() <= len(words) / 200:
+            break
+        moved = _moved(typed, classes, joint, end, free)
         after = _pair_counts(typed, moved, end, n_classes)
         if _likelihood(after) <= _likelihood(joint):
             break
-        few = (moved != classes).sum() < len(words) / 200
+        # A word that stays has settled; only the others choose again.
+        free = moved != classes
         classes, joint = moved, after
-        if few:
-            break
+    if len(words) > SINGLE:
+        ranks = np.arange(len(classes))
+        kinds = np.where(ranks < SINGLE, ranks, SINGLE + classes)
+        pairs = _pair_counts(typed, kinds, end, SINGLE + n_classes)
+        last = exchange_clusters(pairs, n_classes, start=np.append(classes[:SINGLE], np.arange(n_classes)), free=SINGLE)
+        classes, member = last[kinds], np.eye(n_classes)[last]
+        joint = member.T @ pairs @ member
     model.classes = classes
     # A class never seen after another has its overall share of n_classes extra transitions.
     share = (joint.sum(0) + 1) / (joint.sum() + n_classes)
