@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,3 +112,27 @@ def fill_gaps(cube: DataFrame, test_every: int = 53, test_hours: int = 3) -> Dat
         "type", "respondent", "ts", F.coalesce("value", _estimate(F.col("value"))).alias("value"),
         F.when(F.col("value").isNotNull(), "known").otherwise("estimated").alias("source"),
         F.when(test, _estimate(F.col("seen"))).alias("test_estimate"))
+
+
+def forecast_days(readings: DataFrame, days: list[date], weeks: int = 4) -> DataFrame:
+    """``(respondent, ts, forecast)``: every hour of ``days``, from what was loaded before the day began in Eastern time.
+
+    ``readings`` are parsed readings of one measure. The forecast is the median
+    of the same hour of the week over the last ``weeks`` weeks; without any,
+    that of the same hour of day; without these, the mean of all the area's
+    readings. Of an hour reported several times, the latest value known by then
+    counts. Areas without a value by then have no rows.
+    """
+    midnight = F.unix_date("day").cast("long") * _DAY + 5 * 3600
+    known = (readings.where("value IS NOT NULL").withColumn("day", F.explode(F.array(*map(F.lit, days))))
+             .where(F.unix_micros("loaded_at") < midnight * 1_000_000))
+    before = F.datediff("day", F.to_date("ts"))
+    cells = (known.where(before.between(1, 7 * weeks)).groupBy("respondent", "day", "ts")
+             .agg(F.max(F.struct("loaded_at", "reading_id", "value"))["value"].alias("value")))
+    usual = cells.groupBy("respondent", "day", F.hour("ts").alias("hour")).agg(
+        F.median(F.when(before % 7 == 0, F.col("value"))).alias("weekly"), F.median("value").alias("daily"))
+    hours = known.groupBy("respondent", "day").agg(F.avg("value").alias("mean")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    ts = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))
+    return hours.join(usual, ["respondent", "day", "hour"], "left").select(
+        "respondent", ts.alias("ts"), F.coalesce("weekly", "daily", "mean").alias("forecast"))

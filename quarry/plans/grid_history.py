@@ -1,13 +1,17 @@
-"""Grid jobs that look at readings over time: vintages of daily totals, unusual hours and estimates for gaps."""
+"""Grid jobs that look at readings over time: vintages of daily totals, unusual hours, estimates for gaps
+and forecasts."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import grid as cubes
 from quarry.operators import grid_history as ops
-from quarry.plans.grid import _LATEST, _PARSED, grid_latest_readings, grid_readings_load_validate
+from quarry.plans.grid import (_LATEST, _PARSED, WEEK_END, WEEK_START, _date_range, current_cells, grid_latest_readings,
+                               grid_readings_load_validate)
 from quarry.session import run_dir
 from quarry.sources.files import write_table
 from quarry.sources.tables import load_table
@@ -34,6 +38,28 @@ def grid_gap_estimates(spark: SparkSession, folder: str, out_dir: str | None = N
     return write_table(ops.fill_gaps(parts[0].unionByName(parts[1])), f"{out}/filled")
 
 
+def grid_demand_forecast(spark: SparkSession, folder: str, start: str = WEEK_START, end: str = WEEK_END,
+                         out_dir: str | None = None) -> DataFrame:
+    """Each area's demand for every hour from ``start`` to before ``end``, forecast day by day, and what it came to.
+
+    A day's forecasts use only readings loaded before its midnight in Eastern
+    standard time; ``forecast`` is null for an area without a value by then,
+    ``actual`` where the hour is missing. Both times are midnights.
+    """
+    out = out_dir or run_dir(spark, "grid_demand_forecast")
+    readings = grid_readings_load_validate(spark, folder, out_dir=f"{out}/load").where("type = 'D'")
+    first, last = datetime.fromisoformat(start).date(), datetime.fromisoformat(end).date() - timedelta(days=1)
+    forecasts = ops.forecast_days(readings, _date_range(first, last))
+    hour = F.make_dt_interval(hours=F.lit(1))
+    span = [F.lit(t).cast("timestamp_ntz") for t in (start, end)]
+    hours = readings.select("respondent").distinct().select(
+        "respondent", F.explode(F.sequence(span[0], span[1] - hour, hour)).alias("ts"))
+    actual = current_cells(spark, readings, f"{out}/current_cells").select("respondent", "ts", F.col("value").alias("actual"))
+    keys = ["respondent", "ts"]
+    return write_table(hours.join(forecasts, keys, "left").join(actual, keys, "left").select(*keys, "forecast", "actual"),
+                       f"{out}/forecasts")
+
+
 # ================================================================ reference SQL
 
 GRID_VINTAGE_REPORT_SQL = "WITH " + _PARSED + """,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import ratings as ops
 from quarry.operators import recommend as cf
+from quarry.operators.offsets import fit_offsets, predict_offsets
 from quarry.plans import ratings
 from quarry.session import run_dir
 from quarry.sources.files import write_checked, write_table
@@ -184,3 +185,18 @@ scored AS (
 SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS rank, isbn, score, support FROM scored
 WINDOW w AS (PARTITION BY user_id ORDER BY round(score, 9) DESC, round(support, 9) DESC, isbn)
 QUALIFY row_number() OVER w <= 10"""
+
+
+def every_reader_rating_predictions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One hidden rating of every reader with two or more, and what a model of all other ratings predicts for it.
+
+    The model covers readers whom the cleaning for the recommenders leaves out.
+    Its last reader and book offsets stay under ``out_dir``.
+    """
+    out = out_dir or run_dir(spark, "every_reader_rating_predictions")
+    # With a single fold, every reader with two ratings is a test reader.
+    split = write_table(cf.split_ratings(ratings.rating_matrix(spark, folder), k=1), f"{out}/split")
+    hidden = F.col("role") == cf.UNKNOWN
+    users, items = fit_offsets(split.where(~hidden), lambda name, table: write_table(table, f"{out}/{name}"))
+    wanted = split.where(hidden).select("user_id", "isbn", "rating")
+    return write_table(predict_offsets(users, items, wanted), f"{out}/predictions")
