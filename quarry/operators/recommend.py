@@ -175,24 +175,28 @@ def _unseen(cells: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def ubcf_predict(neighbors: DataFrame, train: DataFrame, known: DataFrame,
-                 means: DataFrame, weighted: bool = False) -> DataFrame:
+                 means: DataFrame, weighted: bool = False, wanted: DataFrame | None = None) -> DataFrame:
     """User-based predictions for the query users of ``neighbors``.
 
     Unweighted: ``mean(u) + avg c(v, i)`` over the neighbours v who rated i,
     with ``n_neighbors`` counting them. Weighted: ``mean(u) + sum s c / sum s``,
     no row when ``sum s`` is 0. Items the user has a known cell for are not
     predicted. Predictions are not clamped to the rating scale. ``neighbors`` is
-    read more than once, so pass a stored table.
+    read more than once, so pass a stored table. With ``wanted``, only its cells
+    ``(user_id, isbn)`` are predicted, from a few rows each.
     """
     nb = neighbors.select("user_id", "neighbor_id", "sim")
     rated = train.select(F.col("user_id").alias("neighbor_id"), "isbn", "centered")
-    contrib = _unseen(salted_join(nb, rated, "neighbor_id", spread_by="user_id"), known)
+    if wanted is None:
+        contrib = salted_join(nb, rated, "neighbor_id", spread_by="user_id")
+    else:
+        contrib = nb.join(wanted.select("user_id", "isbn"), "user_id").join(rated, ["neighbor_id", "isbn"])
     grouped = contrib.groupBy("user_id", "isbn").agg(
         F.avg("centered").alias("_avg"),
         F.count(F.lit(1)).alias("n_neighbors"),
         F.sum(F.col("sim") * F.col("centered")).alias("_ws"),
         F.sum("sim").alias("_w"))
-    out = grouped.join(means, "user_id")
+    out = _unseen(grouped, known).join(means, "user_id")
     if weighted:
         return (out.where(F.abs("_w") > 1e-9)
                 .select("user_id", "isbn", (F.col("mean") + F.col("_ws") / F.col("_w")).alias("prediction")))
@@ -200,25 +204,31 @@ def ubcf_predict(neighbors: DataFrame, train: DataFrame, known: DataFrame,
                       F.col("n_neighbors").cast("bigint"))
 
 
-def ibcf_scores(item_neighbors: DataFrame, known: DataFrame, means: DataFrame) -> DataFrame:
+def ibcf_scores(item_neighbors: DataFrame, known: DataFrame, means: DataFrame,
+                wanted: DataFrame | None = None) -> DataFrame:
     """Item-based predictions ``(user_id, isbn, prediction, support)`` from each query user's known cells.
 
     ``mean(u) + sum s(i, j) c(u, j) / sum s(i, j)`` over neighbours j of i with
     a known cell of u; ``support`` is the weight sum, and there is no row where
     it is 0. ``item_neighbors`` is read more than once, so pass a stored table.
+    With ``wanted``, only its cells ``(user_id, isbn)`` are predicted.
     """
     nb = item_neighbors.select("isbn", F.col("neighbor_isbn").alias("j"), "sim")
     k = known.select("user_id", F.col("isbn").alias("j"), "centered")
-    contrib = _unseen(salted_join(k, nb, "j", spread_by="user_id"), known)
+    if wanted is None:
+        contrib = salted_join(k, nb, "j", spread_by="user_id")
+    else:
+        contrib = wanted.select("user_id", "isbn").join(nb, "isbn").join(k, ["user_id", "j"])
     grouped = contrib.groupBy("user_id", "isbn").agg(
         F.sum(F.col("sim") * F.col("centered")).alias("_ws"), F.sum("sim").alias("support"))
-    return (grouped.where(F.round("support", 9) != 0).join(means, "user_id")
+    return (_unseen(grouped.where(F.round("support", 9) != 0), known).join(means, "user_id")
             .select("user_id", "isbn", (F.col("mean") + F.col("_ws") / F.col("support")).alias("prediction"), "support"))
 
 
-def ibcf_predict(item_neighbors: DataFrame, known: DataFrame, means: DataFrame) -> DataFrame:
+def ibcf_predict(item_neighbors: DataFrame, known: DataFrame, means: DataFrame,
+                 wanted: DataFrame | None = None) -> DataFrame:
     """The predictions of :func:`ibcf_scores` without their support."""
-    return ibcf_scores(item_neighbors, known, means).drop("support")
+    return ibcf_scores(item_neighbors, known, means, wanted).drop("support")
 
 
 def prediction_matrix(known: DataFrame, predictions: DataFrame) -> DataFrame:

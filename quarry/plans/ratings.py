@@ -193,16 +193,21 @@ class RecommenderInputs:
     def user_neighbors(self, nn: int = 25) -> DataFrame:
         return cf.user_neighbors(cf.user_similarity(self.known, self.train), nn)
 
-    def predictions(self, model: str = "ubcf", nn: int = 25, k_items: int = 30) -> DataFrame:
-        """The model's predictions; its neighbours are written once and read back."""
+    def predictions(self, model: str = "ubcf", nn: int = 25, k_items: int = 30,
+                    wanted: DataFrame | None = None) -> DataFrame:
+        """The model's predictions, or those of the ``wanted`` cells; its neighbours are written once and read back."""
         if model in ("ubcf", "ubcf_weighted"):
             return cf.ubcf_predict(_kept(self.user_neighbors(nn), "user_neighbors"), self.train, self.known,
-                                   self.means, weighted=model == "ubcf_weighted")
+                                   self.means, weighted=model == "ubcf_weighted", wanted=wanted)
         if model == "ibcf":
             return cf.ibcf_predict(_kept(cf.item_similarity(self.train, k_items), "item_neighbors"), self.known,
-                                   self.means)
+                                   self.means, wanted)
         raise ValueError(f"unknown model {model!r}")
 
+    def user_errors(self, model: str) -> DataFrame:
+        """Each test user's error. Only the hidden cells are predicted."""
+        return cf.accuracy_by_user(self.predictions(model, wanted=self.unknown), self.unknown)
+
 
 def _kept(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a run folder of its own and read back."""
@@ -283,8 +288,7 @@ def prediction_matrix(spark: SparkSession, folder: str, model: str = "ubcf") ->
 
 def accuracy_by_user(spark: SparkSession, folder: str, model: str = "ubcf") -> DataFrame:
     """Per test user RMSE, MSE and MAE of the hidden cell's prediction."""
-    inp = _inputs(spark, folder)
-    return cf.accuracy_by_user(inp.predictions(model), inp.unknown)
+    return _inputs(spark, folder).user_errors(model)
 
 
 def _evaluation(spark: SparkSession, folder: str, model: str, out_dir: str | None) -> DataFrame:
@@ -320,15 +324,13 @@ def error_histogram(spark: SparkSession, folder: str, model: str = "ubcf") -> Da
 def error_histogram_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user RMSE histograms of both models on shared width-1 bins."""
     inp = _inputs(spark, folder)
-    a = cf.accuracy_by_user(inp.predictions("ubcf"), inp.unknown)
-    b = cf.accuracy_by_user(inp.predictions("ibcf"), inp.unknown)
-    return cf.compare_histograms(a, b, "rmse", "ubcf", "ibcf")
+    return cf.compare_histograms(inp.user_errors("ubcf"), inp.user_errors("ibcf"), "rmse", "ubcf", "ibcf")
 
 
 def model_error_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user RMSE of both models side by side, users scored by either."""
     inp = _inputs(spark, folder)
-    return compare_errors(*[cf.accuracy_by_user(inp.predictions(m), inp.unknown) for m in ("ubcf", "ibcf")])
+    return compare_errors(inp.user_errors("ubcf"), inp.user_errors("ibcf"))
 
 
 def compare_errors(ubcf: DataFrame, ibcf: DataFrame) -> DataFrame:

@@ -25,12 +25,12 @@ MODELS = ("ubcf", "ibcf")
 
 
 def _saved_predictions(spark: SparkSession, store: str, model: str) -> tuple[DataFrame, DataFrame]:
-    """Predictions of a saved model and the hidden cells, from the tables in ``store`` alone."""
+    """A saved model's predictions of the hidden cells, and these cells, from the tables in ``store`` alone."""
     inputs = ratings.RecommenderInputs(spark.read.parquet(f"{store}/split"))
     if model == "ubcf":
-        return inputs.predictions("ubcf"), inputs.unknown
+        return inputs.predictions("ubcf", wanted=inputs.unknown), inputs.unknown
     items = spark.read.parquet(f"{store}/item_model")
-    return cf.ibcf_predict(items, inputs.known, inputs.means), inputs.unknown
+    return cf.ibcf_predict(items, inputs.known, inputs.means, inputs.unknown), inputs.unknown
 
 
 def saved_evaluation(spark: SparkSession, store: str, model: str) -> DataFrame:
