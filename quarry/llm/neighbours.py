@@ -164,12 +164,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
                     .groupBy("shard", "dims")
                     .applyInArrow(_build, "shard long, dims long, ids binary, vectors binary, starts binary, "
                                            "links binary"), "graphs")
-    query_blocks = (searched.groupBy(F.size("vector").cast("long").alias("dims"),
-                                     F.pmod(F.xxhash64("vector_id"), F.lit(blocks)).alias("block"))
-                    .agg(F.collect_list(F.struct("vector_id", "vector")).alias("queries"))
-                    .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>"))))
-    # Every block of queries goes to every shard.
-    found = (graphs.join(query_blocks, ["shard", "dims"]).drop("shard", "dims", "block")
+    query_blocks = stored(searched.groupBy(F.size("vector").cast("long").alias("dims"),
+                                           F.pmod(F.xxhash64("vector_id"), F.lit(blocks)).alias("block"))
+                          .agg(F.collect_list(F.struct("vector_id", "vector")).alias("queries")), "query_blocks")
+    # Every block of queries goes to every shard. Their pairs grow with both, so each task reads its own pairs from
+    # the two stored tables; a broadcast or a shuffle would have to hold a copy of the queries for every shard.
+    found = (graphs.join(query_blocks.hint("shuffle_replicate_nl"), "dims").drop("shard", "dims", "block")
              .mapInArrow(_search(k + 3, width), "asked long, near long, score double"))
     merged = Window.partitionBy("asked").orderBy(F.desc("score"), "near")
     found = found.withColumn("n", F.row_number().over(merged)).where(F.col("n") <= k + 1)

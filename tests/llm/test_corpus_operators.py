@@ -293,6 +293,15 @@ def test_word_frequency_scores(docs, empty):
     assert language_model.language_model_scores(empty).count() == 0
 
 
+def test_queries_are_not_copied_for_every_shard(spark, capsys):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0)
+    capsys.readouterr()
+    found.explain()
+    searched = capsys.readouterr().out.split("MapInArrow")[1].splitlines()
+    assert any("CartesianProduct" in line for line in searched[:4])
+
+
 def test_every_repeated_word_has_a_class_by_its_neighbours(spark):
     # Made-up words of two kinds that take turns and all end alike.
     rng = random.Random(2)
