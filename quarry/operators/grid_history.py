@@ -38,15 +38,18 @@ def vintages(readings: DataFrame) -> DataFrame:
                              (F.coalesce("now", F.lit(0)) - F.coalesce(before, F.lit(0))).alias("change"),
                              (F.col("now").isNotNull().cast("int") - before.isNotNull().cast("int")).alias("hours"))
     last = readings.agg(_est_date(F.max(loaded)).alias("last")).first()["last"]
-    days = changes.select("type", "respondent", "day").distinct()
-    every = days.select("*", F.explode(F.sequence("day", F.greatest("day", F.lit(last)))).alias("as_of"),
-                        F.lit(0).cast("decimal(29,9)").alias("change"), F.lit(0).alias("hours"))
-    summed = changes.unionByName(every).groupBy("type", "respondent", "day", "as_of").agg(
+    # A day's first row is that of its own date, even if nothing was loaded by then.
+    first = changes.select("type", "respondent", "day").distinct().select(
+        "*", F.col("day").alias("as_of"), F.lit(0).cast("decimal(29,9)").alias("change"), F.lit(0).alias("hours"))
+    summed = changes.unionByName(first).groupBy("type", "respondent", "day", "as_of").agg(
         F.sum("change").alias("change"), F.sum("hours").alias("hours"))
-    so_far = Window.partitionBy("type", "respondent", "day").orderBy("as_of")
-    return summed.where(F.col("as_of") <= F.lit(last)).select(
-        "type", "respondent", "day", "as_of", F.sum("change").over(so_far).cast("double").alias("total"),
-        F.sum("hours").over(so_far).alias("n_hours"))
+    by_date = Window.partitionBy("type", "respondent", "day").orderBy("as_of")
+    so_far = summed.where(F.col("as_of") <= F.lit(last)).select(
+        "type", "respondent", "day", "as_of", F.sum("change").over(by_date).cast("double").alias("total"),
+        F.sum("hours").over(by_date).alias("n_hours"), F.lead("as_of").over(by_date).alias("next"))
+    # A total stays as it is until the next load. Dates without one are filled in last, so they are never shuffled.
+    until = F.coalesce(F.date_sub("next", 1), F.lit(last).cast("date"))
+    return so_far.select("type", "respondent", "day", F.explode(F.sequence("as_of", until)).alias("as_of"), "total", "n_hours")
 
 
 def _median(values: Column) -> Column:

@@ -81,3 +81,15 @@ def test_hidden_hours_do_not_shape_their_estimates(spark):
 def _cells_cube(spark, values):
     rows = [("D", "X", START + timedelta(hours=h), None if v is None else float(v)) for h, v in enumerate(values)]
     return spark.createDataFrame(rows, "type string, respondent string, ts timestamp_ntz, value double")
+
+
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_dates_without_a_load_are_filled_in_after_the_last_shuffle(spark, small, capsys):
+    plan = _plan(ops.vintages(grid.grid_readings_load_validate(spark, small)), capsys)
+    assert plan.count("Generate explode") == 1
+    assert plan.index("Generate explode") < plan.index("Exchange")
