@@ -94,7 +94,10 @@ def _estimate(value: Column) -> Column:
     same_hour = F.array_sort(F.array_compact(F.array(*[F.lag(value, h).over(series) for h in (-168, -24, 24, 168)])))
     known = F.when(value.isNotNull(), F.struct(F.col("hour"), value.alias("value")))
     before = F.last(known, ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(known, ignorenulls=True).over(series.rowsBetween(1, Window.unboundedFollowing))
+    # Read backwards, the next known hour is the last one so far: one pass, where a frame up to the end of the series
+    # would be read again for every hour.
+    backwards = Window.partitionBy("type", "respondent").orderBy(F.desc("ts"))
+    after = F.last(known, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     part = (F.col("hour") - before["hour"]) / (after["hour"] - before["hour"])
     line = before["value"] + part * (after["value"] - before["value"])
     return F.coalesce(_median(same_hour), line, before["value"], after["value"])

@@ -93,3 +93,13 @@ def test_dates_without_a_load_are_filled_in_after_the_last_shuffle(spark, small,
     plan = _plan(ops.vintages(grid.grid_readings_load_validate(spark, small)), capsys)
     assert plan.count("Generate explode") == 1
     assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_no_hour_reads_its_whole_series_again(spark, capsys):
+    cells = _cells(spark, {"A": [1, None, 3]}).select("type", "respondent", "ts", "value")
+    filled = ops.fill_gaps(cells)
+    assert "unboundedfollowing" not in _plan(filled, capsys).lower()
+    gap = [(1, 1.0), (None, 2.0), (3, 3.0)]
+    cube = spark.createDataFrame([("D", "A", START + timedelta(hours=h), v and float(v)) for h, (v, _) in enumerate(gap)],
+                                 "type string, respondent string, ts timestamp_ntz, value double")
+    assert [r.value for r in ops.fill_gaps(cube).orderBy("ts").collect()] == [want for _, want in gap]
