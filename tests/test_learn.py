@@ -114,3 +114,21 @@ def test_classifier_beats_the_majority_on_held_out_rows(spark, small, tmp_path):
     assert accuracy >= majority - 0.01
     correct = sum(r.share for r in conf if r.predicted == r.actual)
     assert correct == pytest.approx(100.0 * accuracy)
+
+
+def test_kmeans_stops_although_the_order_of_addition_moves_centres(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.random((1000, 3)) / 50
+    shuffled = [x[rng.permutation(len(x))].mean(axis=0) for _ in range(20)]
+    rounding = max(np.linalg.norm(a - b) for a in shuffled for b in shuffled)
+    asked = []
+
+    class Recorded(learn.KMeans):
+        def fit(self, *args):
+            asked.append(self.getTol())
+            return super().fit(*args)
+
+    monkeypatch.setattr(learn, "KMeans", Recorded)
+    df = spark.createDataFrame([(i, "f", row.tolist()) for i, row in enumerate(x)], VEC)
+    assert learn.kmeans_assign(df, 2).count() == len(x)
+    assert asked and all(rounding < tol < 1e-6 * x.max() / len(x) for tol in asked)
