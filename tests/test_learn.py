@@ -132,3 +132,13 @@ def test_kmeans_stops_although_the_order_of_addition_moves_centres(spark, monkey
     df = spark.createDataFrame([(i, "f", row.tolist()) for i, row in enumerate(x)], VEC)
     assert learn.kmeans_assign(df, 2).count() == len(x)
     assert asked and all(rounding < tol < 1e-6 * x.max() / len(x) for tol in asked)
+
+
+def test_tree_histograms_do_not_multiply_with_the_rows(spark, monkeypatch):
+    asked = []
+    repartition = type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, n, *by: asked.append(n) or repartition(df, n, *by))
+    df = spark.createDataFrame([(i, "fm"[i % 2], [float(i % 2), float(i % 7)]) for i in range(200)], VEC)
+    cv = learn.cross_validate_tree(df, learn.repeated_folds(df, 2, 1), rows_per_partition=2)
+    assert max(cv.scores)[1] == 1.0
+    assert asked and max(asked) <= learn.MOST_PARTITIONS
