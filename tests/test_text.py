@@ -162,3 +162,10 @@ def test_profile_export_keeps_text_and_sets_misfits_aside(spark, tmp_path):
     [got] = load_profile_export(spark, str(tmp_path / "export.csv"), out).collect()
     assert (got.profile_id, got.age, got.height, got.essay0, got.essay1, got.essay2) == (1, 30, None, text, "null", "")
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
+
+
+def test_feature_vectors_tokenize_the_essays_once(spark, small, capsys):
+    vectors = essays.essay_feature_vectors(spark, small)
+    capsys.readouterr()
+    vectors.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
