@@ -4,12 +4,13 @@ import math
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from oracle import assert_same
 from quarry.functions.stemmer import stem
 from quarry.operators import text as ops
 from quarry.plans import essays
-from quarry.plans.essays import load_profile_export
+from quarry.plans.essays import EssayJob, load_profile_export
 from quarry.session import run_dir
 from quarry.sources.tables import SCHEMAS
 
@@ -169,3 +170,17 @@ def test_feature_vectors_tokenize_the_essays_once(spark, small, capsys):
     capsys.readouterr()
     vectors.explain()
     assert "regexp_extract_all" not in capsys.readouterr().out
+
+
+def test_a_task_counts_the_tokens_of_few_documents(spark, monkeypatch):
+    monkeypatch.setattr(essays, "DOCS_PER_PARTITION", 5)
+    rest = [f"CAST(NULL AS string) AS essay{i}" for i in range(1, 10)]
+    profiles = spark.range(0, 60, 1, 1).selectExpr("id AS profile_id", "'f' AS sex", "'Tea tea coffee' AS essay0", *rest)
+    counts = EssayJob(spark, "", write=False, profiles=profiles).token_counts
+    placed = counts.withColumn("part", F.spark_partition_id()).collect()
+    assert sorted((r.profile_id, r.token, r.n) for r in placed) == sorted(
+        row for i in range(60) for row in ((i, "coffee", 1), (i, "tea", 2)))
+    documents = {}
+    for row in placed:
+        documents.setdefault(row.part, set()).add(row.profile_id)
+    assert len(documents) > 8 and sum(map(len, documents.values())) == 60
