@@ -142,3 +142,17 @@ def test_tree_histograms_do_not_multiply_with_the_rows(spark, monkeypatch):
     cv = learn.cross_validate_tree(df, learn.repeated_folds(df, 2, 1), rows_per_partition=2)
     assert max(cv.scores)[1] == 1.0
     assert asked and max(asked) <= learn.MOST_PARTITIONS
+
+
+def test_fewer_fits_run_at_once_on_large_tables():
+    assert [learn.fits_at_once(rows, 8) for rows in (0, 60_000, 1_000_000, 100_000_000)] == [8, 8, 5, 2]
+    assert learn.fits_at_once(10, 1) == learn.fits_at_once(100_000_000, 1) == 1
+
+
+def test_kmeans_leaves_no_table_cached_for_its_passes(spark, monkeypatch):
+    points = spark.createDataFrame([(i, [float(i % 2), i / 100]) for i in range(20)], "profile_id long, features array<double>")
+    fit, cached = learn.KMeans.fit, []
+    monkeypatch.setattr(learn.KMeans, "fit", lambda self, data: cached.append(data.is_cached) or fit(self, data))
+    found = {r.profile_id: r.cluster for r in learn.kmeans_assign(points, 2).collect()}
+    assert cached == [False, False]
+    assert len({found[i] for i in range(0, 20, 2)}) == len({found[i] for i in range(1, 20, 2)}) == 1 and found[0] != found[1]
