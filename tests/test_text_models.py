@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
+from quarry.operators.learn import with_vector
 from quarry.plans import text_models
 from quarry.plans.essays import EssayJob
 from quarry.sources.tables import load_table
@@ -25,9 +26,11 @@ def test_fold_vocabularies_equal_those_of_the_other_documents(spark):
 
 
 def test_leak_free_weights(spark):
-    row = spark.createDataFrame([([2.0, 5.0, 1.0],)], "counts array<double>")
-    weights = row.select(text_models._weights(F.col("counts"), [0, 2], [0.5, 2.0]).alias("w")).first().w
-    assert weights == [2 / 4 * 0.5, 1 / 4 * 2.0]
+    row = with_vector(spark.createDataFrame([([2.0, 5.0, 1.0, 1.0],)], "features array<double>"))
+    weights = text_models._weights(row, [0, 2], [0.5, 2.0], one=3).first().vec
+    assert weights.toArray().tolist() == [2 / 4 * 0.5, 1 / 4 * 2.0, 0]
+    # Without any term there is nothing to tell documents apart by.
+    assert text_models._weights(row, [], [], one=3).first().vec.toArray().tolist() == [0]
 
 
 @pytest.fixture(scope="module")
