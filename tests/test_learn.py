@@ -156,3 +156,15 @@ def test_kmeans_leaves_no_table_cached_for_its_passes(spark, monkeypatch):
     found = {r.profile_id: r.cluster for r in learn.kmeans_assign(points, 2).collect()}
     assert cached == [False, False]
     assert len({found[i] for i in range(0, 20, 2)}) == len({found[i] for i in range(1, 20, 2)}) == 1 and found[0] != found[1]
+
+
+def test_cross_validation_keeps_each_vector_once(spark, monkeypatch):
+    rows = [(i, "fm"[i % 2], [float(i % 2), float(i % 5)]) for i in range(60)]
+    # Profile 0 is there twice, so each of its rows meets its folds twice.
+    features = spark.createDataFrame(rows + rows[:1], "profile_id long, label string, features array<double>")
+    folds = learn.repeated_folds(features, 3, 2)
+    persisted, persist = [], type(features).persist
+    monkeypatch.setattr(type(features), "persist", lambda self, *a: persisted.append(self) or persist(self, *a))
+    held = learn.cross_validate_tree(features, folds).held_out.where("setting = 0")
+    assert [df.count() for df in persisted if "vec" in df.columns] == [61]
+    assert held.count() == 2 * (59 + 4)
