@@ -144,6 +144,10 @@ def test_tree_histograms_do_not_multiply_with_the_rows(spark, monkeypatch):
     assert asked and max(asked) <= learn.MOST_PARTITIONS
 
 
+def test_a_tree_grows_from_few_partitions():
+    assert [learn.tree_partitions(rows) for rows in (0, 60_000, 600_000, 3_600_000, 10 ** 9)] == [4, 4, 4, 7, 16]
+
+
 def test_fewer_fits_run_at_once_on_large_tables():
     assert [learn.fits_at_once(rows, 8) for rows in (0, 60_000, 1_000_000, 100_000_000)] == [8, 8, 5, 2]
     assert learn.fits_at_once(10, 1) == learn.fits_at_once(100_000_000, 1) == 1
