@@ -184,3 +184,17 @@ def test_a_task_counts_the_tokens_of_few_documents(spark, monkeypatch):
     for row in placed:
         documents.setdefault(row.part, set()).add(row.profile_id)
     assert len(documents) > 8 and sum(map(len, documents.values())) == 60
+
+
+def test_a_task_sums_up_the_terms_of_few_documents(spark, monkeypatch):
+    monkeypatch.setattr(essays, "DOCS_PER_PARTITION", 5)
+    rest = [f"CAST(NULL AS string) AS essay{i}" for i in range(1, 10)]
+    profiles = spark.range(0, 60, 1, 1).selectExpr("id AS profile_id", "'f' AS sex", "'cat cats dog' AS essay0", *rest)
+    counts = EssayJob(spark, "", write=False, profiles=profiles).counts
+    placed = counts.withColumn("part", F.spark_partition_id()).collect()
+    assert sorted((r.profile_id, r.term, r.n) for r in placed) == sorted(
+        row for i in range(60) for row in ((i, "cat", 2), (i, "dog", 1)))
+    documents = {}
+    for row in placed:
+        documents.setdefault(row.part, set()).add(row.profile_id)
+    assert len(documents) > 8 and sum(map(len, documents.values())) == 60
