@@ -198,3 +198,17 @@ def test_a_task_sums_up_the_terms_of_few_documents(spark, monkeypatch):
     for row in placed:
         documents.setdefault(row.part, set()).add(row.profile_id)
     assert len(documents) > 8 and sum(map(len, documents.values())) == 60
+
+
+def test_terms_are_dropped_from_the_vocabulary_not_from_the_counts(spark, capsys):
+    counts = spark.createDataFrame([(1, "cat", 2), (1, "dog", 1)], "profile_id bigint, term string, n bigint")
+    vocab = spark.createDataFrame([("cat", 0.5), ("dog", 0.5)], "term string, idf double")
+    weights = ops.tfidf(counts, vocab, spark.createDataFrame([("dog",)], "term string"))
+    assert [tuple(r) for r in weights.collect()] == [(1, "cat", 2, pytest.approx(1 / 3))]
+    capsys.readouterr()
+    weights.explain(True)
+    lines = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for at in [i for i, line in enumerate(lines) if "Join LeftAnti" in line]:
+        end = next((i for i in range(at + 1, len(lines)) if depth[i] <= depth[at]), len(lines))
+        assert "profile_id" not in "".join(lines[at:end])
