@@ -24,6 +24,9 @@ depend on floating-point summation order.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -205,16 +208,21 @@ def ubcf_predict(neighbors: DataFrame, train: DataFrame, known: DataFrame,
 
 
 def ibcf_scores(item_neighbors: DataFrame, known: DataFrame, means: DataFrame,
-                wanted: DataFrame | None = None) -> DataFrame:
+                wanted: DataFrame | None = None, best: int | None = None) -> DataFrame:
     """Item-based predictions ``(user_id, isbn, prediction, support)`` from each query user's known cells.
 
     ``mean(u) + sum s(i, j) c(u, j) / sum s(i, j)`` over neighbours j of i with
     a known cell of u; ``support`` is the weight sum, and there is no row where
     it is 0. ``item_neighbors`` is read more than once, so pass a stored table.
-    With ``wanted``, only its cells ``(user_id, isbn)`` are predicted.
+    With ``wanted``, only its cells ``(user_id, isbn)`` are predicted. With
+    ``best``, at least the ``best`` first cells of each user are returned, by
+    prediction, support and isbn, and few others; so the number of rows does not
+    grow with the books that a popular book is a neighbour of.
     """
     nb = item_neighbors.select("isbn", F.col("neighbor_isbn").alias("j"), "sim")
     k = known.select("user_id", F.col("isbn").alias("j"), "centered")
+    if best is not None:
+        return _best_scores(nb, k.join(means, "user_id"), best)
     if wanted is None:
         contrib = salted_join(k, nb, "j", spread_by="user_id")
     else:
@@ -225,6 +233,95 @@ def ibcf_scores(item_neighbors: DataFrame, known: DataFrame, means: DataFrame,
             .select("user_id", "isbn", (F.col("mean") + F.col("_ws") / F.col("support")).alias("prediction"), "support"))
 
 
+USERS_PER_BLOCK = 100_000  # users whose known cells a task holds
+ITEMS_PER_BLOCK = 100_000  # items whose neighbours a task holds
+LEAST_BLOCKS = 8  # blocks of users even on small tables, to keep the cores busy
+TERMS_AT_ONCE = 1_000_000  # products of a similarity and a rating that a task adds up at a time
+
+
+def _best_scores(nb: DataFrame, known: DataFrame, best: int) -> DataFrame:
+    """The ``best`` cells of each user within every block of items.
+
+    A task scores a block of users on a block of items. It gets the users'
+    ratings and the items' neighbours, which are few, and adds up their far more
+    numerous products itself, so that only the best cells leave it.
+    """
+    users = known.agg(F.approx_count_distinct("user_id")).first()[0]
+    items = nb.agg(F.approx_count_distinct("isbn")).first()[0]
+    a, b = max(LEAST_BLOCKS, -(-users // USERS_PER_BLOCK)), max(1, -(-items // ITEMS_PER_BLOCK))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    cells = known.select("user_id", "j", "centered", "mean", F.pmod(F.xxhash64("user_id"), F.lit(a)).cast("int").alias("a"),
+                         every(b).alias("b"))
+    pairs = nb.select("isbn", "j", "sim", every(a).alias("a"), F.pmod(F.xxhash64("isbn"), F.lit(b)).cast("int").alias("b"))
+    return cells.groupBy("a", "b").cogroup(pairs.groupBy("a", "b")).applyInArrow(
+        lambda mine, near: _score_block(mine, near, best), "user_id long, isbn string, prediction double, support double")
+
+
+def _score_block(cells: pa.Table, near: pa.Table, best: int) -> pa.Table:
+    """The ``best`` unknown items of each user of ``cells`` among the items of ``near``."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
+    # Items are numbered in the order of their isbns, which breaks ties.
+    items = pc.unique(near["isbn"]).sort()
+    item = pc.index_in(near["isbn"], items).to_numpy()
+    books = pc.unique(near["j"])
+    book = pc.index_in(near["j"], books).to_numpy()
+    order = np.lexsort((item, book))
+    item, sim = item[order].astype(np.int64), near["sim"].to_numpy()[order]
+    sizes = np.bincount(book, minlength=len(books))
+    starts = np.cumsum(sizes) - sizes
+
+    cells = cells.sort_by([("user_id", "ascending"), ("j", "ascending")])
+    ids, user = np.unique(cells["user_id"].to_numpy(), return_inverse=True)
+    centered, mean = cells["centered"].to_numpy(), cells["mean"].to_numpy()
+    rated = pc.fill_null(pc.index_in(cells["j"], items), -1).to_numpy()
+    at = pc.fill_null(pc.index_in(cells["j"], books), -1).to_numpy()
+    terms = np.where(at >= 0, np.append(sizes, 0)[at], 0)
+    # Whole users at a time, about TERMS_AT_ONCE products of them.
+    first = np.searchsorted(user, np.arange(len(ids) + 1))
+    done = np.append(0, np.cumsum(terms))[first]
+    low = 0
+    while low < len(ids):
+        high = max(low + 1, int(np.searchsorted(done, done[low] + TERMS_AT_ONCE, "right")) - 1)
+        part = slice(first[low], first[high])
+        low, n = high, terms[part]
+        cell = np.repeat(np.arange(part.start, part.stop), n)
+        if not len(cell):
+            continue
+        place = np.arange(len(cell)) - np.repeat(np.cumsum(n) - n, n) + starts[at[cell]]
+        key, weight = user[cell] * len(items) + item[place], sim[place]
+        order = np.argsort(key, kind="stable")
+        key, weight, share = key[order], weight[order], (weight * centered[cell])[order]
+        begin = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        key, support, share = key[begin], np.add.reduceat(weight, begin), np.add.reduceat(share, begin)
+        seen = (user[part] * len(items) + rated[part])[rated[part] >= 0]
+        keep = (np.round(support, 9) != 0) & ~np.isin(key, seen)
+        key, support, share = key[keep], support[keep], share[keep]
+        who, what = np.divmod(key, len(items))
+        score = mean[first[who]] + share / support
+        top = _first_of_each(who, np.round(score, 9), np.round(support, 9), best)
+        found.append((ids[who[top]], what[top], score[top], support[top]))
+    users, chosen, scores, supports = map(np.concatenate, zip(*found))
+    return pa.table({"user_id": users, "isbn": items.take(pa.array(chosen)), "prediction": scores, "support": supports})
+
+
+def _first_of_each(group: np.ndarray, score: np.ndarray, support: np.ndarray, best: int) -> np.ndarray:
+    """Places of the ``best`` first rows of each group by score, then support, both descending, then place."""
+    ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
+    kept, start = [np.zeros(0, np.int64)], 0
+    for end in ends:
+        rows = np.arange(start, end)
+        if len(rows) > best:
+            # Only rows that reach the last score wanted are sorted.
+            rows = rows[score[rows] >= np.partition(score[rows], -best)[-best]]
+            rows = rows[np.lexsort((rows, -support[rows], -score[rows]))[:best]]
+        kept.append(rows)
+        start = end
+    return np.concatenate(kept)
+
+
 def ibcf_predict(item_neighbors: DataFrame, known: DataFrame, means: DataFrame,
                  wanted: DataFrame | None = None) -> DataFrame:
     """The predictions of :func:`ibcf_scores` without their support."""

@@ -108,7 +108,7 @@ def recommend_from_saved(cells: DataFrame, store: str, n: int = 10) -> DataFrame
     spark = cells.sparkSession
     known = cells.join(spark.read.parquet(f"{store}/model_books"), "isbn", "left_semi")
     known = cf.center_ratings(known.withColumn("role", F.lit(cf.KNOWN)))
-    scores = cf.ibcf_scores(spark.read.parquet(f"{store}/item_model"), known, cf.user_means(known))
+    scores = cf.ibcf_scores(spark.read.parquet(f"{store}/item_model"), known, cf.user_means(known), best=n)
     order = Window.partitionBy("user_id").orderBy(F.desc(F.round("prediction", 9)), F.desc(F.round("support", 9)), "isbn")
     ranked = scores.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
     return ranked.select("user_id", "rank", "isbn", F.col("prediction").alias("score"), "support")

@@ -1,9 +1,13 @@
 """Recommender jobs that save, serve and compare models, against plain SQL and small cases."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same
 from quarry.operators import ratings as ops
+from quarry.operators import recommend as cf
 from quarry.plans import ratings, recommenders
 from quarry.sources import files
 
@@ -46,3 +50,25 @@ def test_mistyped_isbns_find_their_book(spark):
     repaired, unmatched = ("repaired", "0000000001", 1), ("unmatched", None, 1)
     assert found == dict(zip(typed, [("exact", "0000000001", 1)] + [repaired] * 4 + [unmatched] * 3)) | {
         "555": ("exact", "555", 2)}
+
+
+def test_only_the_best_candidates_leave_a_task(spark, monkeypatch):
+    # Made-up ratings and neighbours: every book is near one of three popular ones, and many scores are equal.
+    rng = random.Random(4)
+    near = [(f"b{i:03}", f"b{j:03}", rng.choice([0.0, 0.5, 0.75, 1.0])) for i in range(200) for j in {i % 3, rng.randrange(9)} - {i}]
+    cells = [(u, f"b{i:03}", rng.randrange(-3, 4) / 2) for u in range(40) for i in rng.sample(range(12), 4)]
+    items = spark.createDataFrame(near, "isbn string, neighbor_isbn string, sim double")
+    known = spark.createDataFrame(cells, "user_id long, isbn string, centered double")
+    means = known.select("user_id").distinct().withColumn("mean", F.col("user_id") / 10)
+    monkeypatch.setattr(cf, "ITEMS_PER_BLOCK", 70)
+    monkeypatch.setattr(cf, "TERMS_AT_ONCE", 300)
+
+    def first(df):
+        rows = sorted((r.user_id, -round(r.prediction, 9), -round(r.support, 9), r.isbn) for r in df.collect())
+        return [r for i, r in enumerate(rows) if i < 5 or rows[i - 5][0] != r[0]], len(rows)
+
+    whole, candidates = first(cf.ibcf_scores(items, known, means))
+    best, returned = first(cf.ibcf_scores(items, known, means, best=5))
+    assert [(r[0], r[3]) for r in best] == [(r[0], r[3]) for r in whole]
+    assert [r[1:3] for r in best] == [pytest.approx(r[1:3]) for r in whole]
+    assert len(best) == 200 and returned <= 40 * 5 * 4 < candidates
