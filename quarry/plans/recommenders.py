@@ -8,6 +8,7 @@ leaves out from a saved item-based model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,7 @@ from quarry.sources.files import write_checked, write_table
 from quarry.sources.tables import load_table
 
 MODELS = ("ubcf", "ibcf")
+LISTS_AT_ONCE = 4  # models that are learned and judged side by side
 
 
 def _saved_predictions(spark: SparkSession, store: str, model: str) -> tuple[DataFrame, DataFrame]:
@@ -75,16 +77,22 @@ def recommendation_hit_rate(spark: SparkSession, folder: str, folds: int = 5, lo
     list length.
     """
     matrix = ratings.ratings_cleaning_job(spark, folder)
-    out, counts = run_dir(spark, "recommendation_hit_rate"), []
-    for fold in range(folds):
-        inputs = ratings.RecommenderInputs(write_table(cf.split_ratings(matrix, folds, fold), f"{out}/split-{fold}"))
+    out = run_dir(spark, "recommendation_hit_rate")
+    splits = [write_table(cf.split_ratings(matrix, folds, fold), f"{out}/split-{fold}") for fold in range(folds)]
+
+    def judge(job: tuple[int, str]) -> DataFrame:
+        fold, model = job
+        inputs = ratings.RecommenderInputs(splits[fold])
         wanted = inputs.unknown.where(F.col("rating") >= good).select("user_id", "isbn")
-        for model in MODELS:
-            ranked = cf.recommend_top_n(inputs.predictions(model), inputs.known, longest)
-            found = wanted.join(ranked, ["user_id", "isbn"], "left").agg(
-                F.count(F.lit(1)).alias("n_good"),
-                F.array(*[F.count(F.when(F.col("rank") <= n, 1)) for n in range(1, longest + 1)]).alias("hits"))
-            counts.append(write_table(found.select(F.lit(model).alias("model"), "*"), f"{out}/{model}-{fold}"))
+        ranked = cf.recommend_top_n(inputs.predictions(model), inputs.known, longest)
+        found = wanted.join(ranked, ["user_id", "isbn"], "left").agg(
+            F.count(F.lit(1)).alias("n_good"),
+            F.array(*[F.count(F.when(F.col("rank") <= n, 1)) for n in range(1, longest + 1)]).alias("hits"))
+        return write_table(found.select(F.lit(model).alias("model"), "*"), f"{out}/{model}-{fold}")
+
+    # Many of a model's steps are too short for all cores, and no model waits for another.
+    with ThreadPoolExecutor(max_workers=LISTS_AT_ONCE) as pool:
+        counts = list(pool.map(judge, [(fold, model) for fold in range(folds) for model in MODELS]))
     pooled = (reduce(DataFrame.union, counts).select("model", "n_good", F.posexplode("hits").alias("at", "n_hits"))
               .groupBy("model", (F.col("at") + 1).alias("list_length"))
               .agg(F.sum("n_good").alias("n_good"), F.sum("n_hits").alias("n_hits")))

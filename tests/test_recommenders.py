@@ -1,6 +1,7 @@
 """Recommender jobs that save, serve and compare models, against plain SQL and small cases."""
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +73,10 @@ def test_only_the_best_candidates_leave_a_task(spark, monkeypatch):
     assert [(r[0], r[3]) for r in best] == [(r[0], r[3]) for r in whole]
     assert [r[1:3] for r in best] == [pytest.approx(r[1:3]) for r in whole]
     assert len(best) == 200 and returned <= 40 * 5 * 4 < candidates
+
+
+def test_models_are_judged_side_by_side(spark, small, monkeypatch):
+    # Each list waits until another one is being made.
+    both, top = threading.Barrier(2, timeout=60), cf.recommend_top_n
+    monkeypatch.setattr(cf, "recommend_top_n", lambda *args: both.wait() is None or top(*args))
+    assert recommenders.recommendation_hit_rate(spark, small, folds=1).count() == 20
