@@ -50,24 +50,21 @@ def _best(table: pa.Table, most: int) -> pa.Table:
     return pa.table(dict(zip(("profile_id", "match_id", "similarity"), map(np.concatenate, zip(*found)))))
 
 
-def best_matches(members: DataFrame, most: int = 10, block: int = BLOCK) -> DataFrame:
-    """``(profile_id, rank, match_id, similarity)``: each member's ``most`` most similar members who fit.
+def block_pairs(members: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``(location, a, b, profile_id, sex, seeks, features, asks, offered)``: the members of every pair of blocks.
 
-    ``members`` has ``profile_id, location, sex, orientation, features``. Two
-    members fit if they share a location and each one's orientation allows the
-    other's sex; nobody fits themselves. ``similarity`` is the cosine of the
-    features, rounded to 9 decimals, and 0 for features without any weight; ties
-    go to the smaller id. Unknown sexes, orientations and locations fit nobody.
-
-    A place is cut into blocks of about ``block`` members and every pair of its
-    blocks is compared in a task of its own, which returns only the best of
-    them. So large places spread over many tasks and no match is missed.
+    The rows are dealt out over as many tasks as they fill blocks, so a task
+    holds a few blocks at most, however many members there are.
     """
     other = F.when(F.col("sex") == "f", "m").otherwise("f")
     seeks = (F.when(F.col("orientation") == "straight", other).when(F.col("orientation") == "gay", F.col("sex"))
              .when(F.col("orientation") == "bisexual", "fm"))
     able = members.withColumn("seeks", seeks).where("sex IN ('f', 'm') AND seeks IS NOT NULL AND location IS NOT NULL")
-    sizes = able.groupBy("location").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    sizes = able.groupBy("location").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
+    # A member stands in each pair that its own block is part of.
+    rows = sizes.agg(F.sum(F.col("n") * (2 * F.col("blocks") - 1))).first()[0] or 0
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, -(-rows // block))
     placed = able.join(sizes, "location").withColumn("own", F.pmod(F.xxhash64("profile_id"), F.col("blocks")).cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     # A pair of blocks holds those who ask and those on offer; a block paired with itself needs each member once.
@@ -77,7 +74,23 @@ def best_matches(members: DataFrame, most: int = 10, block: int = BLOCK) -> Data
         a.alias("a"), F.col("own").alias("b"), F.lit(False).alias("asks"), F.lit(True).alias("offered")))
     pairs = placed.select("location", "profile_id", "sex", "seeks", "features",
                           F.explode(F.concat(asking, offering)).alias("pair")).select("*", "pair.*").drop("pair")
-    found = pairs.groupBy("location", "a", "b").applyInArrow(
+    return pairs.repartition(tasks, "location", "a", "b")
+
+
+def best_matches(members: DataFrame, most: int = 10, block: int = BLOCK) -> DataFrame:
+    """``(profile_id, rank, match_id, similarity)``: each member's ``most`` most similar members who fit.
+
+    ``members`` has ``profile_id, location, sex, orientation, features``. Two
+    members fit if they share a location and each one's orientation allows the
+    other's sex; nobody fits themselves. ``similarity`` is the cosine of the
+    features, rounded to 9 decimals, and 0 for features without any weight; ties
+    go to the smaller id. Unknown sexes, orientations and locations fit nobody.
+
+    A place is cut into blocks of about ``block`` members and every pair of its
+    blocks is compared in a task of its own, which returns only the best of
+    them. So large places spread over many tasks and no match is missed.
+    """
+    found = block_pairs(members, block).groupBy("location", "a", "b").applyInArrow(
         lambda table: _best(table, most), "profile_id long, match_id long, similarity double")
     place = F.row_number().over(Window.partitionBy("profile_id").orderBy(F.desc("similarity"), "match_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= most).select("profile_id", "rank", "match_id", "similarity")

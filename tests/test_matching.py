@@ -4,8 +4,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.operators.matching import best_matches, distinct_profiles
+from quarry.operators.matching import best_matches, block_pairs, distinct_profiles
 from quarry.plans.matching import profile_match_suggestions
 
 MEMBERS = "profile_id long, location string, sex string, orientation string, features array<double>"
@@ -58,3 +59,11 @@ def test_profiles_posted_again_count_once(spark):
 def test_suggestions(spark, folder):
     rows = profile_match_suggestions(spark, folder).collect()
     assert rows and all(r.match_id != r.profile_id and 1 <= r["rank"] <= 10 and 0 <= r.similarity <= 1 for r in rows)
+
+
+def test_a_task_holds_few_blocks_of_members(spark):
+    rest = ["'f' AS sex", "'gay' AS orientation", "array(1.0D) AS features"]
+    members = spark.range(6_000).selectExpr("id AS profile_id", "CAST(id % 300 AS string) AS location", *rest)
+    tasks = block_pairs(members, 20).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 6_000
+    assert max(r["count"] for r in tasks) <= 200
